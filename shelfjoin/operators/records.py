@@ -37,6 +37,11 @@ _ENDS_OUT_FROM_IN = f'(?s)^{_QBODY}"[^,]*(?:,{_CELL})*\\z'
 _CELL_FIND = f'(?s)(?:^|,)("{_QBODY}(?:"[^,]*)?|[^",][^,]*|)'
 
 
+def closes_outside(text: Column) -> Column:
+    """True when a line read from outside quotes also ends outside them."""
+    return text.rlike(_ENDS_OUT_FROM_OUT)
+
+
 def _line_effect(lines: DataFrame) -> DataFrame:
     """Add f0/f1: quote state after the line when entering outside (0) or inside (1) quotes."""
     text = F.regexp_replace("line", "\r\\z", "")
@@ -215,11 +220,17 @@ def realign_cells(lines: DataFrame) -> DataFrame:
     list-like cell, else the next cell.  ``ok`` is false when authors or
     date is missing or a quote never closes.
     """
-    text = F.regexp_replace("line", "\r\\z", "")
     body = lines.where((F.col("line_no") != 1) & (strip("line") != ""))
+    return realign(body, "line").select("file", "line_no", "ok", *FIELDS)
+
+
+def realign(df: DataFrame, line_col: str) -> DataFrame:
+    """``df`` plus ``ok`` and the six realigned fields of ``line_col`` read as one CSV record."""
+    text = F.regexp_replace(line_col, "\r\\z", "")
+    body = df
     # Stage the cell array and its shape flags as columns so the lambdas
     # below look them up instead of re-splitting the line per cell.
-    staged = body.select("file", "line_no", text.rlike(_ENDS_OUT_FROM_OUT).alias("_closed"),
+    staged = body.select("*", text.rlike(_ENDS_OUT_FROM_OUT).alias("_closed"),
                          cells(text).alias("_cs"))
     staged = staged.select("*", F.transform("_cs", _listish).alias("_list"),
                            F.transform("_cs", _datish).alias("_date"),
@@ -249,5 +260,5 @@ def realign_cells(lines: DataFrame) -> DataFrame:
         "publisheddate": F.get(cs, d),
         "categories": categories,
     }
-    return staged.select("file", "line_no", ok.alias("ok"),
+    return staged.select(*df.columns, ok.alias("ok"),
                          *[F.when(ok, v).alias(k) for k, v in fields.items()])

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import strip
 from ..operators import lines as ln
+from ..operators import parsers, repair
 from ..operators import records as rec
 from ..session import run_dir, stable_dir
 from ..sources import files
@@ -145,3 +147,47 @@ def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "read_csv_inferred")
     files.write_lines(l1_lines(spark, root), out)
     return files.read_csv_inferred(spark, out)
+
+
+def extract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Bracket groups, the values between them and a leading title and description per line."""
+    return parsers.extract_fields(l1_lines(spark, root))
+
+
+def parse_bracketed(spark: SparkSession, root: str) -> DataFrame:
+    """Lines parsed by comma count, bracket groups and quoted strings."""
+    return parsers.parse_bracketed(l1_lines(spark, root))
+
+
+def parse_loose(spark: SparkSession, root: str) -> DataFrame:
+    """Lines parsed by one lazy six-group pattern."""
+    return parsers.parse_loose(l1_lines(spark, root))
+
+
+def parse_quoted(spark: SparkSession, root: str) -> DataFrame:
+    """Lines parsed allowing quoted title and description, with a checked date."""
+    return parsers.parse_quoted(l1_lines(spark, root))
+
+
+def parse_hybrid(spark: SparkSession, root: str) -> DataFrame:
+    """Non-blank lines after the header parsed by the first strategy that works."""
+    lines = l1_lines(spark, root)
+    body = lines.where((F.col("line_no") != 1) & (strip("line") != ""))
+    return parsers.parse_hybrid(body).select("file", "line_no", *L1_FIELDS, "parsed_by")
+
+
+def rebuild_by_content(spark: SparkSession, root: str) -> DataFrame:
+    """Records forced to six cells, then reassigned to fields by what the cells look like."""
+    cells6 = rec.fit_width_merge(_records(spark, root)).where(F.col("line_no") != 1)
+    return parsers.rebuild_by_content(cells6)
+
+
+def repair_l1_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Pad trailing short dates, parse by the hybrid strategy, fix swapped dates, write CSV."""
+    out = run_dir(spark, "repair_l1_lines") + "/l1_repaired"
+    padded = ln.pad_trailing_date(l1_lines(spark, root))
+    body = padded.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    parsed = parsers.parse_hybrid(body)
+    repaired = repair.fix_swapped(parsed).select("file", "line_no", *L1_FIELDS, "parsed_by")
+    files.write_csv(repaired, out)
+    return repaired
