@@ -6,6 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "shelfjoin"
@@ -52,7 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the input is computed once
+    # rather than once for the count and again for the checkpoint files.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
