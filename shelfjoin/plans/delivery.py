@@ -55,8 +55,8 @@ def write_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stripped lines written as one text file per delivery file, then read back in order."""
     out = run_dir(spark, "write_lines")
     files.write_lines(ln.strip_lines(l1_lines(spark, root)), out)
-    back = files.read_numbered_lines(spark, out)
-    name = F.url_decode(F.regexp_extract("file_path", "file=([^/]+)/[^/]*$", 1))
+    back = files.read_numbered_lines(spark, out, per_folder=True)
+    name = F.url_decode(F.regexp_extract("file_path", "file=([^/]+)$", 1))
     return back.select(name.alias("file"), "line_no", "line")
 
 
@@ -111,8 +111,8 @@ def clean_and_load_l1(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "clean_and_load_l1")
     reviewed = ln.reviewed_lines(l1_lines(spark, root))
     files.write_lines(reviewed.withColumnRenamed("reviewed_line", "line"), f"{out}/reviewed")
-    back = files.read_numbered_lines(spark, f"{out}/reviewed")
-    back = back.select(F.url_decode(F.regexp_extract("file_path", "file=([^/]+)/[^/]*$", 1)).alias("file"),
+    back = files.read_numbered_lines(spark, f"{out}/reviewed", per_folder=True)
+    back = back.select(F.url_decode(F.regexp_extract("file_path", "file=([^/]+)$", 1)).alias("file"),
                        "line_no", "line")
     try:
         loaded = rec.load_by_position(rec.records(back), ["correct_flag", *L1_FIELDS], blank_cells=1)

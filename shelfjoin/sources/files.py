@@ -101,33 +101,41 @@ def write_halves_parquet(df: DataFrame, out_dir: str) -> None:
         df.where(F.col("half") == h).drop("half").write.parquet(f"{out_dir}/half={h}")
 
 
-def write_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write each file's lines, in ``line_no`` order, as one text file per input file.
+def write_lines(lines: DataFrame, out_dir: str, partitions: int | None = None) -> None:
+    """Write each file's lines, in ``line_no`` order, under ``out_dir/file=<name>/``.
 
-    Output goes to ``out_dir/file=<name>/``; each input file is written by a
-    single task so its lines stay in order in one part file.
+    Lines are range-partitioned on ``(file, line_no)``, so a large file is
+    written by several tasks as consecutive part files whose names sort in
+    line order; read them back with :func:`read_numbered_lines` and
+    ``per_folder=True``.  No file is ever written by one task alone.
     """
-    (lines.repartition("file").sortWithinPartitions("file", "line_no")
+    ranged = (lines.repartitionByRange(partitions, "file", "line_no") if partitions
+              else lines.repartitionByRange("file", "line_no"))
+    (ranged.sortWithinPartitions("file", "line_no")
      .select("file", "line").write.partitionBy("file").text(out_dir))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_path, line_no, line)`` with line numbers from 1 per file.
+def read_numbered_lines(spark: SparkSession, path: str, per_folder: bool = False) -> DataFrame:
+    """Read text files as ``(file_path, line_no, line)`` with line numbers from 1.
 
-    Large files are split across tasks; each split's rows are counted, the
-    counts are summed per file in split order (a table with one row per
-    split) and added back as offsets.  No file is gathered in one task.
+    Lines are numbered per file, or with ``per_folder`` per folder across its
+    part files in name order.  Large files are split across tasks; each
+    split's rows are counted, the counts are summed in split order over a
+    table with one row per split, and added back as offsets.
     """
     df = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("part_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_mono"))
-    splits = df.groupBy("file_path", "block").agg(
+    group = F.regexp_replace("part_path", "/[^/]*$", "") if per_folder else F.col("part_path")
+    df = df.withColumn("file_path", group)
+    splits = df.groupBy("file_path", "part_path", "block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy("file_path").orderBy("part_path", "block")
+              .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    out = df.join(splits.drop("_cnt"), ["file_path", "block"])
+    out = df.join(splits.drop("_cnt"), ["file_path", "part_path", "block"])
     return out.select("file_path", (F.col("_off") + F.col("_mono") - F.col("_first") + 1).alias("line_no"),
                       "line")
 

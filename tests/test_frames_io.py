@@ -45,12 +45,13 @@ def test_csv_round_trip(spark, scratch_dir):
 
 
 def test_write_lines_round_trip(spark, scratch_dir):
-    lines = spark.createDataFrame([("a.csv", i, f"line {i}") for i in range(1, 51)] +
+    lines = spark.createDataFrame([("a.csv", i, f"line {i}") for i in range(1, 3001)] +
                                   [("b.csv", 1, ""), ("b.csv", 2, "x")], "file string, line_no long, line string")
     out = os.path.join(scratch_dir, "lines")
-    files.write_lines(lines, out)
-    back = files.read_numbered_lines(spark, out)
-    name = F.regexp_extract("file_path", "file=([^/]+)/[^/]*$", 1)
+    files.write_lines(lines.repartition(7), out, partitions=4)
+    assert len([f for f in os.listdir(os.path.join(out, "file=a.csv")) if f.startswith("part-")]) > 1
+    back = files.read_numbered_lines(spark, out, per_folder=True)
+    name = F.regexp_extract("file_path", "file=([^/]+)$", 1)
     got = sorted((r.f, r.line_no, r.line) for r in back.select(name.alias("f"), "line_no", "line").collect())
     assert got == sorted((r.file, r.line_no, r.line) for r in lines.collect())
 
