@@ -83,16 +83,57 @@ def count_key_matches(l1: DataFrame, l2: DataFrame) -> DataFrame:
                               .cast("bigint").alias("pairs")))
 
 
-def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
+# Key groups whose pair count exceeds this are matched through author trigrams.
+HOT_KEY_PAIRS = 1_000_000
+
+
+def _char_grams(c) -> F.Column:
+    """Distinct three-character substrings of the lowercased text."""
+    low = F.lower(c)
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(low) - 2),
+                                        lambda i: F.substr(low, i, F.lit(3))))
+
+
+def exact_pairs(l1: DataFrame, l2: DataFrame, hot_key_pairs: int = HOT_KEY_PAIRS) -> DataFrame:
     """Stage one: equal clean title keys (empty keys too) and contained author.
 
-    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.
+    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.  Most keys join
+    directly.  A key shared by many books on both sides (more than
+    ``hot_key_pairs`` row pairs) would make the author test quadratic, so
+    there an L2 author of three or more characters without wildcards joins
+    only the L1 rows whose lowercased authors text holds its rarest
+    trigram -- a contained author has all its trigrams in the haystack --
+    and every candidate is verified with the same containment test.
     """
-    return (
-        _l1_keys(l1).join(_l2_keys(l2), "k")
-        .where(ilike_contains("authors", "book_author"))
-        .select("l1_id", "l2_id", F.lit(1.0).alias("sim"))
-    )
+    a, b = _l1_keys(l1), _l2_keys(l2)
+    counts = (a.groupBy("k").agg(F.count(F.lit(1)).alias("na"))
+              .join(b.groupBy("k").agg(F.count(F.lit(1)).alias("nb")), "k"))
+    hot = counts.where(F.col("na") * F.col("nb") > hot_key_pairs).select("k", F.lit(True).alias("hot"))
+    a = a.join(hot, "k", "left")
+    b = b.join(hot, "k", "left")
+    contained = ilike_contains("authors", "book_author")
+    cold = (a.where(F.col("hot").isNull()).drop("hot")
+            .join(b.where(F.col("hot").isNull()).drop("hot"), "k").where(contained))
+
+    a_hot, b_hot = a.where(F.col("hot")).drop("hot"), b.where(F.col("hot")).drop("hot")
+    plain = ~F.col("book_author").rlike("[%_\\\\]") & (F.length(F.lower("book_author")) >= 3)
+    b_other = b_hot.where(F.col("book_author").isNotNull() & ~plain)
+    b_plain = b_hot.where(F.col("book_author").isNotNull() & plain)
+    grams = a_hot.where(F.col("authors").isNotNull()).select(
+        "l1_id", "k", "authors", F.explode(_char_grams(F.col("authors"))).alias("g"))
+    freq = grams.groupBy("g").agg(F.count(F.lit(1)).alias("f"))
+    needle = b_plain.select("l2_id", "k", "book_author", F.explode(_char_grams(F.col("book_author"))).alias("g"))
+    rarest = (needle.join(freq, "g", "left").fillna(0, ["f"])
+              .groupBy("l2_id", "k", "book_author")
+              .agg(F.min(F.struct("f", "g")).alias("r"))
+              .select("l2_id", "k", "book_author", F.col("r.g").alias("g")))
+    via_grams = grams.join(rarest, ["k", "g"]).where(contained)
+    others = a_hot.join(b_other, "k").where(contained)
+    parts = [cold, via_grams, others]
+    out = parts[0].select("l1_id", "l2_id")
+    for p in parts[1:]:
+        out = out.unionByName(p.select("l1_id", "l2_id"))
+    return out.select("l1_id", "l2_id", F.lit(1.0).alias("sim"))
 
 
 def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") -> DataFrame:

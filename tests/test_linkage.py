@@ -97,3 +97,15 @@ def test_best_candidates_and_pick(spark):
 def test_count_key_matches(spark):
     l1, l2, _ = _tables(spark)
     assert lk.count_key_matches(l1, l2).first().pairs == 5
+
+
+def test_hot_key_path_equals_plain_join(spark, data_root):
+    import os
+    root = os.path.join(data_root, "odd")
+    l1 = spark.read.parquet(f"{root}/l1_books.parquet")
+    l2 = spark.read.parquet(f"{root}/l2_books.parquet")
+    # Every key treated as hot exercises the trigram path on all rows.
+    hot = {(r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2, hot_key_pairs=0).collect()}
+    cold = {(r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2, hot_key_pairs=10 ** 18).collect()}
+    assert hot == cold and len(hot) > 0
+    assert lk.exact_pairs(l1, l2, hot_key_pairs=0).count() == lk.exact_pairs(l1, l2, hot_key_pairs=10 ** 18).count()
