@@ -37,6 +37,26 @@ def with_serial_id(df: DataFrame, id_col: str = "id", order: list[Column] | None
     return out.drop("__pid", "__pos", "__off")
 
 
+def with_grouped_serial_id(df: DataFrame, group: Column, id_col: str = "id") -> DataFrame:
+    """Dense ids 1..n that follow the order of ``group``; any order within a group.
+
+    No global sort: rows are sorted by group inside their own partition,
+    checkpointed, and numbered from offsets over a table with one row per
+    (group, partition), which is broadcast back.
+    """
+    base = materialize(df.withColumn("__g", group).sortWithinPartitions("__g"))
+    base = base.withColumns({
+        "__pid": F.spark_partition_id(),
+        "__pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)),
+    })
+    counts = base.groupBy("__g", "__pid").agg(F.count(F.lit(1)).alias("__cnt"), F.min("__pos").alias("__first"))
+    running = Window.orderBy("__g", "__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__cnt").over(running), F.lit(0))).drop("__cnt")
+    out = base.join(F.broadcast(offsets), ["__g", "__pid"])
+    out = out.withColumn(id_col, (F.col("__off") + F.col("__pos") - F.col("__first") + 1).cast("bigint"))
+    return out.drop("__g", "__pid", "__pos", "__off", "__first")
+
+
 def row_slice(df: DataFrame, order: list[Column], start: int, stop: int) -> DataFrame:
     """Rows at positions ``start`` to ``stop`` (from 1, inclusive) under ``order``.
 

@@ -86,3 +86,22 @@ def orphan_ratings(averages: DataFrame, ledger_isbns: DataFrame) -> DataFrame:
     known = ledger_isbns.select(F.col(ledger_isbns.columns[0]).alias("isbn")).where(
         F.col("isbn").isNotNull()).distinct()
     return averages.join(known, "isbn", "left_anti")
+
+
+def isbn_key(c) -> "F.Column":
+    """An ISBN reduced to its digits and check character: other characters dropped, ``x`` uppercased."""
+    return F.upper(F.regexp_replace(c, "[^0-9Xx]", ""))
+
+
+def isbn_variants(books: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rated ISBN texts that equal no listed ISBN but match one once normalised.
+
+    Ratings are counted per ISBN text first, so the join runs on distinct
+    texts.  Returns ``(rating_isbn, listed_isbn, n_ratings)``.
+    """
+    rated = ratings.groupBy(F.col("isbn").alias("rating_isbn")).agg(F.count(F.lit(1)).alias("n_ratings"))
+    listed = books.select(F.col("isbn").alias("listed_isbn")).where(F.col("listed_isbn").isNotNull()).distinct()
+    unlisted = rated.join(listed, rated["rating_isbn"] == listed["listed_isbn"], "left_anti")
+    keyed_listed = listed.withColumn("k", isbn_key("listed_isbn")).where(F.col("k") != "")
+    return (unlisted.withColumn("k", isbn_key("rating_isbn")).join(keyed_listed, "k")
+            .select("rating_isbn", "listed_isbn", "n_ratings"))

@@ -50,6 +50,11 @@ def lookup_isbn(spark: SparkSession, root: str) -> DataFrame:
     return frames.lookup(l2_ratings(spark, root), "isbn", RATING_ISBN)
 
 
+def isbn_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Rated ISBN texts lost to exact matching because of hyphens, spaces or a lower-case x."""
+    return rt.isbn_variants(l2_books(spark, root), l2_ratings(spark, root))
+
+
 def book_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count and mean of numeric ratings per L2 listing, unrated listings kept."""
     return rt.book_rating_stats(l2_books(spark, root), l2_ratings(spark, root))
@@ -107,8 +112,7 @@ def build(spark: SparkSession, root: str, job: str, keep_rejected: bool = False)
     ledger = lk.link_catalogs(l1, l2, out_dir=out).ledger
     averages = write_table(rt.rating_averages(l2_ratings(spark, root)), f"{out}/averages")
     catalog = cat.build_catalog(ledger, l1, l2, averages, keep_rejected=keep_rejected)
-    spread = F.xxhash64(*cat.CATALOG_COLUMNS)
-    numbered = frames.with_serial_id(catalog, "id", order=[cat.origin_rank(), spread])
+    numbered = frames.with_grouped_serial_id(catalog, cat.origin_rank(), "id")
     return write_table(numbered.select("id", *cat.CATALOG_COLUMNS), f"{out}/catalog")
 
 
@@ -155,7 +159,7 @@ def export_catalog_halves(spark: SparkSession, root: str) -> DataFrame:
     """Number the catalog, split it into halves by id and write each half as CSV."""
     out = run_dir(spark, "export_catalog_halves")
     catalog = build(spark, root, "export_catalog_halves")
-    halves = files.split_halves(catalog, "id")
+    halves = files.split_halves(catalog, "id", dense=True)
     files.write_halves_csv(halves, out)
     return halves.select("id", "half", *cat.CATALOG_COLUMNS)
 
@@ -164,7 +168,7 @@ def profile_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Recombine the two exported halves and profile every column but id."""
     out = run_dir(spark, "profile_catalog")
     catalog = build(spark, root, "profile_catalog")
-    files.write_halves_csv(files.split_halves(catalog, "id"), out)
+    files.write_halves_csv(files.split_halves(catalog, "id", dense=True), out)
     schema = "id bigint, " + ", ".join(
         f"{c} {'double' if c == 'avg_rating' else 'string'}" for c in cat.CATALOG_COLUMNS)
     parts = [files.read_csv(spark, f"{out}/half={h}", schema) for h in (1, 2)]

@@ -216,7 +216,16 @@ SELECT (SELECT count(*) FROM l1_books) AS rows,
             + (authors IS NULL)::INT + (publisher IS NULL)::INT + (publisheddate IS NULL)::INT
             + (categories IS NULL)::INT) FROM l1_books)::BIGINT AS missing_cells"""
 
+ISBN_VARIANTS = """
+WITH rated AS (SELECT isbn AS rating_isbn, count(*) AS n_ratings FROM l2_ratings GROUP BY isbn),
+listed AS (SELECT DISTINCT isbn AS listed_isbn FROM l2_books WHERE isbn IS NOT NULL)
+SELECT r.rating_isbn, l.listed_isbn, r.n_ratings FROM rated r JOIN listed l
+  ON upper(regexp_replace(r.rating_isbn, '[^0-9Xx]', '', 'g')) = upper(regexp_replace(l.listed_isbn, '[^0-9Xx]', '', 'g'))
+ AND upper(regexp_replace(l.listed_isbn, '[^0-9Xx]', '', 'g')) <> ''
+WHERE r.rating_isbn NOT IN (SELECT listed_isbn FROM listed)"""
+
 BY_QUERY = {
+    "isbn_variants": ISBN_VARIANTS,
     "exact_match": EXACT_PAIRS,
     "fuzzy_match": FUZZY_PAIRS,
     "confirm_authors": CONFIRMED_FUZZY_PAIRS,

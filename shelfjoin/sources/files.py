@@ -82,8 +82,14 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def split_halves(df: DataFrame, order_col: str) -> DataFrame:
-    """Add ``half``: 1 for the first floor(n/2) rows in ``order_col`` order, 2 for the rest."""
+def split_halves(df: DataFrame, order_col: str, dense: bool = False) -> DataFrame:
+    """Add ``half``: 1 for the first floor(n/2) rows in ``order_col`` order, 2 for the rest.
+
+    With ``dense`` the column already holds 1..n, so only the row count is needed.
+    """
+    if dense:
+        n = df.count()
+        return df.withColumn("half", F.when(F.col(order_col) <= n // 2, F.lit(1)).otherwise(F.lit(2)))
     numbered = with_serial_id(df, "_pos", order=[F.col(order_col)], total_col="_n")
     half = F.when(F.col("_pos") <= F.floor(F.col("_n") / 2), F.lit(1)).otherwise(F.lit(2))
     return numbered.withColumn("half", half.cast("int")).drop("_pos", "_n")

@@ -84,3 +84,11 @@ def test_completeness_counts_empty_as_missing(spark):
     assert (r.rows, r.complete_rows) == (3, 1) and math.isclose(r.complete_pct, 100 / 3)
     empty = prof.completeness(df.where("false")).first()
     assert empty.rows == 0 and empty.complete_pct is None
+
+
+def test_grouped_serial_ids_follow_groups(spark):
+    df = spark.range(0, 500, numPartitions=6).withColumn("g", (F.col("id") * 7) % 4)
+    out = frames.with_grouped_serial_id(df, F.col("g"), "rid").collect()
+    assert sorted(r.rid for r in out) == list(range(1, 501))
+    by_id = sorted(out, key=lambda r: r.rid)
+    assert [r.g for r in by_id] == sorted(r.g for r in by_id)

@@ -126,3 +126,20 @@ def test_hybrid_and_swap(spark):
     assert got[1].parsed_by == "csv" and got[1].publisheddate == "1999-05-01"
     assert got[2].publisheddate == "1975" and got[2].categories == ""
     assert got[3].parsed_by is None and got[3].title is None
+
+
+def test_grammar_agrees_with_python_re_on_delivered_lines(spark, data_root):
+    import os
+    import re
+
+    quoted = r'"[^"]*(?:""[^"]*)*"'
+    lst = r'(?:"\[.*?\]"|\[.*?\]|)'
+    sep = r",\s*"
+    grammar = re.compile(
+        rf"(?:{quoted}|[^,]+){sep}(?:{quoted}|[^,]*){sep}{lst}{sep}[^,]*{sep}"
+        rf"(?:\d{{4}}(?:-\d{{2}}){{0,2}}|){sep}{lst}\s*\Z", re.DOTALL)
+    for name in ("sf0.01", "odd"):
+        lines = spark.read.parquet(os.path.join(data_root, name, "l1_lines.parquet"))
+        got = {(r.file, r.line_no): r.correct for r in ln.flag_lines(lines).collect()}
+        for r in lines.collect():
+            assert got[(r.file, r.line_no)] == bool(grammar.match(r.line.strip())), r.line[:120]

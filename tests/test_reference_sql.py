@@ -28,6 +28,7 @@ JOBS = {
     "valid_dates": quality.valid_dates, "drop_incomplete": quality.drop_incomplete,
     "row_slice": quality.row_slice, "lookup_title": quality.lookup_title,
     "profile_table": quality.profile_table, "save_stage": catalog.save_stage,
+    "isbn_variants": catalog.isbn_variants,
 }
 
 
