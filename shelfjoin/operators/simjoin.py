@@ -14,7 +14,8 @@ index is strictly above a threshold with equi-joins only:
 4. Prefix rows are equi-joined on ``(trigram, partner size)``: the right
    side is fanned out over the few left sizes that can still reach the
    threshold, which turns the size filter into part of the join key and
-   spreads a frequent trigram over many join keys.
+   spreads a frequent trigram over many join keys.  A positional filter
+   drops pairs whose remaining trigrams cannot reach the threshold.
 5. Candidate pairs are deduplicated and verified exactly.
 
 The result is the exact join (no sampling, no cap on partners); only the
@@ -93,15 +94,22 @@ def similar_text_pairs(
             exploded.join(freq, "g")
             .withColumn("pos", F.row_number().over(order))
             .where(F.col("pos") <= _prefix_len(F.col("n"), threshold))
-            .select("tid", "n", "g")
+            .select("tid", "n", "g", "pos")
         )
 
-    lp = prefix(le).select(F.col("tid").alias("ltid"), F.col("n").alias("size"), "g")
+    lp = prefix(le).select(F.col("tid").alias("ltid"), F.col("n").alias("size"), "g", F.col("pos").alias("lpos"))
     lo, hi = _size_bounds(F.col("n"), threshold)
     rp = prefix(re_).select(
-        F.col("tid").alias("rtid"), "g", F.explode(F.sequence(lo, hi)).alias("size")
+        F.col("tid").alias("rtid"), "g", F.col("n").alias("rn"), F.col("pos").alias("rpos"),
+        F.explode(F.sequence(lo, hi)).alias("size")
     )
-    candidates = lp.join(rp, ["g", "size"]).select("ltid", "rtid").distinct()
+    # Positional filter: at the first shared prefix trigram of a pair, no more
+    # than the trigrams from that position on can be shared, so a pair that
+    # cannot reach the threshold there is dropped (it is kept at its first one).
+    num, den = threshold.numerator, threshold.denominator
+    room = F.least(F.col("size") - F.col("lpos") + 1, F.col("rn") - F.col("rpos") + 1)
+    reachable = F.lit(num + den) * room > F.lit(num) * (F.col("size") + F.col("rn"))
+    candidates = lp.join(rp, ["g", "size"]).where(reachable).select("ltid", "rtid").distinct()
 
     verified = (
         candidates
