@@ -99,8 +99,8 @@ def test_width_histogram_and_fit(spark):
 
 def test_load_by_position_refuses_wrong_width(spark):
     good = _lines(spark, [HEADER, GOLDEN["a"], GOLDEN["b"]])
-    rows = rec.load_by_position(rec.records(good), rec.FIELDS).collect()
-    assert rows[1].publisher is None and rows[1].description == 'He said "go"'
+    rows = {r.title: r for r in rec.load_by_position(rec.records(good), rec.FIELDS).collect()}
+    assert rows["Maps, Old"].publisher is None and rows["Maps, Old"].description == 'He said "go"'
     bad = _lines(spark, [HEADER, GOLDEN["a"], ""])
     try:
         rec.load_by_position(rec.records(bad), rec.FIELDS)
