@@ -106,12 +106,15 @@ def exact_pairs(l1: DataFrame, l2: DataFrame, hot_key_pairs: int = HOT_KEY_PAIRS
     and every candidate is verified with the same containment test.
     """
     a, b = _l1_keys(l1), _l2_keys(l2)
+    contained = ilike_contains("authors", "book_author")
     counts = (a.groupBy("k").agg(F.count(F.lit(1)).alias("na"))
               .join(b.groupBy("k").agg(F.count(F.lit(1)).alias("nb")), "k"))
     hot = counts.where(F.col("na") * F.col("nb") > hot_key_pairs).select("k", F.lit(True).alias("hot"))
+    if not hot.take(1):
+        # No key group is large enough to need the trigram route.
+        return a.join(b, "k").where(contained).select("l1_id", "l2_id", F.lit(1.0).alias("sim"))
     a = a.join(hot, "k", "left")
     b = b.join(hot, "k", "left")
-    contained = ilike_contains("authors", "book_author")
     cold = (a.where(F.col("hot").isNull()).drop("hot")
             .join(b.where(F.col("hot").isNull()).drop("hot"), "k").where(contained))
 
