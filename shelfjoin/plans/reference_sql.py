@@ -261,3 +261,197 @@ BY_QUERY = {
     "lookup_title": L1_ROWS_WITH_TITLE,
     "profile_table": L1_TABLE_PROFILE,
 }
+
+
+# Python's str.strip() white space, as a DuckDB string and as an RE2 class.
+_WS_CHARS = "(" + " || ".join(f"chr({c})" for c in (
+    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)) + ")"
+_WS_RE = ("[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+          "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+
+def _strip(x: str) -> str:
+    return f"trim({x}, {_WS_CHARS})"
+
+
+def _lower_trim(x: str) -> str:
+    return _strip(f"lower({x})")
+
+
+def _no_punct(x: str) -> str:
+    return f"regexp_replace({_lower_trim(x)}, '[!-/:-@\\[-`{{-~]', '', 'g')"
+
+
+_OPEN = _EXACT + """,
+o1 AS (SELECT * FROM l1_books WHERE id NOT IN (SELECT l1_id FROM exact)),
+o2 AS (SELECT * FROM l2_books WHERE id NOT IN (SELECT l2_id FROM exact))"""
+
+_BEST_FUZZY = _OPEN + f""",
+cand AS (SELECT o2.id AS l2_id, o1.id AS l1_id, {_sim(_trg('o1.title'), _trg('o2.book_title'))} AS sim
+         FROM o1, o2
+         WHERE {_above(_trg('o1.title'), _trg('o2.book_title'))} AND {_contains('o1.authors', 'o2.book_author')}),
+best AS (SELECT l2_id, arg_min(l1_id, (-sim, l1_id)) AS l1_id, max(sim) AS sim FROM cand GROUP BY l2_id)"""
+
+BEST_FUZZY_PICKS = f"WITH {_BEST_FUZZY} SELECT l2_id, l1_id, sim FROM best"
+
+_BATCH = _BEST_FUZZY + """,
+batch AS (SELECT id, isbn, book_title FROM o2 ORDER BY book_title ASC NULLS LAST, id LIMIT 1000),
+batch_cand AS (SELECT cand.* FROM cand JOIN batch ON batch.id = cand.l2_id),
+batch_best AS (SELECT l2_id, arg_min(l1_id, (-sim, l1_id)) AS l1_id, max(sim) AS sim FROM batch_cand GROUP BY l2_id)"""
+
+NEXT_BATCH_ROWS = f"WITH {_BATCH} SELECT id, book_title FROM batch"
+
+FIRST_BATCH_MATCHES = f"WITH {_BATCH} SELECT l2_id, l1_id, sim FROM batch_best"
+
+FIRST_BATCH_UNMATCHED = f"""WITH {_BATCH},
+matched_titles AS (SELECT DISTINCT b.book_title FROM batch b JOIN batch_best m ON m.l2_id = b.id
+                   WHERE b.book_title IS NOT NULL)
+SELECT id AS l2_id, isbn, book_title, NULL::DOUBLE AS sim FROM batch
+WHERE book_title IS NULL OR book_title NOT IN (SELECT book_title FROM matched_titles)"""
+
+BEST_EXACT_PICKS = f"""WITH {_EXACT},
+picks AS (SELECT l2_id, min(l1_id) AS l1_id FROM exact GROUP BY l2_id)
+SELECT p.l2_id, p.l1_id, {_sim(_trg('a.title'), _trg('b.book_title'))} AS sim
+FROM picks p JOIN l1_books a ON a.id = p.l1_id JOIN l2_books b ON b.id = p.l2_id
+ORDER BY sim DESC, p.l2_id LIMIT 50"""
+
+TITLE_KEY_FORMS = f"""
+SELECT 'l1' AS side, id, {_key('title')} AS alnum_key, {_lower_trim('title')} AS lower_trim_key,
+       {_no_punct('title')} AS no_punct_key FROM l1_books
+UNION ALL
+SELECT 'l2', id, {_key('book_title')}, {_lower_trim('book_title')}, {_no_punct('book_title')} FROM l2_books"""
+
+LOWER_TITLE_PAIRS = f"""
+SELECT a.id AS l1_id, b.id AS l2_id FROM l1_books a JOIN l2_books b ON {_lower_trim('a.title')} = {_lower_trim('b.book_title')}"""
+
+NO_PUNCT_TITLE_PAIRS = f"""
+SELECT a.id AS l1_id, b.id AS l2_id FROM l1_books a JOIN l2_books b ON {_no_punct('a.title')} = {_no_punct('b.book_title')}"""
+
+LONGEST_LEDGER_ISBN = f"""WITH {_CATALOG}
+SELECT l1_id, l2_id, l2_isbn, length(l2_isbn)::INT AS isbn_length FROM lx
+ORDER BY length(l2_isbn) DESC NULLS LAST, l2_id ASC NULLS LAST, l1_id ASC NULLS LAST LIMIT 1"""
+
+AUTHOR_DISAGREEMENTS = f"""WITH {_FUZZY}
+SELECT l1_id, l2_id, authors, book_author, {_sim(_trg('authors'), _trg('book_author'))} AS sim FROM fuzzy
+WHERE {_above(_trg('authors'), _trg('book_author'))} AND NOT {_contains('authors', 'book_author')}
+ORDER BY l1_id, l2_id LIMIT 100"""
+
+TITLE_AUTHOR_FORMS = f"""
+WITH a AS (SELECT id, {_key('title')} AS k, title, authors FROM l1_books),
+     b AS (SELECT id, {_key('book_title')} AS k, book_title, book_author FROM l2_books),
+     ka AS (SELECT DISTINCT k, {_trg('k')} AS g FROM a WHERE k IS NOT NULL),
+     kb AS (SELECT DISTINCT k, {_trg('k')} AS g FROM b WHERE k IS NOT NULL),
+     kp AS (SELECT ka.k AS k1, kb.k AS k2 FROM ka, kb
+            WHERE 10 * least(len(ka.g), len(kb.g)) > 9 * greatest(len(ka.g), len(kb.g)) AND {_above('ka.g', 'kb.g')})
+SELECT a.id AS l1_id, b.id AS l2_id,
+       CASE WHEN coalesce(contains({_key('a.authors')}, {_key('b.book_author')}), false)
+              OR {_above(_trg(_key('a.authors')), _trg(_key('b.book_author')))} THEN 'agree' ELSE 'disagree' END AS form,
+       {_sim(_trg('a.title'), _trg('b.book_title'))} AS title_sim,
+       {_sim(_trg('a.authors'), _trg('b.book_author'))} AS author_sim
+FROM kp JOIN a ON a.k = kp.k1 JOIN b ON b.k = kp.k2"""
+
+WEAKEST_SAMPLE_MATCHES = f"""
+WITH a AS (SELECT id, title, {_key('title')} AS k FROM l1_books ORDER BY k ASC NULLS LAST, id LIMIT 1000),
+     b AS (SELECT id, {_key('book_title')} AS k FROM l2_books ORDER BY k ASC NULLS LAST, id LIMIT 1000)
+SELECT a.id AS l1_id, b.id AS l2_id, a.k AS l1_key, b.k AS l2_key, {_sim(_trg('a.k'), _trg('b.k'))} AS sim
+FROM a, b WHERE {_above(_trg('a.title'), _trg('b.k'))}
+ORDER BY sim, l1_id, l2_id LIMIT 100"""
+
+KEY_VIOLATIONS = f"""WITH {_LEDGER}
+SELECT 'l1_duplicate' AS "check", id, count(*) AS n FROM l1_books GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'l2_duplicate', id, count(*) FROM l2_books GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'l1_missing', l1_id, count(*) FROM ledger WHERE l1_id IS NOT NULL
+          AND l1_id NOT IN (SELECT id FROM l1_books) GROUP BY l1_id
+UNION ALL SELECT 'l2_missing', l2_id, count(*) FROM ledger WHERE l2_id IS NOT NULL
+          AND l2_id NOT IN (SELECT id FROM l2_books) GROUP BY l2_id"""
+
+_TEXT_COLS = ["title", "description", "authors", "publisher", "publisheddate", "categories"]
+
+TOP_VALUES_PER_COLUMN = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM l1_books WHERE {c} IS NOT NULL" for c in _TEXT_COLS) + """),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY column_name, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank FROM c)
+SELECT column_name, rank::INT AS rank, value, n FROM r WHERE rank <= 10"""
+
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS missing, count(DISTINCT {c}) AS distinct_values, "
+    + ("NULL::BIGINT, NULL::BIGINT" if c == "correct" else f"min(length({c}))::BIGINT, max(length({c}))::BIGINT")
+    + " FROM l1_books" for c in ["correct", *_TEXT_COLS])
+
+FRAME_SHAPE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, count(*) AS rows FROM l1_books"
+    for c, t in [("id", "bigint"), ("correct", "boolean")] + [(c, "string") for c in _TEXT_COLS])
+
+DATE_SHAPE_COUNTS = """
+SELECT regexp_replace(regexp_replace(publisheddate, '[A-Za-z]', 'a', 'g'), '\\p{Nd}', 'n', 'g') AS mask, count(*) AS n
+FROM l1_books GROUP BY 1"""
+
+SWAPPED_DATES_FIXED = f"""
+SELECT id,
+  CASE WHEN regexp_full_match({_strip('categories')}, '[0-9]{{4}}(-[0-9]{{2}}){{0,2}}')
+        AND (publisheddate IS NULL OR regexp_full_match(publisheddate, '{_WS_RE}*'))
+       THEN categories ELSE publisheddate END AS publisheddate,
+  CASE WHEN regexp_full_match({_strip('categories')}, '[0-9]{{4}}(-[0-9]{{2}}){{0,2}}')
+        AND (publisheddate IS NULL OR regexp_full_match(publisheddate, '{_WS_RE}*'))
+       THEN publisheddate ELSE categories END AS categories
+FROM l1_books"""
+
+_GRAMMAR = ('(?s)(?:"[^"]*(?:""[^"]*)*"|[^,]+),{ws}*(?:"[^"]*(?:""[^"]*)*"|[^,]*),{ws}*'
+            '(?:"\\[.*?\\]"|\\[.*?\\]|),{ws}*[^,]*,{ws}*(?:\\p{{Nd}}{{4}}(?:-\\p{{Nd}}{{2}}){{0,2}}|),{ws}*'
+            '(?:"\\[.*?\\]"|\\[.*?\\]|){ws}*').format(ws=_WS_RE)
+
+FLAGGED_LINES = (f"SELECT file, line_no, regexp_full_match({_strip('line')}, '{_GRAMMAR}') AS correct, "
+                 f"{_strip('line')} AS line FROM l1_lines")
+
+QUARANTINED_LINES = (f"SELECT file, line_no, {_strip('line')} AS line, "
+                     f"regexp_matches({_strip('line')}, '\\p{{Nd}}\\p{{Nd}}$') AS rejected FROM l1_lines")
+
+PADDED_LINES = (f"SELECT file, line_no, CASE WHEN regexp_matches({_strip('line')}, '/\\p{{Nd}}{{2}}$') "
+                f"THEN {_strip('line')} || ',' ELSE {_strip('line')} END AS line FROM l1_lines")
+
+BODY_LINES = (f"SELECT file, line_no, {_strip('line')} AS line FROM l1_lines "
+              f"WHERE line_no <> 1 AND {_strip('line')} <> ''")
+
+STRIPPED_LINES = f"SELECT file, line_no, {_strip('line')} AS line FROM l1_lines"
+
+L2_HALVES = """
+SELECT id, CASE WHEN row_number() OVER (ORDER BY id) <= (count(*) OVER ()) // 2 THEN 1 ELSE 2 END AS half
+FROM l2_books"""
+
+L2_BOOKS = "SELECT id, isbn, book_title, book_author FROM l2_books"
+
+L2_BOOKS_AFTER_CSV = ("SELECT id, nullif(isbn, ''), nullif(book_title, ''), nullif(book_author, '') "
+                      "FROM l2_books")
+
+STREAMED_RATING_AVERAGES = f"SELECT isbn, count({_RATING}) AS n_ratings, avg({_RATING}) AS avg_rating FROM l2_ratings GROUP BY isbn"
+
+BY_QUERY.update({
+    "best_fuzzy_match": BEST_FUZZY_PICKS,
+    "next_batch": NEXT_BATCH_ROWS,
+    "match_batch": FIRST_BATCH_MATCHES,
+    "unmatched_in_batch": FIRST_BATCH_UNMATCHED,
+    "best_exact_match": BEST_EXACT_PICKS,
+    "title_keys": TITLE_KEY_FORMS,
+    "join_lower_title": LOWER_TITLE_PAIRS,
+    "join_no_punct_title": NO_PUNCT_TITLE_PAIRS,
+    "longest_isbn": LONGEST_LEDGER_ISBN,
+    "author_disagreements": AUTHOR_DISAGREEMENTS,
+    "fuzzy_title_author_match": TITLE_AUTHOR_FORMS,
+    "sample_fuzzy_match": WEAKEST_SAMPLE_MATCHES,
+    "check_keys": KEY_VIOLATIONS,
+    "profile_values": TOP_VALUES_PER_COLUMN,
+    "profile_columns": COLUMN_PROFILE,
+    "frame_info": FRAME_SHAPE,
+    "format_counts": DATE_SHAPE_COUNTS,
+    "fix_swapped": SWAPPED_DATES_FIXED,
+    "flag_lines": FLAGGED_LINES,
+    "stream_flag_lines": FLAGGED_LINES,
+    "quarantine_lines": QUARANTINED_LINES,
+    "pad_trailing_date": PADDED_LINES,
+    "read_lines": BODY_LINES,
+    "write_lines": STRIPPED_LINES,
+    "split_halves": L2_HALVES,
+    "concat_parts": L2_BOOKS,
+    "write_csv_roundtrip": L2_BOOKS_AFTER_CSV,
+    "stream_rating_averages": STREAMED_RATING_AVERAGES,
+})

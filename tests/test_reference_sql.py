@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from shelfjoin.plans import catalog, linkage, quality, reference_sql
+from shelfjoin.plans import catalog, delivery, linkage, matching, quality, reference_sql
 
 JOBS = {
     "exact_match": linkage.exact_match, "fuzzy_match": linkage.fuzzy_match,
@@ -29,6 +29,21 @@ JOBS = {
     "row_slice": quality.row_slice, "lookup_title": quality.lookup_title,
     "profile_table": quality.profile_table, "save_stage": catalog.save_stage,
     "isbn_variants": catalog.isbn_variants,
+    "best_fuzzy_match": linkage.best_fuzzy_match, "next_batch": matching.next_batch,
+    "match_batch": matching.match_batch, "unmatched_in_batch": matching.unmatched_in_batch,
+    "best_exact_match": linkage.best_exact_match, "title_keys": linkage.title_keys,
+    "join_lower_title": linkage.join_lower_title, "join_no_punct_title": linkage.join_no_punct_title,
+    "longest_isbn": linkage.longest_isbn, "author_disagreements": linkage.author_disagreements,
+    "fuzzy_title_author_match": linkage.fuzzy_title_author_match,
+    "sample_fuzzy_match": linkage.sample_fuzzy_match, "check_keys": linkage.check_keys,
+    "profile_values": quality.profile_values, "profile_columns": quality.profile_columns,
+    "frame_info": quality.frame_info, "format_counts": quality.format_counts,
+    "fix_swapped": quality.fix_swapped, "flag_lines": delivery.flag_lines,
+    "stream_flag_lines": delivery.stream_flag_lines, "quarantine_lines": delivery.quarantine_lines,
+    "pad_trailing_date": delivery.pad_trailing_date, "read_lines": delivery.read_lines,
+    "write_lines": delivery.write_lines, "split_halves": quality.split_halves,
+    "concat_parts": quality.concat_parts, "write_csv_roundtrip": quality.write_csv_roundtrip,
+    "stream_rating_averages": delivery.stream_rating_averages,
 }
 
 
@@ -47,7 +62,7 @@ def tables(request, data_root):
     if not os.path.isdir(root):
         pytest.skip(f"{root} is missing")
     con = duckdb.connect()
-    for t in ["l1_books", "l2_books", "l2_ratings"]:
+    for t in ["l1_books", "l2_books", "l2_ratings", "l1_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return root, con
 
