@@ -455,3 +455,25 @@ BY_QUERY.update({
     "write_csv_roundtrip": L2_BOOKS_AFTER_CSV,
     "stream_rating_averages": STREAMED_RATING_AVERAGES,
 })
+
+REVERSE_AUTHOR_CONFIRMATION = f"""WITH {_FUZZY}
+SELECT l1_id, l2_id,
+       CASE WHEN coalesce(lower(trim(book_author)) LIKE '%' || lower(trim(authors)) || '%', false) THEN true END
+         AS authors_match
+FROM fuzzy"""
+
+_CATALOG_COLS = ["origin", "isbn", "title", "authors", "description", "publisher", "publisheddate", "categories"]
+
+CATALOG_COLUMN_PROFILE = f"WITH {_CATALOG}, back AS (SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in _CATALOG_COLS) + ", avg_rating FROM catalog_rated) " + " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS missing, "
+     f"count(DISTINCT {c}) AS distinct_values, min(length({c}))::BIGINT AS min_length, "
+     f"max(length({c}))::BIGINT AS max_length, NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, "
+     f"NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev FROM back" for c in _CATALOG_COLS]
+    + ["SELECT 'avg_rating', count(*), count(*) - count(avg_rating), count(DISTINCT avg_rating), NULL, NULL, "
+       "min(avg_rating), max(avg_rating), avg(avg_rating), stddev_samp(avg_rating) FROM back"])
+
+BY_QUERY.update({
+    "confirm_authors_reverse": REVERSE_AUTHOR_CONFIRMATION,
+    "profile_catalog": CATALOG_COLUMN_PROFILE,
+})

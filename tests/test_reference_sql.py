@@ -44,6 +44,7 @@ JOBS = {
     "write_lines": delivery.write_lines, "split_halves": quality.split_halves,
     "concat_parts": quality.concat_parts, "write_csv_roundtrip": quality.write_csv_roundtrip,
     "stream_rating_averages": delivery.stream_rating_averages,
+    "confirm_authors_reverse": linkage.confirm_authors_reverse, "profile_catalog": catalog.profile_catalog,
 }
 
 
