@@ -130,7 +130,7 @@ def raw_cells(record: Column) -> Column:
         F.regexp_extract_all(record, F.lit(_CELL_FIND), F.lit(1)))
 
 
-def decode_cell(cell: Column, quoted_empty_as: str | None = "") -> Column:
+def decode_cell(cell: Column) -> Column:
     """Cell value: quotes removed and ``""`` turned into ``"`` for quoted cells."""
     body = F.regexp_extract(cell, f'(?s)^"({_QBODY})', 1)
     tail = F.regexp_extract(cell, f'(?s)^"{_QBODY}"(.*)\\z', 1)

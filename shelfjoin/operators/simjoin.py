@@ -32,11 +32,6 @@ from pyspark.sql import functions as F
 from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, trigrams
 from ..session import materialize
 
-# Clean keys use only ASCII letters, digits and the padding space, so at most
-# 37 ** 3 distinct trigrams exist; their frequency table is safe to broadcast.
-ALNUM_TRIGRAM_BOUND = 37 ** 3
-
-
 def _texts(df: DataFrame, text_col: str) -> DataFrame:
     return (
         df.select(F.col(text_col).alias("text"))
@@ -72,8 +67,9 @@ def similar_text_pairs(
     """All distinct text pairs whose trigram similarity is strictly above ``threshold``.
 
     Returns ``(left_text, right_text, sim)``.  ``bounded_vocabulary`` says
-    both columns hold only ASCII letters and digits (clean keys), which caps
-    the trigram vocabulary and lets the frequency table be broadcast.
+    both columns hold only ASCII letters and digits (clean keys): then at
+    most 37 ** 3 distinct trigrams exist (letters, digits and the padding
+    space), so the frequency table is safe to broadcast.
     """
     lt = materialize(_texts(left, left_col).withColumn("tid", F.monotonically_increasing_id()))
     rt = materialize(_texts(right, right_col).withColumn("tid", F.monotonically_increasing_id()))

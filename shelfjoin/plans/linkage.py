@@ -15,7 +15,6 @@ from ..operators.simjoin import similar_row_pairs
 from ..session import materialize, run_dir
 from ..sources.tables import l1_books, l2_books
 
-BATCH_SIZE = 1000
 SAMPLE_SIZE = 1000
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from shelfjoin.functions import text as T
 from shelfjoin.operators.simjoin import similar_row_pairs, similar_text_pairs

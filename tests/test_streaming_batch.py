@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from shelfjoin.operators import batch as bt
 from shelfjoin.operators import ratings as rt
