@@ -92,3 +92,25 @@ def test_grouped_serial_ids_follow_groups(spark):
     assert sorted(r.rid for r in out) == list(range(1, 501))
     by_id = sorted(out, key=lambda r: r.rid)
     assert [r.g for r in by_id] == sorted(r.g for r in by_id)
+
+
+def test_approx_profile_within_stated_error(spark, data_root):
+    l1 = spark.read.parquet(os.path.join(data_root, "sf0.01", "l1_books.parquet"))
+    cols = ["title", "description", "authors", "publisher", "publisheddate", "categories"]
+    got = {r.column_name: r for r in prof.approx_profile_columns(l1, cols).collect()}
+    pdf = l1.select(*cols).toPandas()
+    for c in cols:
+        exact = pdf[c].dropna().nunique()
+        assert abs(got[c].approx_distinct - exact) <= 0.05 * exact
+        lengths = sorted(pdf[c].dropna().str.len())
+        if lengths:
+            n = len(lengths)
+            mid = (n - 1) / 2
+            ranks = [i for i, v in enumerate(lengths) if v == got[c].approx_median_length]
+            assert ranks and min(abs(i - mid) for i in ranks) <= 0.01 * n + 1
+
+
+def test_assigned_ids_cover_every_rating(spark, data_root):
+    ratings = spark.read.parquet(os.path.join(data_root, "odd", "l2_ratings.parquet"))
+    ids = [r.id for r in frames.with_serial_id(ratings, "id").select("id").collect()]
+    assert sorted(ids) == list(range(1, ratings.count() + 1))
