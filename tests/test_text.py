@@ -86,3 +86,36 @@ def test_semicolon_list_and_first_year(spark):
                 T.semicolon_list("a").alias("l"), T.first_year(F.col("b"), F.col("c")).alias("y"))
     assert rows[0].l == "['A'; 'B']" and rows[0].y == "1987"
     assert rows[1].l == "" and rows[1].y == ""
+
+
+def _soundex_by_rules(x: str) -> str:
+    letters = [c for c in x if c.isascii() and c.isalpha()]
+    if not letters:
+        return ""
+    digits = {**dict.fromkeys("bfpv", "1"), **dict.fromkeys("cgjkqsxz", "2"), **dict.fromkeys("dt", "3"),
+              "l": "4", **dict.fromkeys("mn", "5"), "r": "6"}
+    out, last = letters[0].upper(), digits.get(letters[0].lower(), "")
+    for c in letters[1:]:
+        c = c.lower()
+        if c in "hw":
+            continue
+        d = digits.get(c)
+        if d is None:
+            last = ""
+            continue
+        if d != last:
+            out += d
+        last = d
+        if len(out) == 4:
+            break
+    return (out + "000")[:4]
+
+
+def test_soundex_matches_rules_on_delivered_authors(spark, data_root):
+    import os
+    for name in ("sf0.01", "odd"):
+        l1 = spark.read.parquet(os.path.join(data_root, name, "l1_books.parquet")).select(F.col("authors").alias("a"))
+        l2 = spark.read.parquet(os.path.join(data_root, name, "l2_books.parquet")).select(F.col("book_author").alias("a"))
+        names = l1.unionByName(l2).where(F.col("a").isNotNull()).distinct()
+        for r in names.select("a", T.soundex_code("a").alias("c")).collect():
+            assert r.c == _soundex_by_rules(r.a), r.a
