@@ -74,3 +74,24 @@ def test_batched_matcher_equals_sequential(spark, scratch_dir):
     prog = bt.progress(bdf, got).orderBy("batch").collect()
     assert prog[-1].completed and prog[-1].total_processed == 59
     assert prog[-1].total_matched == len(_sequential(cands, batch_of))
+
+
+def test_batched_matcher_on_delivered_books(spark, data_root, scratch_dir):
+
+    from shelfjoin.operators import linkage as lk
+
+    root = os.path.join(data_root, "sf0.01")
+    l1 = spark.read.parquet(os.path.join(root, "l1_books.parquet"))
+    l2 = spark.read.parquet(os.path.join(root, "l2_books.parquet"))
+    exact = lk.exact_pairs(l1, l2)
+    l1_open = lk.unmatched_rows(l1, exact.select("l1_id"))
+    l2_open = lk.unmatched_rows(l2, exact.select("l2_id"))
+    batches = bt.number_batches(l2_open, 5)
+    cands = lk.best_candidates(l1_open, l2_open)
+    got = bt.settle_picks(cands, batches, os.path.join(scratch_dir, "run"))
+    batch_of = {r.l2_id: r.batch for r in batches.collect()}
+    rows = sorted(l2_open.select("id", "book_title").collect(),
+                  key=lambda r: (r.book_title is None, r.book_title or "", r.id))
+    assert [batch_of[r.id] for r in rows] == [i // 5 + 1 for i in range(len(rows))]
+    expected = _sequential([(r.l2_id, r.l1_id, r.sim) for r in cands.collect()], batch_of)
+    assert {r.l2_id: (r.l1_id, r.sim) for r in got.collect()} == expected
