@@ -77,7 +77,6 @@ def test_batched_matcher_equals_sequential(spark, scratch_dir):
 
 
 def test_batched_matcher_on_delivered_books(spark, data_root, scratch_dir):
-
     from shelfjoin.operators import linkage as lk
 
     root = os.path.join(data_root, "sf0.01")
