@@ -477,3 +477,18 @@ BY_QUERY.update({
     "confirm_authors_reverse": REVERSE_AUTHOR_CONFIRMATION,
     "profile_catalog": CATALOG_COLUMN_PROFILE,
 })
+
+CATALOG_WITH_REJECTED = f"""WITH {_CATALOG},
+rej1 AS (SELECT l1_id FROM ledger WHERE l1_id IS NOT NULL GROUP BY l1_id
+         HAVING bool_and(stage = 'fuzzy' AND authors_match IS NULL)),
+rej2 AS (SELECT l2_id FROM ledger WHERE l2_id IS NOT NULL GROUP BY l2_id
+         HAVING bool_and(stage = 'fuzzy' AND authors_match IS NULL))
+SELECT origin, isbn, title, authors, description, publisher, publisheddate, categories, avg_rating FROM catalog_rated
+UNION ALL
+SELECT 'l1_only', NULL, a.title, a.authors, a.description, a.publisher, a.publisheddate, a.categories, NULL
+  FROM rej1 JOIN l1_books a ON a.id = rej1.l1_id
+UNION ALL
+SELECT 'l2_only', b.isbn, b.book_title, b.book_author, NULL, NULL, NULL, NULL, v.avg_rating
+  FROM rej2 JOIN l2_books b ON b.id = rej2.l2_id LEFT JOIN averages v ON v.isbn = b.isbn"""
+
+BY_QUERY["catalog_with_rejected"] = CATALOG_WITH_REJECTED
