@@ -143,3 +143,15 @@ def test_grammar_agrees_with_python_re_on_delivered_lines(spark, data_root):
         got = {(r.file, r.line_no): r.correct for r in ln.flag_lines(lines).collect()}
         for r in lines.collect():
             assert got[(r.file, r.line_no)] == bool(grammar.match(r.line.strip())), r.line[:120]
+
+
+def test_rebuild_by_content_golden_lines(spark):
+    df = _lines(spark, [HEADER, GOLDEN["a"], GOLDEN["c"]])
+    cells6 = rec.fit_width_merge(rec.records(df)).where(F.col("line_no") != 1)
+    got = {r.line_no: r for r in parsers.rebuild_by_content(cells6).collect()}
+    a, c = got[2], got[3]
+    assert (a.title, a.description, a.authors, a.publisher, a.publisheddate, a.categories) == (
+        "Salt Roads", "A tale", "['Ada Stone']", "Fern Press", "1999", "['Fiction']")
+    # One list only: it becomes categories; the first plausible publisher is the title cell.
+    assert (c.title, c.description, c.authors, c.publisher, c.publisheddate, c.categories) == (
+        "Tin Lanterns", "dark", "", "Tin Lanterns", "1987", "['Oz Pike']")
