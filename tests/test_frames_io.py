@@ -114,3 +114,20 @@ def test_assigned_ids_cover_every_rating(spark, data_root):
     ratings = spark.read.parquet(os.path.join(data_root, "odd", "l2_ratings.parquet"))
     ids = [r.id for r in frames.with_serial_id(ratings, "id").select("id").collect()]
     assert sorted(ids) == list(range(1, ratings.count() + 1))
+
+
+def test_export_halves_follow_branch_order(spark, data_root):
+    from shelfjoin.plans import catalog as jobs
+
+    root = os.path.join(data_root, "sf0.001")
+    rows = sorted(jobs.export_catalog_halves(spark, root).collect(), key=lambda r: r.id)
+    n = len(rows)
+    assert [r.id for r in rows] == list(range(1, n + 1))
+    rank = {"matched": 0, "l1_only": 1, "l2_only": 2, "rating_only": 3}
+    assert [rank[r.origin] for r in rows] == sorted(rank[r.origin] for r in rows)
+    assert all(r.half == (1 if r.id <= n // 2 else 2) for r in rows)
+    unified = jobs.integrate_catalogs(spark, root)
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    assert sorted((tuple(r)[2:] for r in rows), key=key) == sorted((tuple(r) for r in unified.collect()), key=key)
