@@ -131,3 +131,13 @@ def test_export_halves_follow_branch_order(spark, data_root):
         return tuple((x is None, str(x)) for x in t)
 
     assert sorted((tuple(r)[2:] for r in rows), key=key) == sorted((tuple(r) for r in unified.collect()), key=key)
+
+
+def test_stage_table_is_replaced_on_rerun(spark, scratch_dir):
+    df = spark.createDataFrame([("A", 1.0), ("B", None)], "isbn string, avg_rating double")
+    path = os.path.join(scratch_dir, "stage")
+    files.save_stage(df, path, "overwrite")
+    again = files.save_stage(df, path, "overwrite")
+    assert sorted(again.collect(), key=lambda r: r.isbn) == sorted(df.collect(), key=lambda r: r.isbn)
+    extended = files.save_stage(df, path, "append")
+    assert extended.count() == 4
