@@ -143,7 +143,8 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _enough(shared: Column, a: Column, b: Column, similarity: int) -> Column:
-    return 100 * shared >= similarity * (F.size(a) + F.size(b) - shared)
+    """Whether sets of sizes ``a`` and ``b`` are linked when they share ``shared`` shingles."""
+    return 100 * shared >= similarity * (a + b - shared)
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -172,8 +173,15 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     classes = write_table(with_id.groupBy(*copies).agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")),
                           f"{folder}/classes")
     buckets = classes.select("rep", "n_shingles", F.explode("bands").alias("band"))
-    centers = buckets.groupBy("band").agg(F.min("rep").alias("center"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = write_table(buckets.join(centers, "band").where("rep != center").select("band", "rep", "center", "n_shingles"),
+    shared = buckets.join(buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+    shared = write_table(shared, f"{folder}/buckets")
+    # The document that agrees with most others over all bands is the likely origin of its group.  As the
+    # center of all its buckets it links most of the group at once.
+    company = shared.groupBy("rep").agg(F.sum("n").alias("company"))
+    shared = shared.join(company, "rep")
+    first = F.min(F.struct((-F.col("company")).alias("company"), "rep")).alias("first")
+    centers = shared.groupBy("band").agg(first).select("band", F.col("first.rep").alias("center"))
+    members = write_table(shared.join(centers, "band").where("rep != center").select("band", "rep", "center", "n_shingles"),
                           f"{folder}/members")
 
     stars = members.select(F.col("center").alias("a"), F.col("rep").alias("b")).distinct()
@@ -181,25 +189,39 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
     sets = write_table(_sets(texts), f"{folder}/sets")
     compared = write_table(_compare(stars, sets), f"{folder}/stars")
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    linked = 100 * F.col("shared") >= similarity * union
-
-    # The center's links may miss one between two other members.  The share that two sets don't have in
-    # common is a distance, so a member that isn't linked to the center can only be linked to members whose
-    # distance to the center is much like its own, and to none when that is over twice the limit.
-    limit = 1 - similarity / 100 + 1e-9
-    distances = members.join(compared.select(
-        F.col("a").alias("center"), F.col("b").alias("rep"), linked.alias("linked"),
-        (1 - F.col("shared") / union).alias("distance")), ["center", "rep"])
-    open_members = distances.where(~F.col("linked")).select(
-        "band", F.col("rep").alias("a"), F.col("distance").alias("of_a"), F.col("n_shingles").alias("n_a"))
-    others = distances.select("band", F.col("rep").alias("b"), F.col("distance").alias("of_b"), "linked",
-                              F.col("n_shingles").alias("n_b"))
-    rest = (open_members.join(others, "band")
-            .where((F.col("linked") | (F.col("a") < F.col("b"))) & (F.abs(F.col("of_a") - F.col("of_b")) <= limit)
-                   & (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
-            .select("a", "b").distinct())
-    links = compared.unionByName(_compare(rest, sets)).where(linked).select("a", "b")
+    linked = _enough(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
+
+    groups = write_table(component_ids(compared.where(linked).select("a", "b"))
+                         .select(F.col("node").alias("rep"), F.col("component").alias("group")), f"{folder}/groups")
+
+    # The centers' links may miss one between two other members.  So members that aren't in their center's
+    # group by now are compared with the other groups in the bucket, but for pairs that can't share enough:
+    # a shingle that no other of these documents has is shared with none of them.
+    of_center = groups.select(F.col("rep").alias("center"), F.col("group").alias("center_group"))
+    checked = members.join(groups, "rep", "left").join(of_center, "center", "left").select(
+        "band", "rep", "n_shingles", F.coalesce("group", "rep").alias("group"),
+        F.coalesce(F.col("group") == F.col("center_group"), F.lit(False)).alias("linked"))
+    checked = write_table(checked, f"{folder}/checked")
+    unsettled = checked.join(checked.where("not linked").select("band").distinct(), "band", "left_semi")
+    candidates = sets.join(unsettled.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    own = (candidates.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("rep")).where("n = 1")
+           .groupBy("rep").agg(F.count(F.lit(1)).alias("own")))
+    able = (unsettled.join(own, "rep", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+            .where(_enough(F.col("common"), F.col("common"), F.col("n_shingles"), similarity)))
+    able = write_table(able.join(classes.select("rep", "bands"), "rep")
+                       .select("band", "bands", "rep", "group", "linked", "n_shingles", "common"), f"{folder}/able")
+    left, right = (able.select("band", F.col("bands").alias(f"bands_{c}"), F.col("rep").alias(c), F.col("linked").alias(f"linked_{c}"), F.col("group").alias(f"group_{c}"),
+                               F.col("n_shingles").alias(f"n_{c}"), F.col("common").alias(f"common_{c}")) for c in "ab")
+    most = F.least("common_a", "common_b")
+    rest = (left.where("not linked_a").join(right, "band")
+            .where((F.col("group_a") != F.col("group_b")) & (F.col("linked_b") | (F.col("a") < F.col("b")))
+                   & _enough(most, F.col("n_a"), F.col("n_b"), similarity)
+                   # A pair that shares several bands is taken in the smallest one only.
+                   & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")))
+            .select("a", "b"))
+    links = (_compare(rest, sets).where(linked).select("a", "b")
+             .union(groups.select(F.col("rep").alias("a"), F.col("group").alias("b"))))
 
     found = component_ids(links).select(F.col("node").alias("rep"), F.col("component"))
     labels = classes.drop("bands").join(found, "rep", "left").select(

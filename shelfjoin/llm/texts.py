@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
@@ -71,7 +71,7 @@ class ChunkMemo:
     ``limit`` bytes of chunks.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 24 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 16 << 20):
         self.compute, self.limit = compute, limit
         self._clear()
 
