@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table
-from . import cap_neardup, id_files, license_scan, minhash, packing, quality_classifier, quality_rules, url_filter
+from . import cap_neardup, id_files, license_scan, minhash, packing, quality_classifier, quality_rules, segmentation, url_filter
 from .token_counts import count_tokens
 
 
@@ -81,3 +81,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality_classifier.score(docs, net).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality_classifier.GOOD).cast("int").alias("predicted"))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, with a checksum of their ids."""
+    found = segmentation.sample_segmentations(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "sample", F.size("ids").alias("n_tokens"), "log_prob", "log_inclusion",
+                        F.crc32(F.array_join("ids", ",").cast("binary")).alias("ids_crc32"))
