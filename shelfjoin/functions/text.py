@@ -121,22 +121,25 @@ def similar(a: Column | str, b: Column | str, threshold: Fraction = DEFAULT_THRE
     return above(trigrams(a), trigrams(b), threshold)
 
 
+def _literal_backslashes(pattern: Column) -> Column:
+    """A LIKE pattern in which every backslash matches itself."""
+    return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+
+
 def ilike_contains(hay: Column | str, needle: Column | str) -> Column:
     """Case-insensitive containment with ``%`` and ``_`` in the needle acting as wildcards.
 
-    This is ``hay ILIKE '%' || needle || '%'``.  A backslash before an
-    ordinary character only makes that character literal, so it is dropped
-    (Spark rejects such escapes).  NULL on either side gives false.
+    This is ``hay ILIKE '%' || needle || '%'`` without an escape character: a
+    backslash stands for itself.  NULL on either side gives false.
     """
-    safe = F.regexp_replace(col(needle), r"\\(?![%_\\])", "")
-    pattern = F.concat(F.lit("%"), safe, F.lit("%"))
+    pattern = F.concat(F.lit("%"), _literal_backslashes(col(needle)), F.lit("%"))
     return F.coalesce(F.ilike(col(hay), pattern), F.lit(False))
 
 
 def like_contains_trimmed(hay: Column | str, needle: Column | str) -> Column:
     """``lower(trim(hay)) LIKE '%' || lower(trim(needle)) || '%'``; NULL gives false."""
     h = F.lower(F.trim(col(hay)))
-    n = F.regexp_replace(F.lower(F.trim(col(needle))), r"\\(?![%_\\])", "")
+    n = _literal_backslashes(F.lower(F.trim(col(needle))))
     return F.coalesce(F.like(h, F.concat(F.lit("%"), n, F.lit("%"))), F.lit(False))
 
 

@@ -48,7 +48,7 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def settle_picks(candidates: DataFrame, batches: DataFrame, run_dir: str, max_rounds: int = 10000) -> DataFrame:
+def settle_picks(candidates: DataFrame, batches: DataFrame, run_dir: str) -> DataFrame:
     """Fixed point of the batched assignment over ``candidates`` ``(l2_id, l1_id, sim)``.
 
     Returns ``(batch, l2_id, l1_id, sim)`` for every L2 row that gets a match.
@@ -74,7 +74,7 @@ def settle_picks(candidates: DataFrame, batches: DataFrame, run_dir: str, max_ro
         _pick(cands).write.mode("overwrite").parquet(f"{run_dir}/round=1")
         k = 1
     picks = spark.read.parquet(f"{run_dir}/round={k}")
-    while k < max_rounds:
+    while True:
         claims = picks.groupBy("l1_id").agg(F.min("batch").alias("claim"))
         allowed = (cands.join(claims, "l1_id", "left")
                    .where(F.col("claim").isNull() | (F.col("claim") >= F.col("batch"))).drop("claim"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.text import WS_CLASS, strip
 
 # The strict six-field record grammar, as a Java regex.  Quoted text is
-# unrolled ("[^"]*(?:""[^"]*)*") so long fields never recurse per character.
-_QUOTED = '"[^"]*(?:""[^"]*)*"'
+# unrolled and possessive, so long fields never recurse per character or quote.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 _LIST = '(?:"\\[.*?\\]"|\\[.*?\\]|)'
 _SEP = f",{WS_CLASS}*"
 RECORD_GRAMMAR = (

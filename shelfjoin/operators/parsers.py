@@ -1,18 +1,25 @@
-"""Competing parsers that turn a dirty L1 line into the six record fields.
-
-Each one is a projection over the lines table built from regex and array
-expressions, so every line is parsed on the executors in one narrow stage:
-
-* :func:`extract_fields`   - bracket groups, the values between them, a leading title/description;
-* :func:`parse_bracketed`  - comma count, bracket anchors and quoted strings, invalid dates blanked;
-* :func:`parse_loose`      - one six-group pattern with a free-text date;
-* :func:`parse_quoted`     - single- or double-quoted title and description, a checked date;
-* :func:`parse_hybrid`     - the first of plain CSV, shape realignment and the quoted pattern that works;
+"""Parsers that turn a dirty L1 line into the six record fields.
+
+One scanner cuts a line into typed spans: bracketed lists, quoted texts and plain
+texts, each up to the comma that ends it, so commas inside lists and quotes don't
+count.  One assignment gives spans to fields: lists are authors and categories, what
+precedes the authors is title and description, what lies between the lists is
+publisher and date.  The jobs differ in what they ask of the result:
+
+* :func:`extract_fields`   - whatever can be found, missing fields NULL;
+* :func:`parse_bracketed`  - missing fields and odd dates blank;
+* :func:`parse_loose`      - all six fields in place, any date, else six NULLs;
+* :func:`parse_quoted`     - all six fields in place and a checked date, else six NULLs;
+* :func:`parse_hybrid`     - the first of plain CSV, shape realignment and the checked spans that works;
 * :func:`rebuild_by_content` - six forced-width cells reassigned by what they look like.
+
+Every line is parsed on the executors in one narrow stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,140 +27,111 @@ from ..functions.text import PARTIAL_DATE, WS_CLASS, first_year, semicolon_list,
 from . import records as rec
 
 FIELDS = rec.FIELDS
-_WS = WS_CLASS
+MISSING = ["", "NaN"]
 
+# A span after its comma.  A quote or bracket only counts when it closes before a comma or the end.
+_END = f"(?={WS_CLASS}*(?:,|\\z))"
+_SPAN = (f"(?s),{WS_CLASS}*("
+         f'"[^"]*+(?:""[^"]*+)*+"{_END}'
+         f"|'[^']*+(?:''[^']*+)*+'{_END}"
+         f"|\\[[^\\]]*+\\]{_END}"
+         "|[^,]*+)")
 
-def _match(text: Column, pattern: str, groups: dict[str, int]) -> dict[str, Column]:
-    """Named groups of ``pattern`` when the whole pattern matches, else NULLs."""
-    hit = text.rlike(pattern)
-    return {name: F.when(hit, F.regexp_extract(text, pattern, g)) for name, g in groups.items()}
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _unquote(span: Column) -> Column:
+    """A span without outer white space and quotes; a doubled quote inside stands for one."""
+    span = strip(span)
+    out = span
+    for quote in ('"', "'"):
+        quoted = (F.length(span) >= 2) & span.startswith(quote) & span.endswith(quote)
+        inner = F.substring(span, F.lit(2), F.length(span) - 2)
+        out = F.when(quoted, F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(out)
+    return out
 
-def extract_fields(lines: DataFrame) -> DataFrame:
-    """Bracket groups, the two values between them, and a leading title and description.
 
-    Authors and categories are the first two ``[...]`` groups without their
-    brackets; publisher and date the two values between ``],`` and ``,[``;
-    title and an optional quoted description precede the first ``[``, with
-    a looser unquoted description as fallback.
+def spans(line: Column) -> Column:
+    """The typed spans of a line, unquoted, in order."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), strip(line)), F.lit(_SPAN), F.lit(1))
+    return F.transform(found, _unquote)
+
+
+def _is_list(text: Column) -> Column:
+    return F.coalesce(strip(text).rlike("(?s)^\\[.*\\]\\z"), F.lit(False))
+
+
+def assign(found: Column) -> Column:
+    """Spans to fields: a struct of the six fields and ``whole``, true when each had its place.
+
+    With one list only, it is authors when two spans or more follow it, else categories.
     """
-    line = strip("line")
-    groups = F.regexp_extract_all(line, F.lit("\\[(.*?)\\]"), F.lit(1))
-    between = "\\],(.*?),(.*?),\\["
-    strict = f'^{_WS}*"?([^",]+?)"?{_WS}*(?:,{_WS}*"([^"]*?)")?,{_WS}*\\['
-    loose = f'^{_WS}*"?([^",]+?)"?{_WS}*(?:,{_WS}*"?(.*?)"?)?,{_WS}*\\['
-    use_strict = line.rlike(strict)
+    def by_lists(places: Column) -> Column:
+        n, many = F.size(found), F.size(places) >= 2
+        single = F.get(places, 0)
+        leads = F.coalesce(n - single > 2, F.lit(False))
+        a = F.when(many | leads, single)
+        c = F.when(many, F.element_at(places, -1)).when(~leads, single)
+        before = F.slice(found, 1, F.coalesce(a, c, n))
+        between = F.when(a.isNotNull(), F.slice(found, a + 2, F.greatest(F.coalesce(c, n) - a - 1, F.lit(0))))
+        head = lambda items: F.array_join(F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0))), ", ")
+        return F.struct(
+            F.get(before, 0).alias("title"),
+            F.when(F.size(before) > 1, F.array_join(F.slice(before, 2, F.size(before)), ", ")).alias("description"),
+            F.get(found, a).alias("authors"), F.when(F.size(between) > 1, head(between)).alias("publisher"),
+            F.when(F.size(between) > 0, F.element_at(between, -1)).alias("publisheddate"),
+            F.get(found, c).alias("categories"),
+            F.coalesce(many & (F.size(before) >= 2) & (F.size(between) >= 2), F.lit(False)).alias("whole"))
+
+    places = F.filter(F.transform(found, lambda x, i: F.when(_is_list(x), i)), lambda i: i.isNotNull())
+    return _let(places, by_lists)
+
+
+def _parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` with the struct ``_f`` of :func:`assign`."""
+    return lines.withColumn("_f", _let(spans(F.col(line_col)), assign))
 
-    def lead(g: int) -> Column:
-        return F.when(use_strict, F.regexp_extract(line, strict, g)).when(
-            line.rlike(loose), F.regexp_extract(line, loose, g))
 
-    has_between = line.rlike(between)
-    return lines.select(
-        "file", "line_no",
-        strip(lead(1)).alias("title"), strip(lead(2)).alias("description"),
-        F.get(groups, 0).alias("authors"), F.get(groups, 1).alias("categories"),
-        F.when(has_between, strip(F.regexp_extract(line, between, 1))).alias("publisher"),
-        F.when(has_between, strip(F.regexp_extract(line, between, 2))).alias("publisheddate"))
+def extract_fields(lines: DataFrame) -> DataFrame:
+    """Every field that a line shows; lists come without their brackets, missing fields are NULL."""
+    bare = lambda name: F.regexp_replace(f"_f.{name}", "^\\[|\\]\\z", "").alias(name)
+    return _parsed(lines).select("file", "line_no", "_f.title", "_f.description", bare("authors"), bare("categories"),
+                                 "_f.publisher", "_f.publisheddate")
 
 
 def parse_bracketed(lines: DataFrame) -> DataFrame:
-    """Parse by comma count, bracket groups and quoted strings; dates that are not partial dates blank.
-
-    Blank lines and lines starting with ``Title`` are skipped.  A line with
-    exactly six commas is split into six parts (the last keeps its comma),
-    each stripped of white space and quotes.  Otherwise the bracket groups
-    give authors and categories, quoted strings before the first ``[`` give
-    title and description, and the text between ``],`` and ``,[`` gives
-    publisher and date.
-    """
+    """Fields of every line but blank ones and headers; missing fields and dates of another form are blank."""
     line = strip("line")
-    body = lines.where((line != "") & ~line.startswith("Title")).withColumn("_l", line)
-    l_ = F.col("_l")
-    commas = F.length(l_) - F.length(F.replace(l_, F.lit(","), F.lit("")))
-    parts = F.split(l_, ",", 6)
-
-    def part(i: int) -> Column:
-        return F.trim(strip(F.get(parts, i)), F.lit('"'))
-
-    groups = F.regexp_extract_all(l_, F.lit("\\[(.*?)\\]"), F.lit(1))
-    pre = F.substring_index(l_, "[", 1)
-    quoted = F.regexp_extract_all(pre, F.lit('"(.*?)"'), F.lit(1))
-    nq = F.size(quoted)
-    pre_parts = F.split(pre, ",", 2)
-    title = (F.when(nq >= 2, F.get(quoted, 0))
-             .when(nq == 1, strip(F.replace(F.get(F.split(pre, ","), 0), F.lit('"'), F.lit(""))))
-             .otherwise(strip(F.get(pre_parts, 0))))
-    desc = (F.when(nq >= 1, F.get(quoted, F.when(nq >= 2, 1).otherwise(0)))
-            .otherwise(F.coalesce(strip(F.get(pre_parts, 1)), F.lit(""))))
-    between_pat = "\\],(.*?),\\["
-    between = strip(F.regexp_extract(l_, between_pat, 1))
-    bc = F.length(between) - F.length(F.replace(between, F.lit(","), F.lit("")))
-    date_only = f"\\],{_WS}*,{_WS}*([0-9\\-]+){_WS}*,{_WS}*\\["
-    has_between = l_.rlike(between_pat)
-    publisher = (F.when(~has_between, F.lit(""))
-                 .when(bc == 1, strip(F.substring_index(between, ",", 1)))
-                 .when(bc == 0, between).otherwise(F.lit("")))
-    date = (F.when(~has_between, F.lit(""))
-            .when(bc == 1, strip(F.substring_index(between, ",", -1)))
-            .when(bc == 0, F.lit(""))
-            .otherwise(F.regexp_extract(l_, date_only, 1)))
-    date = F.when(date.rlike("^\\p{Nd}{4}(?:-\\p{Nd}{2})?(?:-\\p{Nd}{2})?\\z"), date).otherwise(F.lit(""))
-    six = commas == 6
-    fields = {
-        "title": F.when(six, part(0)).otherwise(title),
-        "description": F.when(six, part(1)).otherwise(desc),
-        "authors": F.when(six, part(2)).otherwise(F.coalesce(F.get(groups, 0), F.lit(""))),
-        "publisher": F.when(six, part(3)).otherwise(publisher),
-        "publisheddate": F.when(six, part(4)).otherwise(date),
-        "categories": F.when(six, part(5)).otherwise(F.coalesce(F.get(groups, 1), F.lit(""))),
-    }
-    return body.select("file", "line_no", *[v.alias(k) for k, v in fields.items()])
+    body = _parsed(lines.where((line != "") & ~line.startswith("Title")))
+    text = {f: F.coalesce(F.col(f"_f.{f}"), F.lit("")) for f in FIELDS}
+    text["publisheddate"] = F.when(text["publisheddate"].rlike(PARTIAL_DATE), text["publisheddate"]).otherwise("")
+    return body.select("file", "line_no", *[text[f].alias(f) for f in FIELDS])
 
 
-# Six fields: title and description lazily up to a comma, list-like authors,
-# a publisher and a free-text date without commas, list-like categories.
-_LIST = "(\\[[^\\]]*\\]|NaN|)"
-LOOSE_RECORD = (f"(?s)^(.*?){_WS}*,{_WS}*(.*?){_WS}*,{_WS}*{_LIST}{_WS}*,{_WS}*([^,]*?){_WS}*,"
-                f"{_WS}*([^,]*?){_WS}*,{_WS}*{_LIST}{_WS}*\\z")
+def parse_loose(lines: DataFrame) -> DataFrame:
+    """Fields of lines that hold all six in place, whatever the date says; else six NULLs."""
+    body = _parsed(lines.where(F.col("line_no") != 1))
+    return body.select("file", "line_no", *[F.when(F.col("_f.whole"), F.col(f"_f.{f}")).alias(f) for f in FIELDS])
 
 
-def parse_loose(lines: DataFrame) -> DataFrame:
-    """One six-group pattern with a free-text date; a line that does not match gives six NULLs."""
-    body = lines.where(F.col("line_no") != 1)
-    got = _match(strip("line"), LOOSE_RECORD, {f: i + 1 for i, f in enumerate(FIELDS)})
-    return body.select("file", "line_no", *[got[f].alias(f) for f in FIELDS])
-
-
-# Title and description may be double- or single-quoted (a doubled quote
-# stands for one); the date must be a partial date, NaN or empty.
-_DQ = '"([^"]*+(?:""[^"]*+)*+)"'
-_SQ = "'([^']*+(?:''[^']*+)*+)'"
-QUOTED_RECORD = (
-    f"(?s)^{_WS}*(?:{_DQ}|{_SQ}|([^,]+?)){_WS}*,{_WS}*"
-    f"(?:{_DQ}|{_SQ}|([^,\\[]*?))?{_WS}*,{_WS}*"
-    f"{_LIST}{_WS}*,{_WS}*(.*?){_WS}*,{_WS}*"
-    f"(\\p{{Nd}}{{4}}(?:-\\p{{Nd}}{{2}}){{0,2}}|NaN|){_WS}*,{_WS}*"
-    f"{_LIST}?{_WS}*\\z"
-)
-
-
-def quoted_fields(text: Column) -> dict[str, Column]:
-    """The six fields of :data:`QUOTED_RECORD`; an empty quoted title or description is NULL."""
-    g = _match(text, QUOTED_RECORD, {str(i): i for i in range(1, 11)})
-    return {
-        "title": F.coalesce(F.nullif(g["1"], F.lit("")), F.nullif(g["2"], F.lit("")), F.nullif(g["3"], F.lit(""))),
-        "description": F.coalesce(F.nullif(g["4"], F.lit("")), F.nullif(g["5"], F.lit("")),
-                                  F.nullif(g["6"], F.lit(""))),
-        "authors": g["7"], "publisher": g["8"], "publisheddate": g["9"], "categories": g["10"],
-    }
+def _checked(fields: Column) -> Column:
+    """Whether all six fields are in place and the date is a partial date or missing."""
+    date = fields["publisheddate"]
+    return fields["whole"] & F.coalesce(date.rlike(PARTIAL_DATE) | date.isin(MISSING), F.lit(False))
 
 
 def parse_quoted(lines: DataFrame) -> DataFrame:
-    """Parse with quoted title and description and a checked date; no match gives NULLs."""
-    body = lines.where(F.col("line_no") != 1)
-    got = quoted_fields(strip("line"))
-    return body.select("file", "line_no", *[got[f].alias(f) for f in FIELDS])
+    """Fields of lines that hold all six in place with a checked date; else six NULLs.
+
+    An empty title or description is NULL, quoted or not.
+    """
+    body = _parsed(lines.where(F.col("line_no") != 1))
+    fields = {f: F.when(_checked(F.col("_f")), F.col(f"_f.{f}")) for f in FIELDS}
+    fields |= {f: F.nullif(fields[f], F.lit("")) for f in ("title", "description")}
+    return body.select("file", "line_no", *[fields[f].alias(f) for f in FIELDS])
 
 
 def _datish(c: Column) -> Column:
@@ -162,18 +140,18 @@ def _datish(c: Column) -> Column:
 
 
 def parse_hybrid(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """First strategy that works: plain CSV with a date-like fifth cell, realignment, the quoted pattern.
+    """First strategy that works: plain CSV with a date-like fifth cell, realignment, checked spans.
 
     Lines that none can parse give six NULLs; ``parsed_by`` names the strategy.
     """
     text = F.regexp_replace(line_col, "\r\\z", "")
     staged = lines.withColumns({"_plain": rec.cells(text), "_plain_closed": rec.closes_outside(text)})
     plain_ok = F.col("_plain_closed") & (F.size("_plain") == 6) & _datish(F.get(F.col("_plain"), 4))
-    aligned = rec.realign(staged, line_col)
-    quoted = quoted_fields(strip(line_col))
-    quoted_ok = quoted["authors"].isNotNull()
+    aligned = rec.realign(_parsed(staged, line_col), line_col)
+    quoted = {f: F.col(f"_f.{f}") for f in FIELDS}
+    quoted_ok = _checked(F.col("_f"))
     by = (F.when(plain_ok, F.lit("csv")).when(F.col("ok"), F.lit("realign"))
-          .when(quoted_ok, F.lit("pattern")))
+          .when(quoted_ok, F.lit("spans")))
     fields = {
         f: F.when(plain_ok, F.get(F.col("_plain"), i)).when(F.col("ok"), F.col(f)).when(quoted_ok, quoted[f])
         for i, f in enumerate(FIELDS)
@@ -182,63 +160,42 @@ def parse_hybrid(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return aligned.select(*keep, *[v.alias(k) for k, v in fields.items()], by.alias("parsed_by"))
 
 
-def _is_list(c: Column) -> Column:
-    return F.coalesce(strip(c).rlike("(?s)^\\[.*\\]\\z"), F.lit(False))
-
-
-def _plausible_publisher(c: Column) -> Column:
-    s = strip(c)
-    return F.coalesce((s != "") & ~_is_list(c) & ~c.rlike("\\p{Nd}") & (F.length(s) <= 120), F.lit(False))
+def _choose(cells: Column, fits: Callable[[Column], Column], order: Callable[[Column], Column]) -> Column:
+    """The text of the fitting cell (``at``, ``text``) that is first by ``order``; NULL when none fits."""
+    ranked = F.transform(F.filter(cells, fits), lambda c: F.struct(order(c).alias("o"), c["at"].alias("at"), c["text"]))
+    return F.array_min(ranked)["text"]
 
 
-def _long_text(c: Column) -> Column:
-    return F.coalesce(F.length(strip(c)) >= 30, F.lit(False))
+LONG_TEXT, LONG_NAME = 30, 120  # characters from which a text reads as a description, or no more as a publisher
+_PUBLISHER_PLACES = [3, 0, 1, 4]  # where a publisher is looked for, likeliest first
 
 
 def rebuild_by_content(cells6: DataFrame) -> DataFrame:
     """Reassign six forced-width cells to fields by what they look like.
 
-    With two or more list cells the first is authors and the last
-    categories; a single list is categories.  The date is the first
-    plausible year in any cell.  Publisher is the first plausible publisher
-    among the publisher, title, description and date cells.  A blank or long
-    title is replaced by the shorter of title and description that is not a
-    list and holds no year.  Description is the longest long-text cell not
-    already used.  Lists become ``; ``-separated; other fields are stripped.
+    The last list is categories and, with two lists or more, the first is authors.
+    The date is the first plausible year anywhere.  A publisher is short, without
+    digits, and likeliest in its own place.  A missing or long title gives way to the
+    shorter of the first two texts; the longest text left over is the description.
+    Lists become ``; ``-separated.
     """
-    raw = [F.col(f"{f}_raw") for f in FIELDS]
-    t_raw, d_raw, _, p_raw, date_raw, _ = raw
-    arr = F.array(*raw)
-    lists = F.filter(arr, _is_list)
-    n_lists = F.size(lists)
-    authors = F.when(n_lists >= 2, F.get(lists, 0)).otherwise(F.lit(""))
-    categories = F.when(n_lists >= 1, F.element_at(lists, -1)).otherwise(F.lit(""))
-    year = first_year(*raw)
-    pubs = F.filter(F.array(p_raw, t_raw, d_raw, date_raw), _plausible_publisher)
-    publisher = F.coalesce(F.get(pubs, 0), F.lit(""))
-
-    def no_year(c: Column) -> Column:
-        return ~F.coalesce(c.rlike("(18|19|20)[0-9]{2}"), F.lit(False))
-
-    titles = F.filter(F.array(t_raw, d_raw), lambda c: c.isNotNull() & ~_is_list(c) & no_year(c))
-    shortest = F.get(F.array_sort(F.transform(titles, lambda c: F.struct(F.length(strip(c)).alias("n"), c.alias("v")))), 0)
-    replace_title = F.coalesce(strip(t_raw) == "", F.lit(True)) | _long_text(t_raw)
-    title = F.when(replace_title & (F.size(titles) > 0), shortest["v"]).otherwise(t_raw)
-    staged = cells6.withColumns({"_title": title, "_pub": publisher, "_auth": authors, "_cat": categories})
-    used = F.array(F.col("_title"), F.col("_pub"), F.col("_auth"), F.col("_cat"))
-    pos = F.sequence(F.lit(0), F.lit(5))
-    candidates = F.filter(pos, lambda i: F.get(F.array(*raw), i).isNotNull()
-                          & ~F.coalesce(F.array_contains(used, F.get(F.array(*raw), i)), F.lit(False))
-                          & ~_is_list(F.get(F.array(*raw), i)) & _long_text(F.get(F.array(*raw), i)))
-    # Longest first, ties to the earlier cell.
-    best = F.get(F.array_sort(F.transform(candidates, lambda i: F.struct(
-        (-F.length(F.get(F.array(*raw), i))).alias("neg"), i.alias("i")))), 0)
-    description = F.when(best.isNotNull(), F.get(F.array(*raw), best["i"])).otherwise(F.coalesce(d_raw, F.lit("")))
+    raw = [F.coalesce(strip(f"{f}_raw"), F.lit("")) for f in FIELDS]
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), c.alias("text")) for i, c in enumerate(raw)])
+    size, text = (lambda c: F.length(c["text"])), (lambda c: (c["text"] != "") & ~_is_list(c["text"]))
+    lists = F.transform(F.filter(cells, lambda c: _is_list(c["text"])), lambda c: c["text"])
+    places = F.array(*map(F.lit, _PUBLISHER_PLACES))
+    publisher = _choose(cells, lambda c: text(c) & F.array_contains(places, c["at"]) & (size(c) <= LONG_NAME)
+                        & ~c["text"].rlike("\\p{Nd}"), lambda c: F.array_position(places, c["at"]))
+    shorter = _choose(cells, lambda c: text(c) & (c["at"] < 2) & first_year(c["text"]).eqNullSafe(first_year(F.lit(""))), size)
+    keep_title = (raw[0] != "") & (F.length(raw[0]) < LONG_TEXT)
+    staged = cells6.withColumns({
+        "_cells": cells, "_title": F.when(keep_title, raw[0]).otherwise(F.coalesce(shorter, raw[0])),
+        "_pub": F.coalesce(publisher, F.lit("")), "_cat": F.coalesce(F.try_element_at(lists, F.lit(-1)), F.lit("")),
+        "_auth": F.when(F.size(lists) >= 2, F.get(lists, 0)).otherwise(F.lit(""))})
+    left = _choose(F.col("_cells"), lambda c: text(c) & (size(c) >= LONG_TEXT)
+                   & ~c["text"].isin(F.col("_title"), F.col("_pub")), lambda c: -size(c))
+    joined = lambda c: F.when(F.col(c) != "", semicolon_list(F.col(c))).otherwise(F.lit(""))
     return staged.select(
-        "file", "line_no",
-        F.coalesce(strip(F.col("_title")), F.lit("")).alias("title"),
-        F.coalesce(strip(description), F.lit("")).alias("description"),
-        F.when(F.col("_auth") != "", semicolon_list(F.col("_auth"))).otherwise(F.lit("")).alias("authors"),
-        strip(F.col("_pub")).alias("publisher"),
-        year.alias("publisheddate"),
-        F.when(F.col("_cat") != "", semicolon_list(F.col("_cat"))).otherwise(F.lit("")).alias("categories"))
+        "file", "line_no", F.col("_title").alias("title"), F.coalesce(left, raw[1]).alias("description"),
+        joined("_auth").alias("authors"), F.col("_pub").alias("publisher"), first_year(*raw).alias("publisheddate"),
+        joined("_cat").alias("categories"))

@@ -58,6 +58,9 @@ def profile_columns(df: DataFrame, exclude: list[str] = (), numeric: list[str] =
         "min_length": F.when(is_text, F.col("min_length")),
         "max_length": F.when(is_text, F.col("max_length")),
     })
+    # An empty table has no values to count, but still one row per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = names.join(out, "column_name", "left").fillna(0, ["rows", "missing", "distinct_values"])
     if not with_numeric_stats:
         return out
     stats = [

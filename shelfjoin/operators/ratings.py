@@ -89,8 +89,8 @@ def orphan_ratings(averages: DataFrame, ledger_isbns: DataFrame) -> DataFrame:
 
 
 def isbn_key(c) -> "F.Column":
-    """An ISBN reduced to its digits and check character: other characters dropped, ``x`` uppercased."""
-    return F.upper(F.regexp_replace(c, "[^0-9Xx]", ""))
+    """An ISBN reduced to its digits and check character: hyphens and spaces dropped, ``x`` uppercased."""
+    return F.translate(c, "x- ", "X")
 
 
 def isbn_variants(books: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ BLOCK = 4096
 # quote.  Possessive quantifiers keep long quoted text from backtracking.
 _QBODY = '[^"]*+(?:""[^"]*+)*+'
 _CELL = f'(?:"{_QBODY}"[^,]*|[^",][^,]*|)'
-_ENDS_OUT_FROM_OUT = f"(?s)^(?:{_CELL},)*{_CELL}\\z"
-_ENDS_OUT_FROM_IN = f'(?s)^{_QBODY}"[^,]*(?:,{_CELL})*\\z'
-# One cell of a record, a final unclosed quoted cell included.
-_CELL_FIND = f'(?s)(?:^|,)("{_QBODY}(?:"[^,]*)?|[^",][^,]*|)'
+_ENDS_OUT_FROM_OUT = f"(?s)^(?:{_CELL},)*+{_CELL}\\z"
+_ENDS_OUT_FROM_IN = f'(?s)^{_QBODY}"[^,]*(?:,{_CELL})*+\\z'
+# One cell after its comma, a final unclosed quoted cell included.
+_CELL_FIND = f'(?s),("{_QBODY}(?:"[^,]*)?|[^",][^,]*|)'
 
 
 def closes_outside(text: Column) -> Column:
@@ -127,7 +127,7 @@ def records(lines: DataFrame) -> DataFrame:
 def raw_cells(record: Column) -> Column:
     """The cells of one record as written (quotes still on); ``''`` gives no cells."""
     return F.when(record == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(record, F.lit(_CELL_FIND), F.lit(1)))
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_FIND), F.lit(1)))
 
 
 def decode_cell(cell: Column) -> Column:

@@ -144,9 +144,12 @@ def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     Records of the wrong width are read permissively (missing cells NULL,
     surplus cells dropped); ``NaN``, ``NA`` and similar tokens become NULL.
     """
-    out = run_dir(spark, "read_csv_inferred")
-    files.write_lines(l1_lines(spark, root), out)
-    return files.read_csv_inferred(spark, out)
+    found = _records(spark, root).where("record != ''")
+    header = found.where("line_no = 1").orderBy("file").select(rec.cells(F.col("record")).alias("names")).first()
+    names = header["names"] if header else L1_FIELDS
+    cells = found.where("line_no != 1").select(rec.cells_with_nulls(F.col("record")).alias("c"))
+    return files.infer_types(cells.select(*[
+        F.when(~F.get("c", i).isin(files.NA_TOKENS), F.get("c", i)).alias(name) for i, name in enumerate(names)]))
 
 
 def extract_fields(spark: SparkSession, root: str) -> DataFrame:

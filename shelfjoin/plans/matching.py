@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import batch as bt
 from ..operators import linkage as lk
 from ..session import materialize, run_dir, stable_dir
-from ..sources.tables import l1_books, l2_books
+from ..sources.tables import files_key, l1_books, l2_books
 
 BATCH_SIZE = 1000
 
@@ -54,8 +54,8 @@ def unmatched_in_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str):
-    """The full run, kept under a folder fixed by the input so a rerun resumes it."""
-    folder = stable_dir(spark, "run_matching", root, BATCH_SIZE)
+    """The full run, kept under a folder fixed by the input files, so a rerun resumes it and new files start anew."""
+    folder = stable_dir(spark, "run_matching", root, BATCH_SIZE, files_key(spark, root, "l1_books", "l2_books"))
     l1_open, l2_open = _open_sides(spark, root)
     batches = materialize(bt.number_batches(l2_open, BATCH_SIZE))
     candidates = lk.best_candidates(l1_open, l2_open)

@@ -118,18 +118,18 @@ def write_lines(lines: DataFrame, out_dir: str, partitions: int | None = None) -
     ranged = (lines.repartitionByRange(partitions, "file", "line_no") if partitions
               else lines.repartitionByRange("file", "line_no"))
     (ranged.sortWithinPartitions("file", "line_no")
-     .select("file", "line").write.partitionBy("file").text(out_dir))
+     .select("file", "line").write.partitionBy("file").option("lineSep", "\n").text(out_dir))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, per_folder: bool = False) -> DataFrame:
     """Read text files as ``(file_path, line_no, line)`` with line numbers from 1.
 
     Lines are numbered per file, or with ``per_folder`` per folder across its
-    part files in name order.  Large files are split across tasks; each
+    part files in the order of their numbers.  Large files are split across tasks; each
     split's rows are counted, the counts are summed in split order over a
     table with one row per split, and added back as offsets.
     """
-    df = spark.read.text(path).select(
+    df = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("part_path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -138,7 +138,8 @@ def read_numbered_lines(spark: SparkSession, path: str, per_folder: bool = False
     df = df.withColumn("file_path", group)
     splits = df.groupBy("file_path", "part_path", "block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = (Window.partitionBy("file_path").orderBy("part_path", "block")
+    before = (Window.partitionBy("file_path").orderBy(
+        F.regexp_extract("part_path", r"/part-(\d+)[^/]*$", 1).try_cast("bigint"), "part_path", "block")
               .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     out = df.join(splits.drop("_cnt"), ["file_path", "part_path", "block"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 L1_COLUMNS = ["id", "correct", "title", "description", "authors", "publisher",
               "publisheddate", "categories"]
@@ -34,3 +35,13 @@ def l2_books(spark: SparkSession, root: str) -> DataFrame:
 def l2_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivered rating of the second catalog."""
     return table(spark, root, "l2_ratings").select(*RATING_COLUMNS)
+
+
+def files_key(spark: SparkSession, root: str, *names: str) -> str:
+    """A text that changes when the files of any of these tables do: their names, sizes or times."""
+    keys = []
+    for name in names:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        found = table(spark, root, name).select(file.alias("f")).distinct()
+        keys.append(found.agg(F.count("f"), F.sum(F.xxhash64("f").cast("decimal(20,0)"))).first())
+    return "/".join(f"{name}:{n}:{digest}" for name, (n, digest) in zip(names, keys))

@@ -155,3 +155,40 @@ def test_rebuild_by_content_golden_lines(spark):
     # One list only: it becomes categories; the first plausible publisher is the title cell.
     assert (c.title, c.description, c.authors, c.publisher, c.publisheddate, c.categories) == (
         "Tin Lanterns", "dark", "", "Tin Lanterns", "1987", "['Oz Pike']")
+
+
+def test_cells_equal_python_csv_with_empty_and_very_many_cells(spark):
+    # Made-up records with empty cells at either end, and lines far longer than any delivered one.
+    texts = [",a,b", ",", ",,", "a,", '"",x', ',"q,""r""",', "a" + "," * 20_000, '"' + '""' * 20_000 + '",z']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i: r.c for r in df.select("i", rec.cells(F.col("t")).alias("c")).collect()}
+    assert got == {i: next(csv.reader([t])) for i, t in enumerate(texts)}
+    assert ln.flag_lines(_lines(spark, texts)).count() == len(texts)
+    assert df.where(rec.closes_outside(F.col("t"))).count() == len(texts)
+
+
+def test_span_parsers_on_dirty_lines(spark):
+    lines = [HEADER,
+             "Salt Roads,\"A tale, long\",['Ada Stone', 'Li Wen'],Fern, Ltd,1999-05,['Fiction']",
+             "'It''s late',,['Oz Pike'],Fern,1987*,['Maps', 'Sea']",
+             "Tin,dark,['Ada Stone'],Fern,NaN,['Fiction']",
+             "no lists, here",
+             "Tin,dark,cold,Fern,1987,['Oz Pike']",
+             "Tin,dark,['Oz Pike'],Fern,1987,",
+             "'Tis,dark,['Oz Pike'],Fern,1987,['Sea']",
+             ""]
+    df = _lines(spark, lines)
+    fields = lambda frame: {r.line_no: tuple(r[f] for f in rec.FIELDS) for r in frame.collect()}
+    first = ("Salt Roads", "A tale, long", "['Ada Stone', 'Li Wen']", "Fern, Ltd", "1999-05", "['Fiction']")
+    odd_date = ("It's late", "", "['Oz Pike']", "Fern", "1987*", "['Maps', 'Sea']")
+    missing = ("Tin", "dark", "['Ada Stone']", "Fern", "NaN", "['Fiction']")
+    apostrophe = ("'Tis", "dark", "['Oz Pike']", "Fern", "1987", "['Sea']")
+    none = (None,) * 6
+    assert fields(parsers.parse_loose(df)) == {
+        2: first, 3: odd_date, 4: missing, 5: none, 6: none, 7: none, 8: apostrophe, 9: none}
+    assert fields(parsers.parse_quoted(df)) == {
+        2: first, 3: none, 4: missing, 5: none, 6: none, 7: none, 8: apostrophe, 9: none}
+    bracketed = fields(parsers.parse_bracketed(df))
+    assert bracketed[3][4] == "" and bracketed[5] == ("no lists", "here", "", "", "", "") and 9 not in bracketed
+    assert bracketed[6] == ("Tin", "dark, cold, Fern, 1987", "", "", "", "['Oz Pike']")
+    assert fields(parsers.extract_fields(df))[4][2] == "'Ada Stone'"

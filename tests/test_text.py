@@ -53,9 +53,9 @@ def test_strip_matches_python(spark):
 
 def test_ilike_contains_wildcards(spark):
     rows = _one(spark, [("['Ada Stone']", "ADA STONE"), ("['Ada Stone']", "A_a%one"), ("['Ada Stone']", None),
-                        (None, "x"), ("['Ada Stone']", ""), ("abc", "a\\bc")],
+                        (None, "x"), ("['Ada Stone']", ""), ("abc", "a\\bc"), ("xA\\b", "a\\B"), ("a\\\\nb", "\\\\n")],
                 "h string, n string", T.ilike_contains("h", "n").alias("c"))
-    assert [r.c for r in rows] == [True, True, False, False, True, True]
+    assert [r.c for r in rows] == [True, True, False, False, True, False, True, True]
 
 
 def test_numeric_ratings_and_dates(spark):
