@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
 from .components import component_ids
-from .texts import byte_view, slices
+from .texts import byte_view, mix, slices
 
 SHINGLE, BANDS, ROWS = 5, 24, 6
 BINS = BANDS * ROWS
@@ -31,13 +31,6 @@ _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _LETTERS[65:91] = _LETTERS[97:123]  # A-Z count as a-z
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values over all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base)
     if n:
@@ -62,7 +55,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
     # A word's hash is a difference of running sums, brought to position 0 by the inverse power.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
-    words = _mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+    words = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
     first = np.searchsorted(start, offsets)
     n_words = np.diff(first)
     size = np.minimum(n_words, SHINGLE)
@@ -72,7 +65,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     hashes = size.astype(np.uint64)
     for k in range(SHINGLE):
         more = size > k
-        hashes[more] = _mix(hashes[more] * _BASE + words[at[more] + k])
+        hashes[more] = mix(hashes[more] * _BASE + words[at[more] + k])
     owner = np.repeat(np.arange(len(counts)), counts)
     bounds = np.concatenate([[0], np.cumsum(counts)])
     for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -95,14 +88,14 @@ def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     row, column = empty // BINS * BINS, empty % BINS
     while len(empty):  # every set has a filled bin, and each attempt tries another one
         attempt += 1
-        source = row + (_mix(column.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(np.int64)
+        source = row + (mix(column.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(np.int64)
         found = known[source]
         table[empty[found]] = table[source[found]]
         empty, row, column = empty[~found], row[~found], column[~found]
     rows = table.reshape(len(filled), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2]).copy()
     for k in range(ROWS):
-        keys = _mix(keys * _BASE + rows[:, :, k])
+        keys = mix(keys * _BASE + rows[:, :, k])
     return keys
 
 
@@ -118,7 +111,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             hashes, offsets = shingle_sets(*byte_view(batch["text"]))
             sizes = np.diff(offsets)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes, dtype=np.uint64)])
-            mixed = np.concatenate([[np.uint64(0)], np.cumsum(_mix(hashes ^ _BASE), dtype=np.uint64)])
+            mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ _BASE), dtype=np.uint64)])
             keys = band_keys(hashes, offsets)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(sizes), *[pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64))

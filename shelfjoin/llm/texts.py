@@ -40,6 +40,19 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over all bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``start`` to ``start + length - 1`` of every span, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 def space_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Split texts before each run of white space; return the chunks and where each text's begin.
 
@@ -103,5 +116,4 @@ class ChunkMemo:
         chunks, first = space_chunks(data, offsets)
         starts, lengths = self.lookup(chunks)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        take = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)
-        return self.values[take], ends[first]
+        return self.values[spans(starts, lengths)], ends[first]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import random
 from collections import Counter
 
-from shelfjoin.llm.segmentation import Vocabulary, decode, sample_segmentations, sample_text
+import numpy as np
+import pyarrow as pa
+
+from shelfjoin.llm.segmentation import Vocabulary, decode, sample_segmentations, sample_texts
 
 
 def model_path() -> str:
@@ -25,11 +27,13 @@ def test_samples_are_distinct_and_decode_to_the_text(spark):
 
 
 def test_order_of_samples_follows_sampling_without_replacement():
-    vocabulary, rng = Vocabulary(model_path()), random.Random(6)
-    probability = {tuple(ids): math.exp(log) for log, _, ids in sample_text("in it", 400, vocabulary, rng)}
+    vocabulary = Vocabulary(model_path())
+    probability = {tuple(ids): math.exp(log)
+                   for log, _, ids in sample_texts(pa.array(["in it"]), np.array([6]), 400, vocabulary)[0]}
     assert abs(sum(probability.values()) - 1) < 1e-6
     runs = 4000
-    drawn = [[tuple(s[2]) for s in sample_text("in it", 2, vocabulary, rng)] for _ in range(runs)]
+    drawn = [[tuple(s[2]) for s in samples]
+             for samples in sample_texts(pa.array(["in it"] * runs), np.arange(runs), 2, vocabulary)]
     first, pairs = Counter(d[0] for d in drawn), Counter(map(tuple, drawn))
     for ids, p in probability.items():
         assert abs(first[ids] / runs - p) < 0.04
