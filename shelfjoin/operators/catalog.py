@@ -6,7 +6,7 @@ Four branches, each a projection of a join on ids or ISBN text:
   fields from L1;
 * l1_only: L1 books in no pair, with their own fields and no ISBN;
 * l2_only: L2 books in no pair: ISBN, title, author;
-* rating_only: rated ISBNs equal to no L2 ISBN anywhere in the ledger.
+* rating_only: rated ISBNs equal to no L2 ISBN (every L2 book is in the ledger).
 
 ``avg_rating`` is the ISBN's average whenever the row has an ISBN.  Books
 whose only links are rejected fuzzy pairs appear nowhere unless
@@ -44,12 +44,6 @@ def with_average(df: DataFrame, averages: DataFrame) -> DataFrame:
     return df.join(avg, df["isbn"] == avg["_avg_isbn"], "left").drop("_avg_isbn")
 
 
-def ledger_isbns(ledger: DataFrame, l2: DataFrame) -> DataFrame:
-    """L2 ISBN texts of every ledger row that has an L2 book."""
-    return ledger.where(F.col("l2_id").isNotNull()).select("l2_id").join(_l2_payload(l2), "l2_id").select(
-        F.col("l2_isbn").alias("isbn"))
-
-
 def l1_only_rows(ids: DataFrame, l1: DataFrame) -> DataFrame:
     return ids.join(_l1_payload(l1), "l1_id").select(
         F.lit("l1_only").alias("origin"), _null().alias("isbn"), F.col("l1_title").alias("title"),
@@ -76,7 +70,7 @@ def build_catalog(ledger: DataFrame, l1: DataFrame, l2: DataFrame, averages: Dat
     l1_only = l1_only_rows(ledger.where(F.col("stage") == "l1_only").select("l1_id"), l1)
     l2_only = l2_only_rows(ledger.where(F.col("stage") == "l2_only").select("l2_id"), l2, averages)
 
-    rating_only = orphan_ratings(averages, ledger_isbns(ledger, l2)).select(
+    rating_only = orphan_ratings(averages, l2.select("isbn")).select(
         F.lit("rating_only").alias("origin"), "isbn",
         *[_null().alias(c) for c in ["title", "authors", *_L1_FIELDS]], "avg_rating")
 

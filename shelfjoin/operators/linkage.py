@@ -194,16 +194,40 @@ def confirm_authors_reverse(pairs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Linkage:
-    """Intermediate tables of one linkage run."""
+class Matches:
+    """Tables of the stages that find pairs."""
 
     l1_flags: DataFrame   # l1 rows with title_clean and matched after stage one
     l2_flags: DataFrame
     exact: DataFrame      # l1_id, l2_id, sim
     fuzzy: DataFrame      # l1_id, l2_id, sim, authors, book_author, author keys, authors_match
+
+
+@dataclass
+class Linkage(Matches):
+    """Tables of one whole linkage run."""
+
     ledger: DataFrame     # LEDGER_COLUMNS
 
 
+def _keeper(out_dir: str | None):
+    """Writes a table under ``out_dir``, or checkpoints it if there is none."""
+    return lambda df, name: write_table(df, f"{out_dir}/{name}") if out_dir else materialize(df)
+
+
+def match_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
+                   threshold: Fraction = DEFAULT_THRESHOLD) -> Matches:
+    """Run stages one to three: exact pairs, fuzzy pairs of the rest, and their confirmation."""
+    keep = _keeper(out_dir)
+    exact = keep(exact_pairs(l1, l2), "exact_pairs")
+    l1_flags = keep(flag_matched(prepare_side(l1.select("id", "title", "authors"), "title"),
+                                 exact.select("l1_id")), "l1_flagged")
+    l2_flags = keep(flag_matched(prepare_side(l2.select("id", "isbn", "book_title", "book_author"), "book_title"),
+                                 exact.select("l2_id")), "l2_flagged")
+    open_pairs = fuzzy_pairs(l1_flags.where("not matched"), l2_flags.where("not matched"), threshold)
+    return Matches(l1_flags, l2_flags, exact, keep(confirm_authors(open_pairs, threshold), "fuzzy_pairs"))
+
+
 def link_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
                   threshold: Fraction = DEFAULT_THRESHOLD) -> Linkage:
     """Run the four linkage stages and assemble the match ledger.
@@ -212,21 +236,8 @@ def link_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
     as Parquet tables; otherwise they are checkpointed.  Either way the
     ledger is materialised once, because every report reads it again.
     """
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return write_table(df, f"{out_dir}/{name}") if out_dir else materialize(df)
-
-    l1_narrow = l1.select("id", "title", "authors")
-    l2_narrow = l2.select("id", "isbn", "book_title", "book_author")
-
-    exact = keep(exact_pairs(l1_narrow, l2_narrow), "exact_pairs")
-    l1_flags = keep(flag_matched(prepare_side(l1_narrow, "title"), exact.select("l1_id")), "l1_flagged")
-    l2_flags = keep(flag_matched(prepare_side(l2_narrow, "book_title"), exact.select("l2_id")), "l2_flagged")
-
-    l1_open = l1_flags.where(~F.col("matched"))
-    l2_open = l2_flags.where(~F.col("matched"))
-    fz = fuzzy_pairs(l1_open, l2_open, threshold)
-    fuzzy = keep(confirm_authors(fz, threshold), "fuzzy_pairs")
-
+    found = match_catalogs(l1, l2, out_dir, threshold)
+    exact, fuzzy = found.exact, found.fuzzy
     pairs = exact.select(
         F.lit("exact").alias("stage"), "l1_id", "l2_id", "sim",
         F.lit(True).alias("authors_match"),
@@ -234,10 +245,10 @@ def link_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
         F.lit(None).cast("string").alias("l2_author_clean"),
     ).unionByName(fuzzy.select(F.lit("fuzzy").alias("stage"), *LEDGER_COLUMNS[1:]))
 
-    l1_only = unmatched_rows(l1_narrow, pairs.select("l1_id")).select(
+    l1_only = unmatched_rows(l1.select("id"), pairs.select("l1_id")).select(
         F.lit("l1_only").alias("stage"), F.col("id").alias("l1_id"),
         F.lit(None).cast("bigint").alias("l2_id"))
-    l2_only = unmatched_rows(l2_narrow, pairs.select("l2_id")).select(
+    l2_only = unmatched_rows(l2.select("id"), pairs.select("l2_id")).select(
         F.lit("l2_only").alias("stage"), F.lit(None).cast("bigint").alias("l1_id"),
         F.col("id").alias("l2_id"))
     nulls = {
@@ -247,8 +258,8 @@ def link_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
         "l2_author_clean": F.lit(None).cast("string"),
     }
     ledger = pairs.unionByName(l1_only.withColumns(nulls)).unionByName(l2_only.withColumns(nulls))
-    ledger = keep(ledger.select(*LEDGER_COLUMNS), "ledger")
-    return Linkage(l1_flags, l2_flags, exact, fuzzy, ledger)
+    ledger = _keeper(out_dir)(ledger.select(*LEDGER_COLUMNS), "ledger")
+    return Linkage(**vars(found), ledger=ledger)
 
 
 def inherit_confirmation(ledger: DataFrame, l1_flags: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ def _long(df: DataFrame, columns: list[str]) -> DataFrame:
         [], columns, "column_name", "value")
 
 
+def _digest(c: str) -> Column:
+    """A text that stands for ``c`` in a grouping: itself if short, else a digest, so long texts aren't shuffled."""
+    text = F.col(c)
+    return F.when(F.length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
+
+
 def profile_columns(df: DataFrame, exclude: list[str] = (), numeric: list[str] = (),
                     with_numeric_stats: bool = False) -> DataFrame:
     """Per column: rows, missing, distinct non-null values and text length range.
@@ -46,14 +52,15 @@ def profile_columns(df: DataFrame, exclude: list[str] = (), numeric: list[str] =
     columns = [c for c in df.columns if c not in exclude]
     text_cols = [f.name for f in df.schema.fields
                  if f.name in columns and isinstance(f.dataType, T.StringType)]
-    counted = _long(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = _long(df, columns).groupBy("column_name", _digest("value").alias("value"), F.length("value").alias("length")).agg(
+        F.count(F.lit(1)).alias("cnt"))
     is_text = F.col("column_name").isin(text_cols) if text_cols else F.lit(False)
     out = counted.groupBy("column_name").agg(
         F.sum("cnt").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0)).cast("bigint").alias("missing"),
         F.count("value").alias("distinct_values"),
-        F.min(F.length("value")).cast("bigint").alias("min_length"),
-        F.max(F.length("value")).cast("bigint").alias("max_length"),
+        F.min("length").cast("bigint").alias("min_length"),
+        F.max("length").cast("bigint").alias("max_length"),
     ).withColumns({
         "min_length": F.when(is_text, F.col("min_length")),
         "max_length": F.when(is_text, F.col("max_length")),
@@ -80,12 +87,16 @@ def profile_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null values of each column, ties by value in code point order.
 
     The rank filter is planned as a window group limit, so each task keeps
-    only its own top ``k`` per column before the final shuffle.
+    only its own top ``k`` per column before the final shuffle.  Values are
+    counted by digest; whole texts are fetched for the top ones alone.
     """
-    counted = (_long(df, columns).where(F.col("value").isNotNull())
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    values = _long(df, columns).where(F.col("value").isNotNull()).withColumn("key", _digest("value"))
+    counted = values.groupBy("column_name", "key", F.left("value", F.lit(64)).alias("head")).agg(F.count(F.lit(1)).alias("n"))
+    by_head = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("head"))
+    top = counted.withColumn("rank", F.rank().over(by_head)).where(F.col("rank") <= k).select("column_name", "key", "n")
+    found = values.join(top, ["column_name", "key"]).groupBy("column_name", "key", "n").agg(F.min("value").alias("value"))
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))
-    return (counted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("column_name", "rank", "value", "n"))
 
 
@@ -93,7 +104,9 @@ def profile_table(df: DataFrame, exclude: list[str] = ()) -> DataFrame:
     """Rows, repeated rows (rows minus distinct rows, NULL equal to NULL) and missing cells."""
     columns = [c for c in df.columns if c not in exclude]
     missing = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"), F.first(missing).alias("m"))
+    keys = [_digest(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields if f.name in columns]
+    groups = df.select(*keys).groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"), F.first(missing).alias("m"))
     return groups.agg(
         F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("rows"),
         (F.coalesce(F.sum("cnt"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),

@@ -81,9 +81,9 @@ def attach_ratings_correlated(pairs: DataFrame, ratings: DataFrame) -> DataFrame
     )
 
 
-def orphan_ratings(averages: DataFrame, ledger_isbns: DataFrame) -> DataFrame:
-    """Rated ISBNs equal to no ISBN of the ledger, with their averages."""
-    known = ledger_isbns.select(F.col(ledger_isbns.columns[0]).alias("isbn")).where(
+def orphan_ratings(averages: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Rated ISBNs equal to none of ``isbns`` (one column), with their averages."""
+    known = isbns.select(F.col(isbns.columns[0]).alias("isbn")).where(
         F.col("isbn").isNotNull()).distinct()
     return averages.join(known, "isbn", "left_anti")
 

@@ -8,14 +8,13 @@ index is strictly above a threshold with equi-joins only:
    of size ``n``, numbered once and checkpointed.
 2. Trigram frequencies are counted over both sides; each set is ordered by
    ``(frequency, trigram)``, rarest first.
-3. Only the first ``n - floor(t * n)`` trigrams of each set (its prefix)
-   are kept.  Two sets with Jaccard above ``t`` always share a prefix
-   trigram, so no match is lost.
-4. Prefix rows are equi-joined on ``(trigram, partner size)``: the right
-   side is fanned out over the few left sizes that can still reach the
-   threshold, which turns the size filter into part of the join key and
-   spreads a frequent trigram over many join keys.  A positional filter
-   drops pairs whose remaining trigrams cannot reach the threshold.
+3. Only the first ``n - floor(t * n) + 1`` trigrams of each set (its prefix)
+   are kept.  Two sets with Jaccard above ``t`` share two prefix trigrams,
+   or are so small that one is enough, so no match is lost.
+4. The sets are equi-joined on pairs of prefix trigrams.  A pair is far rarer
+   than a trigram, so a frequent trigram gathers no large group, and work
+   grows with the number of similar texts.  A positional filter drops
+   candidates whose remaining trigrams cannot reach the threshold.
 5. Candidate pairs are deduplicated and verified exactly.
 
 The result is the exact join (no sampling, no cap on partners); only the
@@ -26,7 +25,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, trigrams
@@ -43,19 +42,6 @@ def _texts(df: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _prefix_len(n, threshold: Fraction):
-    # n - floor(t * n), computed in integers.
-    return n - F.floor(n * F.lit(threshold.numerator) / F.lit(threshold.denominator)).cast("int")
-
-
-def _size_bounds(n, threshold: Fraction):
-    """Smallest and largest partner sizes m with min(n, m) / max(n, m) > t."""
-    num, den = threshold.numerator, threshold.denominator
-    lo = F.floor(n * F.lit(num) / F.lit(den)).cast("int") + 1
-    hi = F.ceil(n * F.lit(den) / F.lit(num)).cast("int") - 1
-    return lo, hi
-
-
 def similar_text_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -83,29 +69,24 @@ def similar_text_pairs(
     if bounded_vocabulary:
         freq = F.broadcast(freq)
 
-    order = Window.partitionBy("tid").orderBy("freq", "g")
-
-    def prefix(exploded: DataFrame) -> DataFrame:
-        return (
-            exploded.join(freq, "g")
-            .withColumn("pos", F.row_number().over(order))
-            .where(F.col("pos") <= _prefix_len(F.col("n"), threshold))
-            .select("tid", "n", "g", "pos")
-        )
-
-    lp = prefix(le).select(F.col("tid").alias("ltid"), F.col("n").alias("size"), "g", F.col("pos").alias("lpos"))
-    lo, hi = _size_bounds(F.col("n"), threshold)
-    rp = prefix(re_).select(
-        F.col("tid").alias("rtid"), "g", F.col("n").alias("rn"), F.col("pos").alias("rpos"),
-        F.explode(F.sequence(lo, hi)).alias("size")
-    )
-    # Positional filter: at the first shared prefix trigram of a pair, no more
-    # than the trigrams from that position on can be shared, so a pair that
-    # cannot reach the threshold there is dropped (it is kept at its first one).
     num, den = threshold.numerator, threshold.denominator
-    room = F.least(F.col("size") - F.col("lpos") + 1, F.col("rn") - F.col("rpos") + 1)
-    reachable = F.lit(num + den) * room > F.lit(num) * (F.col("size") + F.col("rn"))
-    candidates = lp.join(rp, ["g", "size"]).where(reachable).select("ltid", "rtid").distinct()
+    sure = F.floor(F.col("n") * num / den).cast("int")  # a match shares more trigrams than that
+
+    def prefix_pairs(exploded: DataFrame, side: str) -> DataFrame:
+        ordered = exploded.join(freq, "g").groupBy("tid", "n").agg(
+            F.sort_array(F.collect_list(F.struct("freq", "g"))).alias("s"))
+        prefix = ordered.select("tid", "n", F.slice("s.g", F.lit(1), F.col("n") - sure + 1).alias("p"))
+        firsts = prefix.select("tid", "n", "p", F.posexplode("p").alias("i", "g"))
+        both = firsts.select("tid", "n", "i", "g", F.posexplode("p").alias("j", "h"))
+        single = (F.col("i") == F.col("j")) & (sure == 0)
+        return both.where((F.col("i") < F.col("j")) | single).select(
+            F.col("tid").alias(f"{side}tid"), F.xxhash64("g", "h").alias("pair"), F.col("n").alias(f"{side}n"),
+            # The most trigrams that can be shared if this is the first shared pair.
+            (F.col("n") - F.col("j") + F.when(F.col("i") < F.col("j"), 1).otherwise(0)).alias(f"{side}room"))
+
+    reachable = (num + den) * F.least("lroom", "rroom") > num * (F.col("ln") + F.col("rn"))
+    candidates = (prefix_pairs(le, "l").join(prefix_pairs(re_, "r"), "pair").where(reachable)
+                  .select("ltid", "rtid").distinct())
 
     verified = (
         candidates

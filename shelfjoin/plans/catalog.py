@@ -81,10 +81,9 @@ def attach_ratings_subquery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Rated ISBNs equal to no L2 ISBN of the ledger, with their averages."""
-    ledger = _ledger_with_isbn(spark, root, "orphan_ratings")
+    """Rated ISBNs equal to no L2 ISBN, with their averages."""
     avg = rt.rating_averages(l2_ratings(spark, root))
-    return rt.orphan_ratings(avg, ledger.select("l2_isbn"))
+    return rt.orphan_ratings(avg, l2_books(spark, root).select("isbn"))
 
 
 def rating_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..operators import linkage as lk
 from ..operators.simjoin import similar_row_pairs
-from ..session import materialize, run_dir
+from ..session import materialize, run_dir, write_table
 from ..sources.tables import l1_books, l2_books
 
 SAMPLE_SIZE = 1000
@@ -23,6 +23,11 @@ def link(spark: SparkSession, root: str, job: str = "linkage") -> lk.Linkage:
     return lk.link_catalogs(l1_books(spark, root), l2_books(spark, root), out_dir=run_dir(spark, job))
 
 
+def match(spark: SparkSession, root: str, job: str) -> lk.Matches:
+    """The pair-finding stages alone, for reports that need no leftovers."""
+    return lk.match_catalogs(l1_books(spark, root), l2_books(spark, root), out_dir=run_dir(spark, job))
+
+
 def _sides(l1: DataFrame, l2: DataFrame, l1_cols, l2_cols) -> DataFrame:
     a = l1.select(F.lit("l1").alias("side"), *l1_cols)
     b = l2.select(F.lit("l2").alias("side"), *l2_cols)
@@ -77,13 +82,15 @@ def best_exact_match(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_matched(spark: SparkSession, root: str) -> DataFrame:
     """Matched flags of both catalogs after stage one."""
-    run = link(spark, root, "mark_matched")
-    return _sides(run.l1_flags, run.l2_flags, ["id", "matched"], ["id", "matched"])
+    l1, l2 = l1_books(spark, root), l2_books(spark, root)
+    exact = write_table(lk.exact_pairs(l1, l2), f"{run_dir(spark, 'mark_matched')}/exact_pairs")
+    return _sides(lk.flag_matched(l1.select("id"), exact.select("l1_id")),
+                  lk.flag_matched(l2.select("id"), exact.select("l2_id")), ["id", "matched"], ["id", "matched"])
 
 
 def fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     """Stage two pairs: open books with clean titles more than 0.9 similar."""
-    return link(spark, root, "fuzzy_match").fuzzy.select("l1_id", "l2_id", "sim")
+    return match(spark, root, "fuzzy_match").fuzzy.select("l1_id", "l2_id", "sim")
 
 
 def build_match_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -101,13 +108,13 @@ def inherit_confirmation(spark: SparkSession, root: str) -> DataFrame:
 
 def confirm_authors(spark: SparkSession, root: str) -> DataFrame:
     """Stage three on fuzzy pairs: clean author keys and the confirmation flag."""
-    return link(spark, root, "confirm_authors").fuzzy.select(
+    return match(spark, root, "confirm_authors").fuzzy.select(
         "l1_id", "l2_id", "l1_author_clean", "l2_author_clean", "authors_match")
 
 
 def confirm_authors_reverse(spark: SparkSession, root: str) -> DataFrame:
     """Fuzzy pairs confirmed when the L2 author contains the L1 authors text."""
-    fuzzy = link(spark, root, "confirm_authors_reverse").fuzzy
+    fuzzy = match(spark, root, "confirm_authors_reverse").fuzzy
     return lk.confirm_authors_reverse(fuzzy).select("l1_id", "l2_id", "authors_match")
 
 

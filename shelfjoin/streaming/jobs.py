@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ..functions.text import rating_value
 from ..operators.lines import flag_lines
 
+BATCH_BYTES = 256 << 30  # of files in one micro-batch: many small files make no more batches than a few large ones
 
-def _stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+
+def _stream(spark: SparkSession, path: str, schema, bytes_per_batch: int) -> DataFrame:
     """A stream over the Parquet files of ``path`` (a folder, or one file read through its folder)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,14 +28,14 @@ def _stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> Dat
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def stream_flag_lines(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_flag_lines(spark: SparkSession, source: str, out_dir: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Flag lines as files arrive; flagged lines are appended to ``out_dir/lines``.
 
     The file sink's commit log makes the output exactly-once; the final
     table is read back through that log.
     """
     schema = spark.read.parquet(source).schema
-    lines = _stream(spark, source, schema, files_per_batch)
+    lines = _stream(spark, source, schema, bytes_per_batch)
     query = (flag_lines(lines).writeStream.format("parquet")
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .option("path", f"{out_dir}/lines")
@@ -43,7 +45,7 @@ def stream_flag_lines(spark: SparkSession, source: str, out_dir: str, files_per_
 
 
 def stream_rating_averages(spark: SparkSession, source: str, out_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Per ISBN: count and mean of numeric ratings over a stream of rating files.
 
     Each micro-batch is reduced to per-ISBN partial sums and written under
@@ -52,7 +54,7 @@ def stream_rating_averages(spark: SparkSession, source: str, out_dir: str,
     instead of one ever-growing state store.
     """
     schema = spark.read.parquet(source).schema
-    ratings = _stream(spark, source, schema, files_per_batch)
+    ratings = _stream(spark, source, schema, bytes_per_batch)
     partials = f"{out_dir}/partials"
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:

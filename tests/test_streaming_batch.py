@@ -33,6 +33,16 @@ def test_stream_rating_averages_restart(spark, scratch_dir):
     assert {k: v[1] for k, v in got.items()} == {r.isbn: r.avg_rating for r in batch.collect()}
 
 
+def test_stream_rating_averages_resume_with_new_files(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "ratings"), os.path.join(scratch_dir, "state")
+    schema = "user_id string, isbn string, book_rating string"
+    spark.createDataFrame([("u1", "A", "5"), ("u2", "B", "7")], schema).repartition(2).write.parquet(src)
+    streams.stream_rating_averages(spark, src, out)
+    spark.createDataFrame([("u3", "A", "8"), ("u4", "C", "n/a")], schema).write.mode("append").parquet(src)
+    got = streams.stream_rating_averages(spark, src, out)
+    assert sorted(map(tuple, got.collect())) == [("A", 2, 6.5), ("B", 1, 7.0), ("C", 0, None)]
+
+
 def test_stream_flag_lines_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "lines")
     spark.createDataFrame([("f", 1, "a,b,[],p,1999,[]"), ("f", 2, "junk")], "file string, line_no long, line string") \
