@@ -1,10 +1,10 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 A filter is a direction on the sphere; a vector passes it when its projection exceeds
-a threshold.  Directions are structured: a filter is one random code from each of
-two halves of the coordinates, so the filters that a vector passes are listed from the
-sorted scores of a few codes per block, never by trying all directions.  Vectors that
-share a filter are compared exactly.
+a threshold.  Directions are structured: vectors are turned at random, and a filter is
+one random code from each of two halves of the coordinates, so the filters that a
+vector passes are listed from the scores of a few codes per half, never by trying all
+directions.  Vectors that share a filter are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,50 +20,66 @@ from pyspark.sql import functions as F
 from ..session import run_dir, write_table
 from .components import component_ids
 
-BLOCKS = 2
-PER_VECTOR = 120  # filters that a vector passes on average, if its halves are equally long
-PER_FILTER = 4  # unlike vectors that pass a filter on average
 COSINE = 0.9
+SHARED = 40  # filters that two vectors right at the least cosine share on average
+PER_FILTER = 1  # unlike vectors that pass a filter on average
+LEAST_WIDTH = 32  # shorter vectors are filled up with zeros: codes of few coordinates are too much alike
 
 
-def plan_filters(n_vectors: int) -> tuple[int, float]:
-    """Codes per block and the threshold, for filters that few unlike vectors share.
+def share_passed(width: int, threshold: float, angle: float = 0.0) -> float:
+    """Chance that two unit vectors at an angle of ``2 * angle`` both pass a random filter.
 
-    With more vectors there are more filters, each passed by a smaller part of the
-    sphere, so a filter holds about as many vectors at every size.
+    Seen in the vectors' plane, a random direction of ``width`` coordinates has an even
+    bearing, and a length over r with chance (1 - r^2)^(width / 2 - 1).
     """
-    codes = math.ceil((PER_VECTOR * max(1024, n_vectors) / PER_FILTER) ** (1 / BLOCKS))
-    share = PER_VECTOR / codes ** BLOCKS
-    low, high = 0.0, 10.0
-    for _ in range(50):  # the threshold that this share of a normal distribution exceeds
+    widest, steps = math.acos(threshold), 2000
+    if widest <= angle:
+        return 0.0
+    bearing = angle + (np.arange(steps) + 0.5) * (widest - angle) / steps
+    longer = (1 - (threshold / np.cos(bearing)) ** 2) ** (width / 2 - 1)
+    return float(longer.mean()) * (widest - angle) / math.pi
+
+
+def plan_filters(n_vectors: int, width: int, cosine: float = COSINE) -> tuple[int, float]:
+    """Codes per half and the threshold for vectors of ``width`` coordinates.
+
+    With more vectors each filter is passed by a smaller part of the sphere, so it
+    holds about as many vectors at every size.  There are as many filters as it takes
+    for two vectors at ``cosine`` to share SHARED of them, so the chance to miss a pair
+    doesn't depend on the size either.
+    """
+    low, high = 0.0, 1.0
+    for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if math.erfc(middle / math.sqrt(2)) / 2 > share else (low, middle)
-    return codes, low
-
-
-def block_codes(size: int, codes: int, seed: int = 5) -> list[np.ndarray]:
-    """Random codes of unit length for each block of ``size`` coordinates."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for width in (len(x) for x in np.array_split(np.arange(size), BLOCKS)):
-        drawn = rng.standard_normal((codes, max(width, 1)))
-        out.append((drawn / np.linalg.norm(drawn, axis=1, keepdims=True))[:, :width])
-    return out
-
-
-def passed_filters(vector: np.ndarray, codes: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Numbers of all filters whose projection of the unit ``vector`` exceeds ``threshold`` deviations."""
-    parts = np.array_split(vector, BLOCKS)
-    scores = [c @ p for c, p in zip(codes, parts)]
-    # A filter's direction has length sqrt(BLOCKS); a random one has deviation sqrt(BLOCKS / size) here.
-    least = threshold * math.sqrt(BLOCKS / len(vector))
-    best_after = np.cumsum([0.0, *[s.max() for s in scores[:0:-1]]])[::-1]
-    numbers, totals = np.zeros(1, np.int64), np.zeros(1)
-    for score, best in zip(scores, best_after):
-        grown = totals[:, None] + score
-        row, code = np.nonzero(grown + best >= least)  # the rest can't reach the threshold any more
-        numbers, totals = numbers[row] * len(score) + code, grown[row, code]
-    return numbers
+        more = share_passed(width, middle) > PER_FILTER / max(1024, n_vectors)
+        low, high = (middle, high) if more else (low, middle)
+    return math.ceil(math.sqrt(SHARED / share_passed(width, low, math.acos(min(cosine, 1.0)) / 2))), low
+
+
+class Filters:
+    """All filters for vectors of ``size`` coordinates in a table of ``n_vectors``."""
+
+    def __init__(self, size: int, n_vectors: int, cosine: float = COSINE, seed: int = 5):
+        width = max(LEAST_WIDTH, size + size % 2)
+        self.n_codes, self.threshold = plan_filters(n_vectors, width, cosine)
+        rng = np.random.default_rng(seed)
+        turn = np.linalg.qr(rng.standard_normal((width, width)))[0][:size]
+        self.halves = []
+        for part in np.split(turn, 2, axis=1):
+            codes = rng.standard_normal((width // 2, self.n_codes))
+            self.halves.append((part, codes / np.linalg.norm(codes, axis=0)))
+
+    def passed(self, units: np.ndarray) -> list[np.ndarray]:
+        """Numbers of the filters that each row of ``units`` passes."""
+        least = self.threshold * math.sqrt(2)  # a filter's direction, made of two unit codes, has this length
+        out, step = [], max(1, (1 << 20) // self.n_codes)
+        for at in range(0, len(units), step):
+            for one, two in zip(*(units[at:at + step] @ part @ codes for part, codes in self.halves)):
+                # Other codes can't reach the threshold even with the best partner.
+                i, j = np.flatnonzero(one + two.max() >= least), np.flatnonzero(two + one.max() >= least)
+                row, column = np.nonzero(one[i][:, None] + two[j] >= least)
+                out.append(i[row] * self.n_codes + j[column])
+        return out
 
 
 def _unit(column: pd.Series | pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -106,21 +122,21 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = write_table(usable.groupBy("same").agg(
         F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.min_by("unit", "vec_id").alias("unit")),
         f"{folder}/classes")
-    n_codes, threshold = plan_filters(classes.count())
+    n_classes = classes.count()
 
     def list_filters(batches):
-        codes: dict[int, list[np.ndarray]] = {}
+        filters: dict[int, Filters] = {}
         for batch in batches:
-            reps, filters = [], []
-            for rep, unit in zip(batch["rep"].to_pylist(), batch["unit"].to_pylist()):
-                if len(unit) not in codes:
-                    codes[len(unit)] = block_codes(len(unit), n_codes)
-                found = passed_filters(np.array(unit), codes[len(unit)], threshold)
-                reps.append(np.full(len(found), rep))
-                filters.append(found)
-            if reps:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(reps)), pa.array(np.concatenate(filters))],
-                                                 ["rep", "filter"])
+            by_size: dict[int, list[int]] = {}
+            units = batch["unit"].to_pylist()
+            for i, unit in enumerate(units):
+                by_size.setdefault(len(unit), []).append(i)
+            for size, rows in by_size.items():
+                if size not in filters:
+                    filters[size] = Filters(size, n_classes, cosine)
+                found = filters[size].passed(np.array([units[i] for i in rows]))
+                reps = batch["rep"].take(pa.array(np.repeat(rows, [len(x) for x in found])))
+                yield pa.RecordBatch.from_arrays([reps, pa.array(np.concatenate(found))], ["rep", "filter"])
 
     passed = classes.select("rep", "unit").mapInArrow(list_filters, "rep long, filter long")
     passed = write_table(passed, f"{folder}/filters")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from shelfjoin.llm import cap_neardup, quality_classifier, queries
@@ -66,6 +67,19 @@ def test_vector_links_equal_brute_force(spark):
     assert cap_neardup.link_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [3, 32, 64])
+@pytest.mark.parametrize("n_vectors", [1000, 50_000, 1_000_000])
+def test_pairs_at_the_least_cosine_share_a_filter_in_tables_of_any_size(size, n_vectors):
+    rng = np.random.default_rng(3)
+    one, other = rng.standard_normal((2, 200, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= one * (one * other).sum(axis=1, keepdims=True)
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    filters = cap_neardup.Filters(size, n_vectors)
+    passed = zip(filters.passed(one), filters.passed(0.9 * one + math.sqrt(0.19) * other))
+    assert sum(len(np.intersect1d(a, b)) > 0 for a, b in passed) >= 0.95 * len(one)
+
+
 def test_pipeline_stages_hand_on_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
