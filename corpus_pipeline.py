@@ -16,6 +16,9 @@ from shelfjoin.session import run_dir, write_table
 from shelfjoin.sources.tables import table
 
 
+SIMILARITY = 80  # percent of shared shingles from which one copy is enough to train on
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network, fitted on the labels of ``sf_dir``, finds good."""
     return quality_classifier.keep_good(docs, quality_classifier.fit(docs, table(spark, sf_dir, "labels")))
@@ -28,7 +31,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates: the one with the smallest id."""
-    dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    dropped = minhash.near_duplicates(docs, SIMILARITY).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -91,3 +91,10 @@ def test_pipeline_stages_hand_on_documents(spark, data_root):
         before = docs.count()
     pieces = corpus_pipeline.pack_sequences(spark, docs, root)
     assert pieces.select("doc_id").distinct().count() == before
+
+
+def test_pipeline_drops_copies_that_share_just_over_80_percent(spark):
+    words = [f"w{i}" for i in range(55)]
+    edited = [*words[:25], "other", *words[26:]]  # shares 46 of 56 shingles
+    docs = spark.createDataFrame([(4, " ".join(edited)), (2, " ".join(words)), (3, "w1 w2 w3")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {2, 3}
