@@ -1,6 +1,7 @@
 """Find license notices in whole texts: fixed phrases, and blocks that nearly hold a template.
 
-A text block is a line or sentence.  It matches a template when it has at least
+A text block is a sentence, which may be wrapped over several lines; a line without
+words ends it too.  It matches a template when it has at least
 THRESHOLD of the template's distinct words.  This is an exact set-similarity join:
 words are ordered by their frequency over all documents, rarest first; a matching
 block must share one of the few first words of the template, so blocks are joined
@@ -21,6 +22,7 @@ from .columns import let, split_words
 
 # Everything but ASCII letters, ASCII digits and non-ASCII characters separates words.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+BLOCK_END = rf"\n[{SEPARATORS}]*\n|(?<=[.!?;])\s+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 TEMPLATES = {
     "released under the mit license": "mit",
@@ -91,8 +93,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     of_interest = _strings(sorted({*first_words, *(p.split()[-1] for p in phrases)}))
 
     text = F.coalesce("text", F.lit(""))
-    # Sentences and lines that hold a template's first word, as template words, rarest first.
-    blocks = F.filter(F.transform(F.split(text, r"\n|(?<=[.!?;])\s+"), lambda block: F.array_intersect(
+    # Sentences that hold a template's first word, as template words, rarest first.
+    blocks = F.filter(F.transform(F.split(text, BLOCK_END), lambda block: F.array_intersect(
         _strings(order), split_words(_lower(block), SEPARATORS))), lambda b: F.arrays_overlap(b, _strings(first_words)))
     scanned = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"),

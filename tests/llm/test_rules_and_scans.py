@@ -62,6 +62,16 @@ def test_phrases_and_templates(spark):
         (8, 7, 0, None, None, "", "cc"), (8, 1, 0, None, None, "", ""), (9, 9000, 0, None, None, "", "")], key=str)
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated",
+             "/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
+             "# This Source Code Form\r\n# is subject to the terms\r\n# of the Mozilla\r\n# Public License, v. 2.0.",
+             "All rights\n\nreserved", "# All rights\n#\n# reserved", "All rights.\nReserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {0: "mit", 1: "bsd", 2: "mpl", 3: "", 4: "", 5: ""}
+
+
 def test_block_join_equals_comparing_every_template(spark):
     rng = random.Random(4)
     vocabulary = sorted({w for t in license_scan.TEMPLATES for w in t.split()})
