@@ -17,6 +17,7 @@ from shelfjoin.sources.tables import table
 
 
 SIMILARITY = 80  # percent of shared shingles from which one copy is enough to train on
+ROW = "_row"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +31,17 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates: the one with the smallest id."""
-    dropped = minhash.near_duplicates(docs, SIMILARITY).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-duplicates: the one with the smallest id, or any without ids.
+
+    Rows are told apart by a key of their own, so repeated and missing ids don't matter.
+    """
+    # Written, so that every later read sees the same keys.
+    keyed = write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(spark, "keyed"))
+    found = minhash.near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text"), SIMILARITY)
+    groups = found.select(F.col("doc_id").alias(ROW), "component_id").join(keyed.select(ROW, "doc_id"), ROW)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("best")
+    kept = groups.groupBy("component_id").agg(best).select(F.col(f"best.{ROW}").alias(ROW))
+    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

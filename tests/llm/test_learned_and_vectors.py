@@ -98,3 +98,11 @@ def test_pipeline_drops_copies_that_share_just_over_80_percent(spark):
     edited = [*words[:25], "other", *words[26:]]  # shares 46 of 56 shingles
     docs = spark.createDataFrame([(4, " ".join(edited)), (2, " ".join(words)), (3, "w1 w2 w3")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {2, 3}
+
+
+def test_pipeline_keeps_one_row_of_a_group_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(5, one), (5, one), (7, one), (None, two), (None, two), (5, three), (8, three), (2, three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(5, one), (None, two), (2, three), (None, None)], key=str)
