@@ -18,6 +18,7 @@ import random
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from .texts import byte_view, mix, slices, space_chunks, spans
 SHARPNESS = 2.0  # weight of the piece of rank r is (r + 2) ** -SHARPNESS: BPE models hold ranks, not probabilities
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOISE = 1 << 40  # a step that no walk reaches: the noise of regions
-_SCHEMA = "doc_id long, sample int, log_prob double, log_inclusion double, ids array<int>"
+_SCHEMA = "doc_id long, sample int, log_prob double, log_inclusion double, ids array<int>, restored boolean"
 
 
 def _uniform(keys: np.ndarray, step: int) -> np.ndarray:
@@ -50,6 +51,11 @@ class Vocabulary:
             self.weights[i] = -SHARPNESS * math.log(rank + 2)
         self.bytes = np.array([pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.weights[self.bytes] = -SHARPNESS * math.log(len(plain) + 2)
+        spelled = [b" \xe2\x81\x87 " if pieces.is_unknown(i) else b"" if pieces.is_control(i)
+                   else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(pieces.get_piece_size())]
+        for byte, i in enumerate(self.bytes):
+            spelled[i] = bytes([byte])
+        self.spelled = pa.array(spelled, pa.large_binary())
         ends, moves = {}, {}
         for i in plain:
             state = 0
@@ -60,6 +66,16 @@ class Vocabulary:
         self.moves[list(moves)] = list(moves.values())
         self.piece = np.array([ends.get(state, -1) for state in range(len(moves) + 1)])
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The UTF-8 text of every list of ids, without the leading space that the model gives it."""
+        _, offsets, data = self.spelled.take(pa.array(ids, pa.int32())).buffers()
+        data = np.frombuffer(data or b"", np.uint8)
+        ends = np.frombuffer(offsets, np.int64)[bounds] if len(ids) else np.zeros(len(bounds), np.int64)
+        first = ends[:-1][np.diff(ends) > 0]
+        spaces = first[data[first] == 0x20]
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+            None, pa.py_buffer(ends - np.searchsorted(spaces, ends)), pa.py_buffer(np.delete(data, spaces))])
+
     def arcs(self, data: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every piece in ``data`` that stops by the ``end`` of its start, longest first.
 
@@ -242,6 +258,7 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0)
 
     Noise depends on ``seed`` and ``doc_id`` alone, so equal rows get equal samples and
     a repeated task repeats its output.  NULL and empty texts have one, without pieces.
+    ``restored`` tells whether the ids decode to the very same text.
     Other columns are ignored.
     """
 
@@ -254,12 +271,15 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0)
             counts = [len(samples) for samples in found]
             rows = [sample for samples in found for sample in samples]
             bounds = np.append(0, np.cumsum([len(r[2]) for r in rows])).astype(np.int32)
+            ids, owner = np.concatenate([r[2] for r in rows]), pa.array(np.repeat(np.arange(len(found)), counts))
+            texts = batch["text"].fill_null("").cast(pa.large_string()).cast(pa.large_binary())
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), counts))),
+                batch["doc_id"].take(owner),
                 pa.array(spans(np.zeros(len(found), int), np.array(counts)).astype(np.int32)),
                 pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.float64()),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([r[2] for r in rows])))],
-                ["doc_id", "sample", "log_prob", "log_inclusion", "ids"])
+                pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)),
+                pc.equal(vocabulary.decode(ids, bounds), texts.take(owner))],
+                ["doc_id", "sample", "log_prob", "log_inclusion", "ids", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _SCHEMA)
 
@@ -268,9 +288,9 @@ def decode(segmentations: DataFrame, model: str) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for."""
     @F.pandas_udf("string")
     def text_of(ids):
-        from sentencepiece import SentencePieceProcessor
-
-        pieces = SentencePieceProcessor(model_file=model)
-        return ids.map(lambda x: pieces.decode([int(i) for i in x]))
+        bounds = np.append(0, np.cumsum(ids.map(len))).astype(int)
+        flat = np.concatenate([np.zeros(0, np.int32), *ids])
+        texts = _vocabulary(model).decode(flat, bounds).to_pylist()
+        return pd.Series([text.decode(errors="replace") for text in texts])
 
     return segmentations.withColumn("text", text_of("ids"))

@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 
+from shelfjoin.llm import queries
 from shelfjoin.llm.segmentation import Vocabulary, decode, sample_segmentations, sample_texts
 
 
@@ -26,6 +28,19 @@ def test_samples_are_distinct_and_decode_to_the_text(spark):
     assert sample_segmentations(docs.limit(0), model_path()).count() == 0
 
 
+def test_every_document_is_decoded_again(spark, data_root):
+    rows = queries.sampled_segmentations(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows and all(r.restored for r in rows)
+
+
+def test_decoding_equals_the_model():
+    pieces, vocabulary = SentencePieceProcessor(model_file=model_path()), Vocabulary(model_path())
+    lists = [pieces.encode(t) for t in ["", "a", "  two  spaces\n", "été 語 😀\x00", "▁ x", "The quick brown fox"]]
+    bounds = np.append(0, np.cumsum([len(x) for x in lists])).astype(int)
+    got = vocabulary.decode(np.array(sum(lists, []), np.int32), bounds).to_pylist()
+    assert [text.decode() for text in got] == [pieces.decode(x) for x in lists]
+
+
 def test_order_of_samples_follows_sampling_without_replacement():
     vocabulary = Vocabulary(model_path())
     probability = {tuple(ids): math.exp(log)
