@@ -20,15 +20,26 @@ def _stands_alone(chunk: bytes) -> bool:
 
 
 @lru_cache(maxsize=2)
-def _memo(path: str) -> ChunkMemo:
+def byte_lengths(path: str) -> np.ndarray:
+    """Length in bytes of every id of a byte-level BPE file."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, i in vocabulary.items():
+        sizes[i] = len(token)  # one character per byte
+    return sizes
+
+
+@lru_cache(maxsize=2)
+def byte_level_memo(path: str, specials_are_text: bool = False) -> ChunkMemo:
+    """Ids of chunks by a byte-level BPE file; special tokens' strings give their ids unless they are text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    for token, i in vocabulary.items():
-        n_bytes[i] = len(token)  # byte-level tokens have one character per byte
+    tokenizer.encode_special_tokens = specials_are_text
+    n_bytes = byte_lengths(path)
 
     def encode(strings: list[bytes]) -> np.ndarray:
         found = tokenizer.encode_batch_fast([s.decode() for s in strings], add_special_tokens=False)
@@ -64,5 +75,5 @@ def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, n
     The tokenizer must be byte-level BPE with the usual white-space split, which
     makes the ids of a text those of its chunks; NULL is an empty text.
     """
-    ids, offsets = _memo(path).gather(*byte_view(texts))
+    ids, offsets = byte_level_memo(path).gather(*byte_view(texts))
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

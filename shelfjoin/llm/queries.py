@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table
-from . import cap_neardup, id_files, license_scan, minhash, packing, quality_classifier, quality_rules, segmentation, url_filter
+from . import (
+    alignment,
+    cap_neardup,
+    id_files,
+    license_scan,
+    minhash,
+    packing,
+    quality_classifier,
+    quality_rules,
+    ranked_search,
+    repeated_passages,
+    segmentation,
+    url_filter,
+)
 from .token_counts import count_tokens
 
 
@@ -88,3 +101,19 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     found = segmentation.sample_segmentations(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "sample", F.size("ids").alias("n_tokens"), "log_prob", "log_inclusion",
                         F.crc32(F.array_join("ids", ",").cast("binary")).alias("ids_crc32"), "restored")
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    return ranked_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    return alignment.align_tokens(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words left of every document once passages that an earlier one has are cut out."""
+    return repeated_passages.remove_repeats(table(spark, root, "documents"))

@@ -76,15 +76,18 @@ def space_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryAr
     return chunks.dictionary_encode(), np.searchsorted(starts, offsets)
 
 
+_ENTRY_BYTES = 200  # of a chunk in a memo beside its text: the objects and their places in the dictionary
+
+
 class ChunkMemo:
     """Integer lists of chunks, computed once per worker for each distinct chunk.
 
     ``compute`` gets new chunks and returns all their integers in one array and
-    the length of each chunk's share.  The memo starts afresh when it exceeds
-    ``limit`` bytes of chunks.
+    the length of each chunk's share.  The memo starts afresh when it takes more than
+    about ``limit`` bytes of memory.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 16 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 100 << 20):
         self.compute, self.limit = compute, limit
         self._clear()
 
@@ -107,13 +110,16 @@ class ChunkMemo:
             self.slots.update(zip(new, slots[unknown].tolist()))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
             self.values = np.concatenate([self.values, values.astype(np.uint32)])
-            self.held += sum(map(len, new))
+            self.held += sum(map(len, new)) + _ENTRY_BYTES * len(new) + 4 * len(values)
         slots = slots[chunks.indices.to_numpy(zero_copy_only=False)]
         return self.starts[slots], self.starts[slots + 1] - self.starts[slots]
 
     def gather(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The integers of every text in order, and the n + 1 offsets of the texts in them."""
-        chunks, first = space_chunks(data, offsets)
+        return self.gather_chunks(*space_chunks(data, offsets))
+
+    def gather_chunks(self, chunks: pa.DictionaryArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`gather`, for texts that :func:`space_chunks` has split."""
         starts, lengths = self.lookup(chunks)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return self.values[spans(starts, lengths)], ends[first]
