@@ -10,7 +10,7 @@ from shelfjoin.plans import matching
 
 def test_a_new_book_is_matched_on_the_next_run(spark, data_root, scratch_dir):
     for name in ("l1_books", "l2_books"):
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), f"{scratch_dir}/{name}.parquet")
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), f"{scratch_dir}/{name}.parquet")
     before = matching.run_matching(spark, scratch_dir).collect()
     books = spark.read.parquet(f"{scratch_dir}/l2_books.parquet")
     # An invented listing: a matched book again, under a new id, sold once its first listing is gone.
