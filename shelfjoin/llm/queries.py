@@ -99,8 +99,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two distinct sampled segmentations of every document: a checksum of their ids, and whether these give the text back."""
     found = segmentation.sample_segmentations(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
-    return found.select("doc_id", "sample", F.size("ids").alias("n_tokens"), "log_prob", "log_inclusion",
-                        F.crc32(F.array_join("ids", ",").cast("binary")).alias("ids_crc32"), "restored")
+    return found.select("doc_id", "sample", (F.octet_length("ids") / 4).cast("int").alias("n_tokens"), "log_prob",
+                        "log_inclusion", F.crc32("ids").alias("ids_crc32"), "restored")
 
 
 def best_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from .texts import byte_view, mix, slices, space_chunks, spans
 SHARPNESS = 2.0  # weight of the piece of rank r is (r + 2) ** -SHARPNESS: BPE models hold ranks, not probabilities
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOISE = 1 << 40  # a step that no walk reaches: the noise of regions
-_SCHEMA = "doc_id long, sample int, log_prob double, log_inclusion double, ids array<int>, restored boolean"
+_SCHEMA = "doc_id long, sample int, log_prob double, log_inclusion double, ids binary, restored boolean"
 
 
 def _uniform(keys: np.ndarray, step: int) -> np.ndarray:
@@ -110,14 +110,17 @@ class Lattices:
         data, offsets = byte_view(chunks.cast(pa.large_string()))
         end = np.repeat(offsets[1:], np.diff(offsets))
         distance = end - np.arange(len(data))
-        order = np.argsort(distance, kind="stable")
+        # Sixteen bits, which all but very long chunks need, are sorted much faster.
+        short = np.uint16 if distance.max(initial=0) < 1 << 16 else np.int64
+        order = np.argsort(distance.astype(short), kind="stable")
         self.n = len(data)
         number = np.empty(self.n + 1, int)
         number[order] = np.arange(self.n)
         self.roots = number[offsets[:-1]]
         at, size, ids = vocabulary.arcs(data, end)
         target = np.where(at + size < end[at], number[at + size], self.n)
-        by_node = np.argsort(number[at], kind="stable")
+        longest = size.max(initial=0)
+        by_node = np.argsort(number[at] * (longest + 1) + longest - size)
         node, self.target, self.ids = number[at][by_node], target[by_node], ids[by_node]
         self.first = np.searchsorted(node, np.arange(self.n + 1))
         weights, mass = vocabulary.weights[self.ids], np.zeros(self.n + 1)
@@ -257,7 +260,8 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0)
     """``k`` distinct sampled segmentations of every document, fewer if it has fewer.
 
     Noise depends on ``seed`` and ``doc_id`` alone, so equal rows get equal samples and
-    a repeated task repeats its output.  NULL and empty texts have one, without pieces.
+    a repeated task repeats its output.  NULL and empty texts have one, without pieces;
+    very long ones are sampled whole.  ``ids`` are little-endian 32-bit integers.
     ``restored`` tells whether the ids decode to the very same text.
     Other columns are ignored.
     """
@@ -277,7 +281,7 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0)
                 batch["doc_id"].take(owner),
                 pa.array(spans(np.zeros(len(found), int), np.array(counts)).astype(np.int32)),
                 pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.float64()),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)),
+                pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<i4"))]),
                 pc.equal(vocabulary.decode(ids, bounds), texts.take(owner))],
                 ["doc_id", "sample", "log_prob", "log_inclusion", "ids", "restored"])
 
@@ -288,8 +292,8 @@ def decode(segmentations: DataFrame, model: str) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for."""
     @F.pandas_udf("string")
     def text_of(ids):
-        bounds = np.append(0, np.cumsum(ids.map(len))).astype(int)
-        flat = np.concatenate([np.zeros(0, np.int32), *ids])
+        bounds = np.append(0, np.cumsum(ids.map(len)) // 4).astype(int)
+        flat = np.frombuffer(b"".join(ids), "<i4")
         texts = _vocabulary(model).decode(flat, bounds).to_pylist()
         return pd.Series([text.decode(errors="replace") for text in texts])
 

@@ -18,7 +18,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of text at most.
 
-    Memory then depends on the longest single text, not on the batch.
+    Memory then depends on the longest single text, not on the batch.  What Arrow holds
+    of earlier batches is given back.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
@@ -28,6 +29,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             hi = max(lo + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(lo, hi - lo)
             lo = hi
+        pa.default_memory_pool().release_unused()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,9 +8,12 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfjoin.llm import cap_neardup, quality_classifier, queries
+from shelfjoin.llm.queries import tokenizer_file
+from shelfjoin.sources.tables import table
 
 
 def test_network_separates_held_out_documents(spark, data_root):
@@ -106,3 +109,27 @@ def test_pipeline_keeps_one_row_of_a_group_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(5, one), (None, two), (2, three), (None, None)], key=str)
+
+
+def test_packed_sequences_decode_to_the_kept_documents(spark, data_root):
+    docs = table(spark, os.path.join(data_root, "sf0.001"), "documents").limit(60)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    stream = np.frombuffer(b"".join(p.ids for p in pieces), "<u4")
+    assert [p.sequence_id * 2048 + p.offset for p in pieces] == [0, *np.cumsum([p.length for p in pieces])[:-1]]
+    texts = np.split(stream, np.flatnonzero(stream == 1) + 1)[:-1]  # id 1 closes each document
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    got = [tokenizer.decode(ids[:-1].tolist(), skip_special_tokens=False) for ids in texts]
+    assert sorted(got) == sorted(r.text or "" for r in docs.collect())
+
+
+def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    good = table(spark, root, "documents").join(table(spark, root, "labels").where("quality = 1"), "doc_id").first()
+    rows = [(1, good.text, 7), (1, good.text, 7), (None, good.text, 8), (2, None, 9), (3, "", 9), (None, None, None), (4, good.text * 40, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, root)
+    assert kept.columns == docs.columns and kept.where(f"length(text) = {len(good.text)}").collect() == [(1, good.text, 7)]
+    for frame in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[1:]:
+            out = stage(spark, frame, root)
+            assert out.count() <= frame.count() or name == "packing"

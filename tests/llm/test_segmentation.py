@@ -28,6 +28,34 @@ def test_samples_are_distinct_and_decode_to_the_text(spark):
     assert sample_segmentations(docs.limit(0), model_path()).count() == 0
 
 
+def ways(text: str, pieces: dict[str, int], single: dict[int, int]) -> list[tuple[int, ...]]:
+    """Every way to cut ``text`` into pieces, tried one after the other; a character that is no piece goes byte by byte."""
+    if not text:
+        return [()]
+    out = [(pieces[text[:n]], *rest) for n in range(1, len(text) + 1) if text[:n] in pieces
+           for rest in ways(text[n:], pieces, single)]
+    if text[0] not in pieces:
+        out += [(*(single[b] for b in text[0].encode()), *rest) for rest in ways(text[1:], pieces, single)]
+    return out
+
+
+def test_samples_are_all_segmentations_of_a_short_text():
+    model = SentencePieceProcessor(model_file=model_path())
+    plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    pieces = {model.id_to_piece(i): i for i in plain}
+    single = {b: model.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
+    ranks = {i: r for r, i in enumerate(sorted(plain, key=lambda i: -model.get_score(i)))}
+    weight = lambda ids: math.prod((ranks.get(i, len(plain)) + 2.0) ** -2 for i in ids)
+    for text in ["in it", "the an", "é\x01o"]:
+        expected = {ids: weight(ids) for ids in ways("▁" + text.replace(" ", "▁"), pieces, single)}
+        total = sum(expected.values())
+        found = sample_texts(pa.array([text]), np.array([3]), len(expected) + 5, Vocabulary(model_path()))[0]
+        got = {tuple(ids.tolist()): math.exp(log) for log, _, ids in found}
+        likely = {ids for ids, w in expected.items() if w / total > 1e-9}
+        assert len(got) == len(found) and likely <= set(got) <= set(expected)
+        assert all(math.isclose(got[ids], expected[ids] / total, rel_tol=1e-6) for ids in likely)
+
+
 def test_every_document_is_decoded_again(spark, data_root):
     rows = queries.sampled_segmentations(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows and all(r.restored for r in rows)
