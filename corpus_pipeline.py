@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfjoin.llm import minhash, packing, quality_classifier, quality_rules
-from shelfjoin.llm.queries import packing_digest, tokenizer_file
+from shelfjoin.llm.queries import tokenizer_file
 from shelfjoin.session import run_dir, write_table
 from shelfjoin.sources.tables import table
 
 
 SIMILARITY = 80  # percent of shared shingles from which one copy is enough to train on
-ROW = "_row"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,18 +34,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a key of their own, so repeated and missing ids don't matter.
     """
+    row = "row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
     # Written, so that every later read sees the same keys.
-    keyed = write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(spark, "keyed"))
-    found = minhash.near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text"), SIMILARITY)
-    groups = found.select(F.col("doc_id").alias(ROW), "component_id").join(keyed.select(ROW, "doc_id"), ROW)
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("best")
-    kept = groups.groupBy("component_id").agg(best).select(F.col(f"best.{ROW}").alias(ROW))
-    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
+    keyed = write_table(docs.withColumn(row, F.monotonically_increasing_id()), run_dir(spark, "keyed"))
+    found = minhash.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), SIMILARITY)
+    groups = found.select(F.col("doc_id").alias(row), "component_id").join(keyed.select(row, "doc_id"), row)
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))).alias("best")
+    kept = groups.groupBy("component_id").agg(best).select(F.col("best.row").alias(row))
+    return keyed.join(kept, row, "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents in training sequences of 2048 token ids."""
-    return packing_digest(packing.pack(docs, tokenizer_file("byte_bpe_50k.json")))
+    """Pieces of the documents in training sequences of 2048 token ids, with the ids."""
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
