@@ -11,10 +11,11 @@ Stretches found earlier join up to the longest repeats and are cut out.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
@@ -93,11 +94,12 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(anchors[chosen[new]]))],
                 ["doc_id", "version", "n_words", "digest", "seeds"])
 
-    return docs.mapInArrow(run, "doc_id long, version long, n_words long, digest string, seeds array<long>")
+    found = docs.mapInArrow(run, "doc_id long, version long, n_words long, digest string, seeds array<long>")
+    return found.withColumns({"seeds": F.array_distinct("seeds"), "row": F.monotonically_increasing_id()})
 
 
-def _extend(suspects: DataFrame) -> DataFrame:
-    """All stretches around the shared ``seeds`` of each text: (``doc_id``, ``version``, ``at``, ``seed``, ``stretch``)."""
+def _extend(texts: DataFrame) -> DataFrame:
+    """All stretches around the shared ``seeds`` of each text: (``row``, ``doc_id``, ``at``, ``seed``, ``stretch``)."""
 
     def run(batches):
         for batch in slices(batches, size=_SLICE):
@@ -107,14 +109,14 @@ def _extend(suspects: DataFrame) -> DataFrame:
             shared = np.isin(anchors[chosen], batch["seeds"].flatten().to_numpy())
             text = text[shared]
             yield pa.RecordBatch.from_arrays([
-                *(batch[c].take(pa.array(text)) for c in ("doc_id", "version")),
+                *(batch[c].take(pa.array(text)) for c in ("row", "doc_id")),
                 pa.array((at[shared] - words.first[text]).astype(np.int32)), pa.array(anchors[chosen[shared]]),
-                pa.array(found[shared])], ["doc_id", "version", "at", "seed", "stretch"])
+                pa.array(found[shared])], ["row", "doc_id", "at", "seed", "stretch"])
 
-    return suspects.mapInArrow(run, "doc_id long, version long, at int, seed long, stretch long")
+    return texts.mapInArrow(run, "row long, doc_id long, at int, seed long, stretch long")
 
 
-def _cut(found: DataFrame) -> DataFrame:
+def _cut(texts: DataFrame) -> DataFrame:
     """Words removed and the digest of the rest, given the first words (``starts``) of all repeated stretches."""
 
     def run(batches):
@@ -126,10 +128,22 @@ def _cut(found: DataFrame) -> DataFrame:
             keep = np.cumsum(steps)[:-1] == 0
             removed = np.diff(np.append(0, np.cumsum(~keep))[words.first])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["version"], pa.array(removed), pa.array(words.digests(keep))],
-                ["doc_id", "version", "n_removed", "kept_sha256"])
+                [batch["doc_id"], batch["digest"], pa.array(removed), pa.array(words.digests(keep))],
+                ["doc_id", "digest", "n_removed", "kept_sha256"])
 
-    return found.mapInArrow(run, "doc_id long, version long, n_removed long, kept_sha256 string")
+    return texts.mapInArrow(run, "doc_id long, digest string, n_removed long, kept_sha256 string")
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession):
+    """Within this, the shuffle files of every table written are deleted once it is there, not some time later."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -141,26 +155,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one's earlier document.  NULL, empty and short texts have no stretches; very long
     ones are read whole.  Other columns are ignored.
     """
-    folder, key = run_dir(docs.sparkSession, "repeats"), ["doc_id", "version"]
+    spark = docs.sparkSession
+    folder, key = run_dir(spark, "repeats"), ["doc_id", "version"]
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
         "version", F.xxhash64("text"))  # tells texts with the same id apart
-    sketches = write_table(_sketch(docs), f"{folder}/sketches")
-    # Of documents with the same words only the first one is compared; the others go as a whole.
-    firsts = sketches.where(f"n_words >= {WINDOW}").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    sketches = sketches.join(firsts, "digest", "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
-
-    seeds = sketches.where("first = doc_id").select(*key, F.explode("seeds").alias("seed"))
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
-    wanted = seeds.join(shared, "seed").groupBy(*key).agg(F.collect_set("seed").alias("seeds"))
-    suspects = write_table(docs.join(wanted, key).dropDuplicates(key), f"{folder}/suspects")
-
-    stretches = write_table(_extend(suspects), f"{folder}/stretches")
-    earliest = stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeated = stretches.join(earliest.where("earliest < latest"), ["seed", "stretch"]).where("earliest < doc_id")
-    starts = repeated.groupBy(*key).agg(F.collect_list("at").alias("starts"))
-    cut = write_table(_cut(suspects.select(*key, "text").join(starts, key)), f"{folder}/cut")
-
+    with _shuffles_freed(spark):
+        sketches = write_table(_sketch(docs), f"{folder}/sketches")
+        # Of rows with the same words only the first one is compared; later documents go as a whole.
+        firsts = write_table(sketches.where(f"n_words >= {WINDOW} and doc_id is not null").groupBy("digest").agg(
+            F.min(F.struct("doc_id", "row")).alias("first")).select("digest", "first.*"), f"{folder}/firsts")
+
+        seeds = sketches.join(firsts.select("row"), "row", "left_semi").select("row", F.explode("seeds").alias("seed"))
+        shared = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+        wanted = seeds.join(shared, "seed").groupBy("row").agg(F.collect_list("seed").alias("seeds"))
+        wanted = write_table(wanted.join(sketches.select("row", *key, "digest"), "row"), f"{folder}/seeds")
+
+        stretches = write_table(_extend(docs.join(wanted.drop("digest"), key)), f"{folder}/stretches")
+        earliest = stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+        repeated = (stretches.join(earliest.where("earliest < latest").drop("latest"), ["seed", "stretch"])
+                    .where("earliest < doc_id").groupBy("row").agg(F.collect_set("at").alias("starts")))
+        starts = write_table(repeated.join(wanted.select("row", *key, "digest"), "row"), f"{folder}/starts")
+        cut = write_table(_cut(docs.join(starts, key)).dropDuplicates(["doc_id", "digest"]), f"{folder}/cut")
+
+    copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
     nothing = hashlib.sha256(b"").hexdigest()
-    return sketches.join(cut, key, "left").select(
-        "doc_id", "n_words", F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(F.col("copy"), F.lit(nothing)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"))
+    return (sketches.join(firsts.select("digest", F.col("doc_id").alias("first")), "digest", "left")
+            .join(cut, ["doc_id", "digest"], "left").select(
+                "doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+                F.when(copy, F.lit(nothing)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256")))
