@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import PARTIAL_DATE, WS_CLASS, first_year, semicolon_list, strip
+from ..functions.text import PARTIAL_DATE, WS_CLASS, first_year, strip
 from . import records as rec
 
 FIELDS = rec.FIELDS
@@ -160,42 +162,84 @@ def parse_hybrid(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return aligned.select(*keep, *[v.alias(k) for k, v in fields.items()], by.alias("parsed_by"))
 
 
-def _choose(cells: Column, fits: Callable[[Column], Column], order: Callable[[Column], Column]) -> Column:
-    """The text of the fitting cell (``at``, ``text``) that is first by ``order``; NULL when none fits."""
-    ranked = F.transform(F.filter(cells, fits), lambda c: F.struct(order(c).alias("o"), c["at"].alias("at"), c["text"]))
-    return F.array_min(ranked)["text"]
-
-
-LONG_TEXT, LONG_NAME = 30, 120  # characters from which a text reads as a description, or no more as a publisher
-_PUBLISHER_PLACES = [3, 0, 1, 4]  # where a publisher is looked for, likeliest first
+# What a cell earns as a field, by how it looks; a look that isn't listed for a field can't be it.
+LOOKS = {
+    "title": {"phrase": 3.0, "prose": 1.0, "firm": 1.0},
+    "description": {"phrase": 2.0, "prose": 4.0, "firm": 0.5},
+    "authors": {"names": 4.0, "list": 2.5},
+    "publisher": {"phrase": 2.0, "firm": 4.0},
+    "publisheddate": {"date": 4.0, "near_date": 3.0},
+    "categories": {"names": 2.0, "list": 4.0},
+}
+AT_HOME, NEXT_DOOR = 1.5, 0.5  # earned beside, in the field's own place and in one next to it
+PROSE_WORDS = 9  # from which a text reads as prose rather than as a title or a name
+_FIRM = "(?i)\\p{L}\\s+(press|books?|ltd|inc|publish\\w*|verlag|editions?|editorial|house|university|co)\\b"
+
+
+def look(cell: Column) -> Column:
+    """What a stripped cell looks like: one of the words in LOOKS, or NULL for an empty one."""
+    names = "^\\[\\s*(['\"])\\p{Lu}[\\p{L}.'-]*(?: \\p{L}[\\p{L}.'-]*)+\\1"  # the first item has two words like a person's name
+    words = F.regexp_count(cell, F.lit("\\S+"))
+    return (F.when(cell.isin(MISSING), F.lit(None))
+            .when(_is_list(cell), F.when(cell.rlike(names), "names").otherwise("list"))
+            .when(cell.rlike(PARTIAL_DATE), "date")
+            .when((F.length(cell) <= 24) & (first_year(cell) != "") & ~cell.rlike("\\p{L}{3}"), "near_date")
+            .when(words >= PROSE_WORDS, "prose").when(cell.rlike(_FIRM), "firm").otherwise("phrase"))
+
+
+def best_places(scores: pd.Series) -> pd.Series:
+    """For each field the place of its cell, -1 for none, so that the scores add up to the most.
+
+    ``scores`` holds a row of cells for each field; 0 means that a cell can't be it.
+    Fields are taken one by one, keeping the best total for every set of cells in use.
+    """
+    n = len(FIELDS)
+    table = np.stack(scores.to_numpy()).reshape(-1, n, n) if len(scores) else np.zeros((0, n, n))
+    total = np.full((len(table), 1 << n), -np.inf)
+    total[:, 0], chosen = 0, []
+    for field in range(n):
+        new, how = total.copy(), np.full(total.shape, -1)
+        for cell in range(n):
+            free = np.array([used for used in range(1 << n) if not used >> cell & 1])
+            gain = np.where(table[:, field, cell] > 0, table[:, field, cell], -np.inf)
+            better = total[:, free] + gain[:, None] > new[:, free | 1 << cell]
+            row, column = np.nonzero(better)
+            new[row, free[column] | 1 << cell] = total[row, free[column]] + gain[row]
+            how[row, free[column] | 1 << cell] = cell
+        total = new
+        chosen.append(how)
+    used, places, rows = total.argmax(axis=1), np.full((len(table), n), -1), np.arange(len(table))
+    for field in reversed(range(n)):
+        places[:, field] = cell = chosen[field][rows, used]
+        used = np.where(cell >= 0, used & ~(1 << np.maximum(cell, 0)), used)
+    return pd.Series(list(places.astype(np.int32)))
 
 
 def rebuild_by_content(cells6: DataFrame) -> DataFrame:
     """Reassign six forced-width cells to fields by what they look like.
 
-    The last list is categories and, with two lists or more, the first is authors.
-    The date is the first plausible year anywhere.  A publisher is short, without
-    digits, and likeliest in its own place.  A missing or long title gives way to the
-    shorter of the first two texts; the longest text left over is the description.
-    Lists become ``; ``-separated.
+    Every cell earns points for every field it could be, by its look and its place, and
+    the assignment with the highest sum is taken; a field that no cell fits is NULL.  A
+    last cell that holds surplus ones counts as the list that ends it, and the year in
+    it dates the record if no other cell does.
     """
     raw = [F.coalesce(strip(f"{f}_raw"), F.lit("")) for f in FIELDS]
-    cells = F.array(*[F.struct(F.lit(i).alias("at"), c.alias("text")) for i, c in enumerate(raw)])
-    size, text = (lambda c: F.length(c["text"])), (lambda c: (c["text"] != "") & ~_is_list(c["text"]))
-    lists = F.transform(F.filter(cells, lambda c: _is_list(c["text"])), lambda c: c["text"])
-    places = F.array(*map(F.lit, _PUBLISHER_PLACES))
-    publisher = _choose(cells, lambda c: text(c) & F.array_contains(places, c["at"]) & (size(c) <= LONG_NAME)
-                        & ~c["text"].rlike("\\p{Nd}"), lambda c: F.array_position(places, c["at"]))
-    shorter = _choose(cells, lambda c: text(c) & (c["at"] < 2) & first_year(c["text"]).eqNullSafe(first_year(F.lit(""))), size)
-    keep_title = (raw[0] != "") & (F.length(raw[0]) < LONG_TEXT)
-    staged = cells6.withColumns({
-        "_cells": cells, "_title": F.when(keep_title, raw[0]).otherwise(F.coalesce(shorter, raw[0])),
-        "_pub": F.coalesce(publisher, F.lit("")), "_cat": F.coalesce(F.try_element_at(lists, F.lit(-1)), F.lit("")),
-        "_auth": F.when(F.size(lists) >= 2, F.get(lists, 0)).otherwise(F.lit(""))})
-    left = _choose(F.col("_cells"), lambda c: text(c) & (size(c) >= LONG_TEXT)
-                   & ~c["text"].isin(F.col("_title"), F.col("_pub")), lambda c: -size(c))
-    joined = lambda c: F.when(F.col(c) != "", semicolon_list(F.col(c))).otherwise(F.lit(""))
-    return staged.select(
-        "file", "line_no", F.col("_title").alias("title"), F.coalesce(left, raw[1]).alias("description"),
-        joined("_auth").alias("authors"), F.col("_pub").alias("publisher"), first_year(*raw).alias("publisheddate"),
-        joined("_cat").alias("categories"))
+    surplus = F.regexp_extract(raw[-1], "(?s),\\s*(\\[[^\\[\\]]*\\])\\z", 1)
+    staged = cells6.select("file", "line_no", F.array(*raw[:-1], F.when(surplus != "", surplus).otherwise(raw[-1])).alias("cells"),
+                           F.when(surplus != "", first_year(raw[-1])).alias("spare_year"))
+    staged = staged.withColumn("looks", F.transform("cells", look))
+
+    def earned(field: str, place: int, cell: int) -> Column:
+        seen, home = F.get("looks", cell), {0: AT_HOME, 1: NEXT_DOOR}.get(abs(place - cell), 0.0)
+        worth = F.lit(0.0)
+        for name, points in LOOKS[field].items():
+            worth = F.when(seen == name, points + home).otherwise(worth)
+        return worth
+
+    scores = F.array(*[earned(field, place, cell) for place, field in enumerate(FIELDS) for cell in range(len(FIELDS))])
+    placed = staged.withColumn("places", F.pandas_udf(best_places, "array<int>")(scores))
+    found = {f: F.get("cells", F.nullif(F.get("places", i), F.lit(-1))) for i, f in enumerate(FIELDS)}
+    date = found["publisheddate"]
+    found["publisheddate"] = F.nullif(F.coalesce(F.when(date.rlike(PARTIAL_DATE), date), F.nullif(first_year(date), F.lit("")),
+                                                   "spare_year"), F.lit(""))
+    return placed.select("file", "line_no", *[v.alias(f) for f, v in found.items()])

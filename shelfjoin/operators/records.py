@@ -73,13 +73,13 @@ def _compose_before(df: DataFrame, part: list[str], order: str, f0: str, f1: str
     }).drop("_fb", "_lc")
 
 
-def line_states(lines: DataFrame) -> DataFrame:
-    """Lines with ``state_in`` / ``state_out`` (1 = inside a quoted cell) and ``rec_start``.
+def line_states(effects: DataFrame) -> DataFrame:
+    """Rows of :func:`_line_effect` with ``state_in`` / ``state_out`` (1 = inside a quoted cell) and ``rec_start``.
 
     ``rec_start`` is the line number where the line's CSV record begins.
     """
     # Within-block composition for both possible block entry states.
-    eff = _compose_before(_line_effect(lines), ["file", "block"], "line_no", "f0", "f1", "in")
+    eff = _compose_before(effects, ["file", "block"], "line_no", "f0", "f1", "in")
     eff = eff.withColumns({
         "out0": F.when(F.col("in0") == 0, F.col("f0")).otherwise(F.col("f1")),
         "out1": F.when(F.col("in1") == 0, F.col("f0")).otherwise(F.col("f1")),
@@ -112,7 +112,7 @@ def records(lines: DataFrame) -> DataFrame:
     return is dropped and lines of one record are joined by newlines.
     ``closed`` is false when the record ends inside an unclosed quote.
     """
-    st = line_states(lines)
+    st = line_states(_line_effect(lines))
     single = (st.where((F.col("state_in") == 0) & (F.col("state_out") == 0))
               .select("file", "line_no", F.col("text").alias("record"), F.lit(True).alias("closed")))
     multi = (st.where((F.col("state_in") == 1) | (F.col("state_out") == 1))
@@ -166,38 +166,52 @@ def fit_width_truncate(recs: DataFrame, n: int = 6) -> DataFrame:
     return body.select("file", "line_no", *[F.get(c, i).alias(FIELDS[i]) for i in range(n)])
 
 
-def width_histogram(recs: DataFrame) -> DataFrame:
-    """Records per number of cells (a blank line has none)."""
-    return recs.groupBy(F.size(raw_cells(F.col("record"))).cast("bigint").alias("n_cells")).agg(
-        F.count(F.lit(1)).alias("records"))
+def _separators(text: Column) -> tuple[Column, Column]:
+    """Commas of a line that end a cell, when it is entered outside and inside a quoted cell."""
+    count = lambda rest: F.size(F.regexp_extract_all(rest, F.lit(_CELL_FIND), F.lit(1)))
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    quoted, after = F.contains(text, F.lit('"')), F.regexp_extract(text, f'(?s)^{_QBODY}"[^,]*(.*)\\z', 1)
+    return (F.when(quoted, count(F.concat(F.lit(","), text)) - 1).otherwise(commas),
+            F.when(quoted, count(after)).otherwise(0))
 
 
-def width_summary(recs: DataFrame, n: int = 6) -> DataFrame:
-    """Records with exactly, fewer than and more than ``n`` cells."""
-    size = F.size(raw_cells(F.col("record")))
-    return recs.agg(F.count_if(size == n).alias("exact"), F.count_if(size < n).alias("fewer"),
-                    F.count_if(size > n).alias("more"))
+def record_widths(lines: DataFrame) -> DataFrame:
+    """``(file, line_no, width)``: the cells of every CSV record, a blank line having none.
 
+    Cells are counted per line and added up, so no record is put together: a quote that
+    never closes makes the rest of its file one record, however long.
+    """
+    effects = _line_effect(lines)
+    outside, inside = _separators(F.col("text"))
+    effects = effects.select("file", "line_no", "block", "f0", "f1", outside.alias("outside"), inside.alias("inside"),
+                             (F.col("text") == "").alias("blank"))
+    ends = F.when(F.col("state_in") == 0, F.col("outside")).otherwise(F.col("inside"))
+    return line_states(effects).groupBy("file", F.col("rec_start").alias("line_no")).agg(
+        (F.sum(ends) + F.when(F.bool_and("blank") & (F.count(F.lit(1)) == 1), 0).otherwise(1)).alias("width"))
 
-class WidthError(ValueError):
-    """A record of the wrong width: the whole load is refused."""
 
+def width_histogram(widths: DataFrame) -> DataFrame:
+    """Records of :func:`record_widths` per number of cells."""
+    return widths.groupBy(F.col("width").alias("n_cells")).agg(F.count(F.lit(1)).alias("records"))
 
-def load_by_position(recs: DataFrame, columns: list[str], blank_cells: int = 1) -> DataFrame:
-    """Records after each header mapped by position onto ``columns``; any other width aborts.
 
-    Checked with one aggregate before anything is written: on a bad record
-    this raises :class:`WidthError` and nothing is returned.  A blank line
-    counts as a record of ``blank_cells`` cells.
-    """
-    body = recs.where(F.col("line_no") != 1)
+def width_summary(widths: DataFrame, n: int = 6) -> DataFrame:
+    """Records of :func:`record_widths` with exactly, fewer than and more than ``n`` cells."""
+    size = F.col("width")
+    return widths.agg(F.count_if(size == n).alias("exact"), F.count_if(size < n).alias("fewer"),
+                      F.count_if(size > n).alias("more"))
+
+
+def refused_records(lines: DataFrame, width: int) -> DataFrame:
+    """Records behind each file's first one that don't have ``width`` cells; a blank line counts as one cell."""
+    found = record_widths(lines).where("line_no != 1").withColumn("width", F.greatest("width", F.lit(1)).cast("bigint"))
+    return found.where(F.col("width") != width)
+
+
+def load_by_position(recs: DataFrame, columns: list[str]) -> DataFrame:
+    """Records behind each file's first one, their cells mapped by position onto ``columns``."""
     c = cells_with_nulls(F.col("record"))
-    width = F.when(F.col("record") == "", F.lit(blank_cells)).otherwise(F.size(c))
-    bad = body.where((width != len(columns)) | ~F.col("closed")).select("file", "line_no").limit(1).collect()
-    if bad:
-        raise WidthError(f"record at {bad[0]['file']} line {bad[0]['line_no']} "
-                         f"does not have {len(columns)} cells")
-    return body.select(*[F.get(c, i).alias(name) for i, name in enumerate(columns)])
+    return recs.where("line_no != 1").select(*[F.get(c, i).alias(name) for i, name in enumerate(columns)])
 
 
 def _listish(c: Column) -> Column:

@@ -9,7 +9,7 @@ from ..functions.text import strip
 from ..operators import lines as ln
 from ..operators import parsers, repair
 from ..operators import records as rec
-from ..session import run_dir, stable_dir
+from ..session import materialize, run_dir, stable_dir
 from ..sources import files
 from ..sources.tables import l1_lines
 from ..streaming import jobs as streams
@@ -76,12 +76,12 @@ def fit_width_truncate(spark: SparkSession, root: str) -> DataFrame:
 
 def width_histogram(spark: SparkSession, root: str) -> DataFrame:
     """CSV records counted by number of cells."""
-    return rec.width_histogram(_records(spark, root))
+    return rec.width_histogram(rec.record_widths(l1_lines(spark, root)))
 
 
 def width_summary(spark: SparkSession, root: str) -> DataFrame:
     """CSV records with exactly, fewer than and more than six cells."""
-    return rec.width_summary(_records(spark, root))
+    return rec.width_summary(rec.record_widths(l1_lines(spark, root)))
 
 
 def realign_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -89,24 +89,31 @@ def realign_cells(spark: SparkSession, root: str) -> DataFrame:
     return rec.realign_cells(l1_lines(spark, root))
 
 
+def load_lines(lines: DataFrame, columns: list[str], path: str) -> DataFrame:
+    """Load CSV lines by position into the table ``path`` if every record has one cell per column.
+
+    Returns the records that don't, as ``(file, line_no, width)``; with any of these, nothing is written.
+    """
+    refused = materialize(rec.refused_records(lines, len(columns)))
+    if not refused.take(1):
+        rec.load_by_position(rec.records(lines), columns).write.parquet(path)
+    return refused
+
+
 def load_csv_failfast(spark: SparkSession, root: str) -> DataFrame:
-    """Load the delivery files by position into six text columns; a record of wrong width aborts.
+    """Load the delivery files by position into six text columns, or report every record of another width.
 
-    The delivered files hold such records, so on them this raises
-    :class:`~shelfjoin.operators.records.WidthError` and writes nothing.
+    No rows mean that all records were loaded; with any refused record none is.
     """
-    loaded = rec.load_by_position(_records(spark, root), L1_FIELDS, blank_cells=1)
-    out = run_dir(spark, "load_csv_failfast") + "/l1_books"
-    loaded.write.parquet(out)
-    return spark.read.parquet(out)
+    return load_lines(l1_lines(spark, root), L1_FIELDS, f"{run_dir(spark, 'load_csv_failfast')}/l1_books")
 
 
 def clean_and_load_l1(spark: SparkSession, root: str) -> DataFrame:
     """Write the reviewed file (each line flagged ``1,``/``0,``), then load it by position.
 
-    Returns the reviewed lines.  The load reads the reviewed files back as
-    CSV records of seven cells; a record of another width refuses the whole
-    load, which is recorded in ``load_status`` beside the reviewed files.
+    Returns the reviewed lines.  The load reads the reviewed files back as CSV records
+    of seven cells.  Beside the reviewed files, ``l1_books`` holds the typed rows if all
+    records fit, ``refused`` the records that don't, and ``load_status`` says which it was.
     """
     out = run_dir(spark, "clean_and_load_l1")
     reviewed = ln.reviewed_lines(l1_lines(spark, root))
@@ -114,13 +121,13 @@ def clean_and_load_l1(spark: SparkSession, root: str) -> DataFrame:
     back = files.read_numbered_lines(spark, f"{out}/reviewed", per_folder=True)
     back = back.select(F.url_decode(F.regexp_extract("file_path", "file=([^/]+)$", 1)).alias("file"),
                        "line_no", "line")
-    try:
-        loaded = rec.load_by_position(rec.records(back), ["correct_flag", *L1_FIELDS], blank_cells=1)
-        typed = loaded.select((F.col("correct_flag") == "1").alias("correct"), *L1_FIELDS)
-        typed.write.parquet(f"{out}/l1_books")
-        status = "loaded"
-    except rec.WidthError as err:
-        status = f"refused: {err}"
+    refused = load_lines(back, ["correct_flag", *L1_FIELDS], f"{out}/untyped")
+    refused.write.parquet(f"{out}/refused")
+    n_refused = refused.count()
+    if not n_refused:
+        loaded = spark.read.parquet(f"{out}/untyped")
+        loaded.select((F.col("correct_flag") == "1").alias("correct"), *L1_FIELDS).write.parquet(f"{out}/l1_books")
+    status = f"refused: {n_refused} records of another width" if n_refused else "loaded"
     spark.createDataFrame([(status,)], "status string").write.json(f"{out}/load_status")
     return reviewed
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfjoin.operators import lines as ln
 from shelfjoin.operators import parsers
 from shelfjoin.operators import records as rec
+from shelfjoin.plans import delivery
 
 HEADER = "Title,description,authors,publisher,publishedDate,categories"
 # Made-up catalog lines, each showing one kind of damage.
@@ -87,9 +92,10 @@ def test_records_across_blocks(spark, monkeypatch):
 def test_width_histogram_and_fit(spark):
     df = _lines(spark, [HEADER, *GOLDEN.values(), ""])
     recs = rec.records(df)
-    widths = {r.n_cells: r.records for r in rec.width_histogram(recs).collect()}
+    counted = rec.record_widths(df)
+    widths = {r.n_cells: r.records for r in rec.width_histogram(counted).collect()}
     assert widths == {6: 6, 8: 1, 7: 1, 5: 1, 1: 1, 0: 1}
-    s = rec.width_summary(recs).first()
+    s = rec.width_summary(counted).first()
     assert (s.exact, s.fewer, s.more) == (6, 3, 2)
     merged = {r.line_no: r for r in rec.fit_width_merge(recs).collect()}
     assert merged[4].categories_raw == "Ltd,1987,['Poetry']" and merged[7].categories_raw == ""
@@ -97,17 +103,30 @@ def test_width_histogram_and_fit(spark):
     assert 1 not in cut and cut[7].categories is None and cut[4].categories == "Ltd"
 
 
-def test_load_by_position_refuses_wrong_width(spark):
-    good = _lines(spark, [HEADER, GOLDEN["a"], GOLDEN["b"]])
-    rows = {r.title: r for r in rec.load_by_position(rec.records(good), rec.FIELDS).collect()}
+def test_widths_equal_python_csv(spark, data_root, monkeypatch):
+    monkeypatch.setattr(rec, "BLOCK", 3)
+    for name in ("sf0.001", "odd"):
+        lines = spark.read.parquet(os.path.join(data_root, name, "l1_lines.parquet"))
+        texts: dict = {}
+        for r in lines.orderBy("file", "line_no").collect():
+            texts.setdefault(r.file, []).append(r.line.removesuffix("\r"))
+        expected = sorted((file, len(row)) for file, rows in texts.items() for row in _python_records(rows))
+        assert sorted((r.file, r.width) for r in rec.record_widths(lines).collect()) == expected
+
+
+def test_load_takes_all_records_or_reports_every_refused_one(spark, scratch_dir):
+    good = _lines(spark, [HEADER, GOLDEN["a"], GOLDEN["b"], 'Tin,"two', 'lines",[],,,""'])
+    assert delivery.load_lines(good, rec.FIELDS, f"{scratch_dir}/good").collect() == []
+    rows = {r.title: r for r in spark.read.parquet(f"{scratch_dir}/good").collect()}
     assert rows["Maps, Old"].publisher is None and rows["Maps, Old"].description == 'He said "go"'
-    bad = _lines(spark, [HEADER, GOLDEN["a"], ""])
-    try:
-        rec.load_by_position(rec.records(bad), rec.FIELDS)
-    except rec.WidthError:
-        pass
-    else:
-        raise AssertionError("a blank line must refuse the load")
+    assert rows["Tin"].description == "two\nlines" and rows["Tin"].categories == "" and len(rows) == 3
+
+    # Made-up damage: a blank line, surplus cells, and a quote that runs to the end of its file, past the header of none other.
+    bad = _lines(spark, [HEADER, GOLDEN["a"], "", GOLDEN["c"], 'a,"never', *["closed,,,,,,"] * 50], "bad")
+    late = _lines(spark, [HEADER, GOLDEN["a"], 'a,b,c,d,e,"six', "cells"], "late")
+    refused = delivery.load_lines(good.union(bad).union(late), rec.FIELDS, f"{scratch_dir}/bad")
+    assert sorted(map(tuple, refused.collect())) == [("bad", 3, 1), ("bad", 4, 8), ("bad", 5, 2)]
+    assert not os.path.exists(f"{scratch_dir}/bad")
 
 
 def test_realign_golden_lines(spark):
@@ -129,7 +148,6 @@ def test_hybrid_and_swap(spark):
 
 
 def test_grammar_agrees_with_python_re_on_delivered_lines(spark, data_root):
-    import os
     import re
 
     quoted = r'"[^"]*(?:""[^"]*)*"'
@@ -145,16 +163,35 @@ def test_grammar_agrees_with_python_re_on_delivered_lines(spark, data_root):
             assert got[(r.file, r.line_no)] == bool(grammar.match(r.line.strip())), r.line[:120]
 
 
-def test_rebuild_by_content_golden_lines(spark):
-    df = _lines(spark, [HEADER, GOLDEN["a"], GOLDEN["c"]])
+def test_rebuild_by_content(spark):
+    salt = ("Salt Roads", "A tale", "['Ada Stone']", "Fern Press", "1999", "['Fiction']")
+    long = "A long tale of salt and the old roads across the sea"
+    cases = {  # each made-up line with its fields once rebuilt
+        "Salt Roads,A tale,['Ada Stone'],Fern Press,1999,['Fiction']": salt,
+        "Salt Roads,A tale,['Ada Stone'],Fern Press,,1999": (*salt[:5], None),
+        "Salt Roads,['Ada Stone'],Fern Press,1999,['Fiction'],A tale": salt,
+        "Salt Roads,A tale,['Fiction'],Fern Press,1999,['Ada Stone']": salt,
+        f"{long},Salt Roads,['Ada Stone'],Fern Press,1999*,['Fiction']": ("Salt Roads", long, *salt[2:]),
+        "Salt Roads,A tale,['Ada Stone'],1999-05,Fern Press,['Fiction']": (*salt[:4], "1999-05", salt[5]),
+        "Salt Roads,A tale,['Ada Stone'],Fern,Ltd,1999,['Fiction']": (*salt[:3], "Fern", "1999", "['Fiction']"),
+        "Salt Roads,,,,,": ("Salt Roads", *[None] * 5),
+        "NaN,,['Ada Stone'],,NaN,": (None, None, "['Ada Stone']", None, None, None),
+        "": (None,) * 6,
+    }
+    df = _lines(spark, [HEADER, *cases])
     cells6 = rec.fit_width_merge(rec.records(df)).where(F.col("line_no") != 1)
-    got = {r.line_no: r for r in parsers.rebuild_by_content(cells6).collect()}
-    a, c = got[2], got[3]
-    assert (a.title, a.description, a.authors, a.publisher, a.publisheddate, a.categories) == (
-        "Salt Roads", "A tale", "['Ada Stone']", "Fern Press", "1999", "['Fiction']")
-    # One list only: it becomes categories; the first plausible publisher is the title cell.
-    assert (c.title, c.description, c.authors, c.publisher, c.publisheddate, c.categories) == (
-        "Tin Lanterns", "dark", "", "Tin Lanterns", "1987", "['Oz Pike']")
+    got = {r.line_no: tuple(r[f] for f in rec.FIELDS) for r in parsers.rebuild_by_content(cells6).collect()}
+    assert got == {i: fields for i, fields in enumerate(cases.values(), 2)}
+
+
+def test_assignment_has_the_highest_total():
+    rng = np.random.default_rng(1)
+    tables = np.where(rng.random((40, 6, 6)) < 0.5, 0, rng.integers(1, 9, (40, 6, 6))).astype(float)
+    places = parsers.best_places(pd.Series([t.ravel() for t in tables]))
+    for table, got in zip(tables, places):
+        best = max(sum(table[f, c] for f, c in enumerate(order)) for order in itertools.permutations(range(6)))
+        taken = [c for c in got if c >= 0]
+        assert len(set(taken)) == len(taken) and sum(table[f, c] for f, c in enumerate(got) if c >= 0) == best
 
 
 def test_cells_equal_python_csv_with_empty_and_very_many_cells(spark):

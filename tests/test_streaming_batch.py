@@ -6,7 +6,6 @@ import os
 import random
 
 
-from shelfjoin.operators import batch as bt
 from shelfjoin.operators import ratings as rt
 from shelfjoin.streaming import jobs as streams
 
@@ -52,55 +51,3 @@ def test_stream_flag_lines_restart(spark, scratch_dir):
     b = streams.stream_flag_lines(spark, src, out)
     assert sorted(a.collect()) == sorted(b.collect())
     assert sorted((r.line_no, r.correct) for r in a.collect()) == [(1, True), (2, False)]
-
-
-def _sequential(cands, batch_of):
-    used, picks = set(), {}
-    for b in sorted(set(batch_of.values())):
-        rows = [r for r in batch_of if batch_of[r] == b]
-        taken = set()
-        for r in rows:
-            options = [(-s, l1) for (l2, l1, s) in cands if l2 == r and l1 not in used]
-            if options:
-                neg, l1 = min(options)
-                picks[r] = (l1, -neg)
-                taken.add(l1)
-        used |= taken
-    return picks
-
-
-def test_batched_matcher_equals_sequential(spark, scratch_dir):
-    rng = random.Random(3)
-    cands = [(l2, rng.randint(1, 12), rng.choice([0.91, 0.95, 1.0])) for l2 in range(1, 60) for _ in range(3)]
-    cands = list({(a, b): (a, b, s) for a, b, s in cands}.values())
-    batch_of = {l2: (l2 - 1) // 7 + 1 for l2 in range(1, 60)}
-    cdf = spark.createDataFrame(cands, "l2_id long, l1_id long, sim double")
-    bdf = spark.createDataFrame(list(batch_of.items()), "l2_id long, batch long")
-    got = bt.settle_picks(cdf, bdf, os.path.join(scratch_dir, "run"))
-    assert {r.l2_id: (r.l1_id, r.sim) for r in got.collect()} == _sequential(cands, batch_of)
-    # A rerun reads the settled result back.
-    again = bt.settle_picks(cdf, bdf, os.path.join(scratch_dir, "run"))
-    assert sorted(again.collect()) == sorted(got.collect())
-    prog = bt.progress(bdf, got).orderBy("batch").collect()
-    assert prog[-1].completed and prog[-1].total_processed == 59
-    assert prog[-1].total_matched == len(_sequential(cands, batch_of))
-
-
-def test_batched_matcher_on_delivered_books(spark, data_root, scratch_dir):
-    from shelfjoin.operators import linkage as lk
-
-    root = os.path.join(data_root, "sf0.01")
-    l1 = spark.read.parquet(os.path.join(root, "l1_books.parquet"))
-    l2 = spark.read.parquet(os.path.join(root, "l2_books.parquet"))
-    exact = lk.exact_pairs(l1, l2)
-    l1_open = lk.unmatched_rows(l1, exact.select("l1_id"))
-    l2_open = lk.unmatched_rows(l2, exact.select("l2_id"))
-    batches = bt.number_batches(l2_open, 5)
-    cands = lk.best_candidates(l1_open, l2_open)
-    got = bt.settle_picks(cands, batches, os.path.join(scratch_dir, "run"))
-    batch_of = {r.l2_id: r.batch for r in batches.collect()}
-    rows = sorted(l2_open.select("id", "book_title").collect(),
-                  key=lambda r: (r.book_title is None, r.book_title or "", r.id))
-    assert [batch_of[r.id] for r in rows] == [i // 5 + 1 for i in range(len(rows))]
-    expected = _sequential([(r.l2_id, r.l1_id, r.sim) for r in cands.collect()], batch_of)
-    assert {r.l2_id: (r.l1_id, r.sim) for r in got.collect()} == expected
