@@ -18,70 +18,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import project_to
 from .ratings import orphan_ratings
 
-CATALOG_COLUMNS = ["origin", "isbn", "title", "authors", "description", "publisher",
-                   "publisheddate", "categories", "avg_rating"]
+CATALOG_SCHEMA = {c: "string" for c in ["origin", "isbn", "title", "authors", "description", "publisher",
+                                        "publisheddate", "categories"]} | {"avg_rating": "double"}
+CATALOG_COLUMNS = list(CATALOG_SCHEMA)
 ORIGINS = ["matched", "l1_only", "l2_only", "rating_only"]
+L2_NAMES = {"title": "book_title", "authors": "book_author"}  # catalog columns that L2 calls otherwise
 _L1_FIELDS = ["description", "publisher", "publisheddate", "categories"]
+_ROW = {"origin": "string", "l1_id": "bigint", "l2_id": "bigint", "isbn": "string"}
 
 
-def _null(dtype: str = "string") -> Column:
-    return F.lit(None).cast(dtype)
-
-
-def _l1_payload(l1: DataFrame) -> DataFrame:
-    return l1.select(F.col("id").alias("l1_id"), F.col("title").alias("l1_title"),
-                     F.col("authors").alias("l1_authors"), *_L1_FIELDS)
-
-
-def _l2_payload(l2: DataFrame) -> DataFrame:
-    return l2.select(F.col("id").alias("l2_id"), F.col("isbn").alias("l2_isbn"), "book_title", "book_author")
-
+def catalog_rows(ledger: DataFrame, isbns: DataFrame, averages: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """What each catalog row is made of: ``(origin, l1_id, l2_id, isbn)``, ``isbn`` for rating-only rows alone."""
+    parts = [ledger.where("authors_match").withColumn("origin", F.lit("matched")),
+             ledger.where(F.col("stage").isin("l1_only", "l2_only")).withColumn("origin", F.col("stage")),
+             orphan_ratings(averages, isbns).withColumn("origin", F.lit("rating_only"))]
+    if keep_rejected:
+        parts += [rejected_only(ledger, f"{side}_id").withColumn("origin", F.lit(f"{side}_only")) for side in ("l1", "l2")]
+    out = project_to(parts[0], _ROW)
+    for part in parts[1:]:
+        out = out.unionAll(project_to(part, _ROW))
+    return out
 
-def with_average(df: DataFrame, averages: DataFrame) -> DataFrame:
-    avg = averages.select(F.col("isbn").alias("_avg_isbn"), "avg_rating")
-    return df.join(avg, df["isbn"] == avg["_avg_isbn"], "left").drop("_avg_isbn")
 
+def attach_books(rows: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFrame) -> DataFrame:
+    """``rows`` of :func:`catalog_rows`, which may have more columns, with the catalog's columns.
 
-def l1_only_rows(ids: DataFrame, l1: DataFrame) -> DataFrame:
-    return ids.join(_l1_payload(l1), "l1_id").select(
-        F.lit("l1_only").alias("origin"), _null().alias("isbn"), F.col("l1_title").alias("title"),
-        F.col("l1_authors").alias("authors"), *_L1_FIELDS, _null("double").alias("avg_rating"))
+    Rows lacking a part would all meet on its NULL key, so a hash of the whole row spreads
+    them.  The long texts of L1 come last and move once.
+    """
+    more = [c for c in rows.columns if c not in _ROW]
 
+    def attach(df: DataFrame, part: DataFrame, key: str) -> DataFrame:
+        spread = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*df.columns))
+        return df.withColumn("_spread", spread).join(
+            part.withColumn("_spread", F.xxhash64(key)), ["_spread", key], "left").drop("_spread")
 
-def l2_only_rows(ids: DataFrame, l2: DataFrame, averages: DataFrame) -> DataFrame:
-    rows = ids.join(_l2_payload(l2), "l2_id").select(
-        F.lit("l2_only").alias("origin"), F.col("l2_isbn").alias("isbn"), F.col("book_title").alias("title"),
-        F.col("book_author").alias("authors"), *[_null().alias(c) for c in _L1_FIELDS])
-    return with_average(rows, averages).select(*CATALOG_COLUMNS)
+    listed = l2.select(F.col("id").alias("l2_id"), F.col("isbn").alias("l2_isbn"), "book_title", "book_author")
+    rated = attach(attach(rows, listed, "l2_id").withColumn("isbn", F.coalesce("l2_isbn", "isbn")), averages, "isbn")
+    books = l1.select(F.col("id").alias("l1_id"), "title", "authors", *_L1_FIELDS)
+    full = attach(rated, books, "l1_id")
+    return full.select(*more, "origin", "isbn", F.when(F.col("l2_id").isNotNull(), F.col("book_title")).otherwise(F.col("title")).alias("title"),
+                       F.when(F.col("l1_id").isNotNull(), F.col("authors")).otherwise(F.col("book_author")).alias("authors"),
+                       *_L1_FIELDS, "avg_rating")
 
 
 def build_catalog(ledger: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFrame,
                   keep_rejected: bool = False) -> DataFrame:
     """The unified catalog with an ``origin`` column naming its branch."""
-    confirmed = ledger.where(F.col("authors_match") == F.lit(True)).select("l1_id", "l2_id")
-    matched = (confirmed.join(_l1_payload(l1), "l1_id").join(_l2_payload(l2), "l2_id")
-               .select(F.lit("matched").alias("origin"), F.col("l2_isbn").alias("isbn"),
-                       F.col("book_title").alias("title"), F.col("l1_authors").alias("authors"),
-                       *_L1_FIELDS))
-    matched = with_average(matched, averages).select(*CATALOG_COLUMNS)
-
-    l1_only = l1_only_rows(ledger.where(F.col("stage") == "l1_only").select("l1_id"), l1)
-    l2_only = l2_only_rows(ledger.where(F.col("stage") == "l2_only").select("l2_id"), l2, averages)
+    return attach_books(catalog_rows(ledger, l2.select("isbn"), averages, keep_rejected), l1, l2, averages)
 
-    rating_only = orphan_ratings(averages, l2.select("isbn")).select(
-        F.lit("rating_only").alias("origin"), "isbn",
-        *[_null().alias(c) for c in ["title", "authors", *_L1_FIELDS]], "avg_rating")
 
-    parts = [matched, l1_only, l2_only, rating_only]
-    if keep_rejected:
-        parts += [l1_only_rows(rejected_only(ledger, "l1_id"), l1),
-                  l2_only_rows(rejected_only(ledger, "l2_id"), l2, averages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*CATALOG_COLUMNS))
-    return out
+def list_books(l1: DataFrame, l2: DataFrame) -> DataFrame:
+    """The listings of both catalogs in the catalog's columns, with ``source`` and ``id``; what a side lacks is NULL."""
+    schema = {"source": "string", "id": "bigint"} | {c: t for c, t in CATALOG_SCHEMA.items() if c != "origin"}
+    return project_to(l1.withColumn("source", F.lit("l1")), schema).unionAll(
+        project_to(l2.withColumn("source", F.lit("l2")), schema, L2_NAMES))
 
 
 def rejected_only(ledger: DataFrame, id_col: str) -> DataFrame:

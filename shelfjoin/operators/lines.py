@@ -7,7 +7,7 @@ over however many files there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS, strip
@@ -65,11 +65,15 @@ def quote_titles(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", F.when(fix, fixed).otherwise(line).alias("line"))
 
 
+def padded(c: str) -> Column:
+    """The stripped line, with a comma behind a short date that ends it."""
+    line = strip(c)
+    return F.when(line.rlike("/\\p{Nd}{2}\\z"), F.concat(line, F.lit(","))).otherwise(line)
+
+
 def pad_trailing_date(lines: DataFrame) -> DataFrame:
     """Append a comma to stripped lines ending in ``/`` and two digits."""
-    line = strip("line")
-    return lines.select("file", "line_no", F.when(line.rlike("/\\p{Nd}{2}\\z"), F.concat(line, F.lit(",")))
-                        .otherwise(line).alias("line"))
+    return lines.select("file", "line_no", padded("line").alias("line"))
 
 
 def mirror_lines(lines: DataFrame) -> DataFrame:

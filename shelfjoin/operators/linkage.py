@@ -35,6 +35,7 @@ from ..functions.text import (
     trigrams,
 )
 from ..session import materialize, write_table
+from .frames import project_to
 from .simjoin import similar_row_pairs
 
 LEDGER_COLUMNS = ["stage", "l1_id", "l2_id", "sim", "authors_match",
@@ -237,29 +238,31 @@ def link_catalogs(l1: DataFrame, l2: DataFrame, out_dir: str | None = None,
     ledger is materialised once, because every report reads it again.
     """
     found = match_catalogs(l1, l2, out_dir, threshold)
-    exact, fuzzy = found.exact, found.fuzzy
-    pairs = exact.select(
-        F.lit("exact").alias("stage"), "l1_id", "l2_id", "sim",
-        F.lit(True).alias("authors_match"),
-        F.lit(None).cast("string").alias("l1_author_clean"),
-        F.lit(None).cast("string").alias("l2_author_clean"),
-    ).unionByName(fuzzy.select(F.lit("fuzzy").alias("stage"), *LEDGER_COLUMNS[1:]))
-
-    l1_only = unmatched_rows(l1.select("id"), pairs.select("l1_id")).select(
-        F.lit("l1_only").alias("stage"), F.col("id").alias("l1_id"),
-        F.lit(None).cast("bigint").alias("l2_id"))
-    l2_only = unmatched_rows(l2.select("id"), pairs.select("l2_id")).select(
-        F.lit("l2_only").alias("stage"), F.lit(None).cast("bigint").alias("l1_id"),
-        F.col("id").alias("l2_id"))
-    nulls = {
-        "sim": F.lit(None).cast("double"),
-        "authors_match": F.lit(None).cast("boolean"),
-        "l1_author_clean": F.lit(None).cast("string"),
-        "l2_author_clean": F.lit(None).cast("string"),
-    }
-    ledger = pairs.unionByName(l1_only.withColumns(nulls)).unionByName(l2_only.withColumns(nulls))
-    ledger = _keeper(out_dir)(ledger.select(*LEDGER_COLUMNS), "ledger")
-    return Linkage(**vars(found), ledger=ledger)
+    return Linkage(**vars(found), ledger=_keeper(out_dir)(assemble_ledger(found.exact, found.fuzzy, l1, l2), "ledger"))
+
+
+def assemble_ledger(exact: DataFrame, fuzzy: DataFrame, l1: DataFrame, l2: DataFrame) -> DataFrame:
+    """The ledger of exact and fuzzy pairs, and of every book that is in none."""
+    schema = {c: t for c, t in zip(LEDGER_COLUMNS, ["string", "bigint", "bigint", "double", "boolean", "string", "string"])}
+    pairs = project_to(exact.withColumns({"stage": F.lit("exact"), "authors_match": F.lit(True)}), schema).unionAll(
+        project_to(fuzzy.withColumn("stage", F.lit("fuzzy")), schema))
+    l1_only, l2_only = (
+        project_to(unmatched_rows(side.select("id"), pairs.select(f"{name}_id")).withColumn("stage", F.lit(f"{name}_only")),
+                   schema, {f"{name}_id": "id"}) for name, side in (("l1", l1), ("l2", l2)))
+    return pairs.unionAll(l1_only).unionAll(l2_only)
+
+
+def relink_without(found: Matches, l1: DataFrame, l2_before: DataFrame) -> DataFrame:
+    """The ledger as it was when L2 held only ``l2_before``, from the pairs ``found`` with all of L2.
+
+    Pairs of the books that were there stay as they are.  Only L1 books whose exact
+    partners all came later were open to fuzzy matches before, so only these are linked.
+    """
+    kept = l2_before.select(F.col("id").alias("l2_id"))
+    exact, fuzzy = (pairs.join(kept, "l2_id", "left_semi") for pairs in (found.exact, found.fuzzy))
+    reopened = unmatched_rows(l1.join(found.exact.select(F.col("l1_id").alias("id")), "id", "left_semi"), exact.select("l1_id"))
+    more = confirm_authors(fuzzy_pairs(reopened, unmatched_rows(l2_before, exact.select("l2_id"))))
+    return assemble_ledger(exact, fuzzy.unionByName(more), l1, l2_before)
 
 
 def inherit_confirmation(ledger: DataFrame, l1_flags: DataFrame) -> DataFrame:

@@ -141,10 +141,13 @@ def _datish(c: Column) -> Column:
     return s.rlike(PARTIAL_DATE) | s.isin("NaN", "")
 
 
-def parse_hybrid(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_hybrid(lines: DataFrame, line_col: str = "line", whole_lists: bool = False) -> DataFrame:
     """First strategy that works: plain CSV with a date-like fifth cell, realignment, checked spans.
 
-    Lines that none can parse give six NULLs; ``parsed_by`` names the strategy.
+    Lines that none can parse give six NULLs; ``parsed_by`` names the strategy.  The first
+    two split a list that stands without quotes at its commas.  ``whole_lists`` is for
+    lines that may hold such lists: plain CSV then needs authors and categories to be
+    lists or missing, and checked spans go before realignment.
     """
     text = F.regexp_replace(line_col, "\r\\z", "")
     staged = lines.withColumns({"_plain": rec.cells(text), "_plain_closed": rec.closes_outside(text)})
@@ -152,10 +155,14 @@ def parse_hybrid(lines: DataFrame, line_col: str = "line") -> DataFrame:
     aligned = rec.realign(_parsed(staged, line_col), line_col)
     quoted = {f: F.col(f"_f.{f}") for f in FIELDS}
     quoted_ok = _checked(F.col("_f"))
-    by = (F.when(plain_ok, F.lit("csv")).when(F.col("ok"), F.lit("realign"))
+    realign_ok = F.col("ok")
+    if whole_lists:
+        plain_ok &= F.forall(F.array(F.get("_plain", 2), F.get("_plain", 5)), lambda c: _is_list(c) | strip(c).isin(MISSING))
+        realign_ok &= ~quoted_ok
+    by = (F.when(plain_ok, F.lit("csv")).when(realign_ok, F.lit("realign"))
           .when(quoted_ok, F.lit("spans")))
     fields = {
-        f: F.when(plain_ok, F.get(F.col("_plain"), i)).when(F.col("ok"), F.col(f)).when(quoted_ok, quoted[f])
+        f: F.when(plain_ok, F.get(F.col("_plain"), i)).when(realign_ok, F.col(f)).when(quoted_ok, quoted[f])
         for i, f in enumerate(FIELDS)
     }
     keep = [c for c in lines.columns if c not in FIELDS]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import digit_mask, shape_mask
+from ..session import materialize
 
 
 def _struct_rows(df: DataFrame, structs: list[Column]) -> DataFrame:
@@ -35,7 +36,7 @@ def _long(df: DataFrame, columns: list[str]) -> DataFrame:
         [], columns, "column_name", "value")
 
 
-def _digest(c: str) -> Column:
+def digest(c: str) -> Column:
     """A text that stands for ``c`` in a grouping: itself if short, else a digest, so long texts aren't shuffled."""
     text = F.col(c)
     return F.when(F.length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
@@ -52,7 +53,7 @@ def profile_columns(df: DataFrame, exclude: list[str] = (), numeric: list[str] =
     columns = [c for c in df.columns if c not in exclude]
     text_cols = [f.name for f in df.schema.fields
                  if f.name in columns and isinstance(f.dataType, T.StringType)]
-    counted = _long(df, columns).groupBy("column_name", _digest("value").alias("value"), F.length("value").alias("length")).agg(
+    counted = _long(df, columns).groupBy("column_name", digest("value").alias("value"), F.length("value").alias("length")).agg(
         F.count(F.lit(1)).alias("cnt"))
     is_text = F.col("column_name").isin(text_cols) if text_cols else F.lit(False)
     out = counted.groupBy("column_name").agg(
@@ -83,6 +84,41 @@ def profile_columns(df: DataFrame, exclude: list[str] = (), numeric: list[str] =
     return out.join(F.broadcast(numeric_rows), "column_name", "left")
 
 
+QUANTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
+
+def profile_numbers(df: DataFrame, column: str) -> DataFrame:
+    """``(column_name, statistic, value)``: count, zeros, exact quantiles and a histogram of whole-number bins.
+
+    Equal values are counted first.  Their ranks are running sums of the counts, within
+    ranges of values that tasks sort on their own, plus the totals of the ranges before.
+    A quantile lies between the two values at its place, in proportion.  NULLs don't
+    count; without values there are no bins, and quantiles are NULL.
+    """
+    value = F.col(column).cast("double")
+    counts = df.where(F.col(column).isNotNull()).groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.orderBy("v")).withColumn("part", F.spark_partition_id())
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    ranges = counts.groupBy("part").agg(F.sum("n").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("earlier"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    ranked = counts.withColumn("upto", upto).join(F.broadcast(ranges), "part").withColumn("upto", F.col("upto") + F.col("earlier"))
+
+    def at(place: Column) -> Column:
+        """The value that stands at ``place``, from 0, of all values in order."""
+        return F.max(F.when((place < F.col("upto")) & (place >= F.col("upto") - F.col("n")), F.col("v")))
+
+    parts = {"values": F.coalesce(F.sum("n"), F.lit(0)), "zeros": F.coalesce(F.sum(F.when(F.col("v") == 0, F.col("n"))), F.lit(0))}
+    for name, q in QUANTILES.items():
+        place = q * (F.col("total") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        parts[name] = low + (high - low) * F.max(place - F.floor(place))
+    rows = [F.struct(F.lit(name).alias("statistic"), v.cast("double").alias("value")) for name, v in parts.items()]
+    bins = counts.groupBy(F.floor("v").alias("bin")).agg(F.sum("n").cast("double").alias("value")).select(
+        F.concat(F.lit("bin "), F.col("bin").cast("string")).alias("statistic"), "value")
+    return _struct_rows(ranked, rows).unionAll(bins).select(F.lit(column).alias("column_name"), "statistic", "value")
+
+
 def profile_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null values of each column, ties by value in code point order.
 
@@ -90,7 +126,7 @@ def profile_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     only its own top ``k`` per column before the final shuffle.  Values are
     counted by digest; whole texts are fetched for the top ones alone.
     """
-    values = _long(df, columns).where(F.col("value").isNotNull()).withColumn("key", _digest("value"))
+    values = _long(df, columns).where(F.col("value").isNotNull()).withColumn("key", digest("value"))
     counted = values.groupBy("column_name", "key", F.left("value", F.lit(64)).alias("head")).agg(F.count(F.lit(1)).alias("n"))
     by_head = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("head"))
     top = counted.withColumn("rank", F.rank().over(by_head)).where(F.col("rank") <= k).select("column_name", "key", "n")
@@ -104,7 +140,7 @@ def profile_table(df: DataFrame, exclude: list[str] = ()) -> DataFrame:
     """Rows, repeated rows (rows minus distinct rows, NULL equal to NULL) and missing cells."""
     columns = [c for c in df.columns if c not in exclude]
     missing = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
-    keys = [_digest(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+    keys = [digest(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
             for f in df.schema.fields if f.name in columns]
     groups = df.select(*keys).groupBy(*columns).agg(F.count(F.lit(1)).alias("cnt"), F.first(missing).alias("m"))
     return groups.agg(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import rating_value, strip
 from ..operators import catalog as cat
 from ..operators import frames
 from ..operators import linkage as lk
 from ..operators import profile as prof
 from ..operators import ratings as rt
+from ..operators import works
 from ..session import run_dir, stable_dir, write_table
 from ..sources import files
 from ..sources.tables import l1_books, l2_books, l2_ratings
+from .delivery import L1_FIELDS, delivered_lines, repair_lines
 
 RATING_ISBN = "9798600412330"
 
@@ -99,19 +102,22 @@ def rating_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("after_left_join"))
 
 
-def build(spark: SparkSession, root: str, job: str, keep_rejected: bool = False) -> DataFrame:
-    """Link, average and assemble; writes the ledger, averages and catalog tables.
+def integrate(l1: DataFrame, l2: DataFrame, ratings: DataFrame, out: str, keep_rejected: bool = False) -> DataFrame:
+    """Link, average and assemble; writes the ledger, averages and catalog tables under ``out``.
 
-    The catalog is written with serial ids 1..n that follow the branch order
-    matched, l1_only, l2_only, rating_only.
+    The catalog is written with serial ids 1..n that follow the branch order matched,
+    l1_only, l2_only, rating_only.  Only book ids are numbered; texts are attached after.
     """
-    out = run_dir(spark, job)
-    l1, l2 = l1_books(spark, root), l2_books(spark, root)
     ledger = lk.link_catalogs(l1, l2, out_dir=out).ledger
-    averages = write_table(rt.rating_averages(l2_ratings(spark, root)), f"{out}/averages")
-    catalog = cat.build_catalog(ledger, l1, l2, averages, keep_rejected=keep_rejected)
-    numbered = frames.with_grouped_serial_id(catalog, cat.origin_rank(), "id")
-    return write_table(numbered.select("id", *cat.CATALOG_COLUMNS), f"{out}/catalog")
+    averages = write_table(rt.rating_averages(ratings), f"{out}/averages")
+    rows = cat.catalog_rows(ledger, l2.select("isbn"), averages, keep_rejected)
+    numbered = frames.with_grouped_serial_id(rows, cat.origin_rank(), "id")
+    return write_table(cat.attach_books(numbered, l1, l2, averages), f"{out}/catalog")
+
+
+def build(spark: SparkSession, root: str, job: str, keep_rejected: bool = False) -> DataFrame:
+    """The catalog of the books and ratings under ``root``, numbered."""
+    return integrate(l1_books(spark, root), l2_books(spark, root), l2_ratings(spark, root), run_dir(spark, job), keep_rejected)
 
 
 def integrate_catalogs(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +178,68 @@ def profile_catalog(spark: SparkSession, root: str) -> DataFrame:
     parts = [files.read_csv(spark, f"{out}/half={h}", schema) for h in (1, 2)]
     stacked = frames.concat_parts(*parts)
     return prof.profile_columns(stacked, exclude=["id"], numeric=["avg_rating"], with_numeric_stats=True)
+
+
+def project_to(spark: SparkSession, root: str) -> DataFrame:
+    """The listings of both catalogs in the unified catalog's columns."""
+    return cat.list_books(l1_books(spark, root), l2_books(spark, root))
+
+
+def merge_works(spark: SparkSession, root: str) -> DataFrame:
+    """One record per work: all listings that confirmed links connect, directly or through others."""
+    l1, l2 = l1_books(spark, root), l2_books(spark, root)
+    ledger = lk.link_catalogs(l1, l2, out_dir=run_dir(spark, "merge_works")).ledger
+    return works.merge_works(ledger.where("authors_match"), cat.list_books(l1, l2), l2_ratings(spark, root))
+
+
+def profile_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles, zeros and histogram of the single ratings and of the catalog's averages."""
+    ratings = l2_ratings(spark, root).select(rating_value("book_rating").alias("book_rating"))
+    return prof.profile_numbers(ratings, "book_rating").unionAll(
+        prof.profile_numbers(build(spark, root, "profile_ratings"), "avg_rating"))
+
+
+def compare_deliveries(l1: DataFrame, l2: DataFrame, l2_before: DataFrame, ratings: DataFrame, out: str) -> DataFrame:
+    """Catalog rows whose number of copies changes when L2 grows from ``l2_before`` to ``l2``.
+
+    Both catalogs are compared as book ids and short forms of the texts; whole texts are
+    fetched for the changed rows alone.
+    """
+    found = lk.match_catalogs(l1, l2, out)
+    averages = write_table(rt.rating_averages(ratings), f"{out}/averages")
+    after = lk.assemble_ledger(found.exact, found.fuzzy, l1, l2)
+    before = lk.relink_without(found, l1, l2_before)
+    rows = cat.catalog_rows(after, l2.select("isbn"), averages).withColumns({"before": F.lit(0), "after": F.lit(1)}).unionByName(
+        cat.catalog_rows(before, l2_before.select("isbn"), averages).withColumns({"before": F.lit(1), "after": F.lit(0)}))
+    rows = write_table(rows.withColumn("made_of", F.struct("l1_id", "l2_id", "isbn")), f"{out}/rows")
+
+    short = lambda books: books.select("id", *[prof.digest(c).alias(c) for c in books.columns if c not in ("id", "isbn", "correct")],
+                                       *[c for c in ("isbn",) if c in books.columns])
+    texts = [c for c in cat.CATALOG_COLUMNS if c != "avg_rating"]
+    copies = cat.attach_books(rows, short(l1), short(l2), averages).groupBy(*texts).agg(
+        F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after"), F.min("made_of").alias("made_of"))
+    changed = write_table(copies.where("copies_before != copies_after").select("origin", "made_of.*", "copies_before", "copies_after"),
+                          f"{out}/changed")
+    return cat.attach_books(changed, l1, l2, averages).select(*texts, "copies_before", "copies_after")
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows that the second half of the L2 list, as a new delivery, adds, removes or repeats."""
+    l2 = l2_books(spark, root)
+    out = run_dir(spark, "catalog_changes")
+    halves = write_table(files.split_halves(l2, "id"), f"{out}/l2_halves")
+    return compare_deliveries(l1_books(spark, root), l2, halves.where("half = 1").drop("half"), l2_ratings(spark, root), out)
+
+
+def catalog_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The unified catalog with the books of both L1 deliveries, repaired from their raw lines.
+
+    Lines that no strategy can parse are set aside in ``unparsed`` beside the catalog.
+    """
+    out = run_dir(spark, "catalog_from_files")
+    repaired = write_table(repair_lines(delivered_lines(spark, root)), f"{out}/repaired")
+    repaired.where("parsed_by = 'none'").select("source", "file", "line_no").write.parquet(f"{out}/unparsed")
+    known = lambda c: F.when(strip(c) != "NaN", F.col(c)).alias(c)
+    books = frames.with_serial_id(repaired.where("parsed_by != 'none'").select(*map(known, L1_FIELDS)), "id")
+    books = write_table(books, f"{out}/l1_books")
+    return integrate(books, l2_books(spark, root), l2_ratings(spark, root), out).select(*cat.CATALOG_COLUMNS)

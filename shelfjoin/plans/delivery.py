@@ -9,9 +9,9 @@ from ..functions.text import strip
 from ..operators import lines as ln
 from ..operators import parsers, repair
 from ..operators import records as rec
-from ..session import materialize, run_dir, stable_dir
+from ..session import materialize, run_dir, stable_dir, write_table
 from ..sources import files
-from ..sources.tables import l1_lines
+from ..sources.tables import l1_lines, table
 from ..streaming import jobs as streams
 
 L1_FIELDS = rec.FIELDS
@@ -192,12 +192,26 @@ def rebuild_by_content(spark: SparkSession, root: str) -> DataFrame:
     return parsers.rebuild_by_content(cells6)
 
 
+def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of both L1 deliveries, each with the name of its table as ``source``."""
+    parts = [table(spark, root, name).select(F.lit(name).alias("source"), "file", "line_no", "line") for name in ("l1_lines", "l1_late_lines")]
+    return parts[0].unionAll(parts[1])
+
+
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Six fields for every line but headers and blank ones; ``parsed_by`` names the strategy, 'none' if all failed.
+
+    Short trailing dates get a cell of their own, and swapped dates and categories change places.
+    """
+    body = lines.withColumn("line", ln.padded("line")).where((F.col("line_no") != 1) & (F.col("line") != ""))
+    parsed = repair.fix_swapped(parsers.parse_hybrid(body, whole_lists=True))
+    keys = [c for c in lines.columns if c != "line"]
+    return parsed.select(*keys, *L1_FIELDS, F.coalesce("parsed_by", F.lit("none")).alias("parsed_by"))
+
+
 def repair_l1_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Pad trailing short dates, parse by the hybrid strategy, fix swapped dates, write CSV."""
-    out = run_dir(spark, "repair_l1_lines") + "/l1_repaired"
-    padded = ln.pad_trailing_date(l1_lines(spark, root))
-    body = padded.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    parsed = parsers.parse_hybrid(body)
-    repaired = repair.fix_swapped(parsed).select("file", "line_no", *L1_FIELDS, "parsed_by")
-    files.write_csv(repaired, out)
+    """Both deliveries' lines repaired into records and written as CSV."""
+    out = run_dir(spark, "repair_l1_lines")
+    repaired = write_table(repair_lines(delivered_lines(spark, root)), f"{out}/records")
+    files.write_csv(repaired, f"{out}/l1_repaired")
     return repaired
