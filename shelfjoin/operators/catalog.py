@@ -73,7 +73,8 @@ def build_catalog(ledger: DataFrame, l1: DataFrame, l2: DataFrame, averages: Dat
 
 def list_books(l1: DataFrame, l2: DataFrame) -> DataFrame:
     """The listings of both catalogs in the catalog's columns, with ``source`` and ``id``; what a side lacks is NULL."""
-    schema = {"source": "string", "id": "bigint"} | {c: t for c, t in CATALOG_SCHEMA.items() if c != "origin"}
+    texts = ["isbn", "title", "description", "authors", "publisher", "publisheddate", "categories"]
+    schema = {"source": "string", "id": "bigint"} | {c: CATALOG_SCHEMA[c] for c in [*texts, "avg_rating"]}
     return project_to(l1.withColumn("source", F.lit("l1")), schema).unionAll(
         project_to(l2.withColumn("source", F.lit("l2")), schema, L2_NAMES))
 

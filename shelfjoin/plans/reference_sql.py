@@ -492,3 +492,52 @@ SELECT 'l2_only', b.isbn, b.book_title, b.book_author, NULL, NULL, NULL, NULL, v
   FROM rej2 JOIN l2_books b ON b.id = rej2.l2_id LEFT JOIN averages v ON v.isbn = b.isbn"""
 
 BY_QUERY["catalog_with_rejected"] = CATALOG_WITH_REJECTED
+
+LISTINGS_IN_CATALOG_COLUMNS = """
+SELECT 'l1' AS source, id, NULL AS isbn, title, description, authors, publisher, publisheddate, categories,
+       NULL::DOUBLE AS avg_rating FROM l1_books
+UNION ALL
+SELECT 'l2', id, isbn, book_title, NULL, book_author, NULL, NULL, NULL, NULL FROM l2_books"""
+
+RATING_STATISTICS = f"""WITH {_CATALOG},
+v AS (SELECT 'book_rating' AS column_name, {_RATING} AS x FROM l2_ratings
+      UNION ALL SELECT 'avg_rating', avg_rating FROM catalog_rated)
+SELECT column_name, 'values' AS statistic, count(x)::DOUBLE AS value FROM v GROUP BY ALL
+UNION ALL SELECT column_name, 'zeros', count(*) FILTER (WHERE x = 0) FROM v GROUP BY ALL
+""" + "".join(f"UNION ALL SELECT column_name, 'p{q}', quantile_cont(x, {q / 100}) FROM v GROUP BY ALL\n" for q in (5, 25, 50, 75, 95)) + """
+UNION ALL SELECT column_name, 'bin ' || floor(x)::BIGINT, count(*) FROM v WHERE x IS NOT NULL GROUP BY ALL"""
+
+_L1_TEXTS = ["description", "publisher", "publisheddate", "categories"]
+
+MERGED_WORKS = f"""WITH RECURSIVE {_LEDGER}, {_AVERAGES},
+links AS (SELECT 2 * l1_id AS a, 2 * l2_id + 1 AS b FROM ledger WHERE authors_match),
+either AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(n, m) AS (SELECT 2 * id, 2 * id FROM l1_books UNION SELECT 2 * id + 1, 2 * id + 1 FROM l2_books
+                UNION SELECT r.n, e.b FROM reach r JOIN either e ON e.a = r.m),
+works AS (SELECT n, min(m) AS w FROM reach GROUP BY n),
+one AS (SELECT w, min(id) AS l1_id, count(*) AS n_l1,
+               {", ".join(f"arg_min({c}, id) FILTER (WHERE {c} <> '') AS {c}" for c in ["title", "authors", *_L1_TEXTS])}
+        FROM works JOIN l1_books ON n = 2 * id GROUP BY w),
+two AS (SELECT w, min(id) AS l2_id, count(*) AS n_l2, count(DISTINCT isbn) AS n_isbns,
+               {", ".join(f"arg_min({c}, id) FILTER (WHERE {c} <> '') AS {c}" for c in ["isbn", "book_title", "book_author"])}
+        FROM works JOIN l2_books ON n = 2 * id + 1 GROUP BY w),
+rated AS (SELECT w, avg({_RATING}) AS avg_rating
+          FROM (SELECT DISTINCT w, isbn FROM works JOIN l2_books ON n = 2 * id + 1) JOIN l2_ratings USING (isbn) GROUP BY w)
+SELECT l1_id, l2_id, coalesce(n_l1, 0), coalesce(n_l2, 0), coalesce(n_isbns, 0), isbn, coalesce(book_title, title), description,
+       coalesce(authors, book_author), publisher, publisheddate, categories, avg_rating
+FROM one FULL JOIN two USING (w) LEFT JOIN rated USING (w)"""
+
+_BEFORE = _CATALOG.replace("l2_books", "first_half")
+CATALOG_CHANGES = f"""WITH
+earlier AS (WITH first_half AS (SELECT * FROM l2_books ORDER BY id LIMIT (SELECT count(*) // 2 FROM l2_books)), {_BEFORE}
+            SELECT {", ".join(_CATALOG_COLS)}, 1 AS b, 0 AS a FROM catalog_rated),
+later AS (WITH {_CATALOG} SELECT {", ".join(_CATALOG_COLS)}, 0 AS b, 1 AS a FROM catalog_rated)
+SELECT {", ".join(_CATALOG_COLS)}, sum(b)::BIGINT, sum(a)::BIGINT
+FROM (FROM earlier UNION ALL FROM later) GROUP BY ALL HAVING sum(a) <> sum(b)"""
+
+BY_QUERY.update({
+    "project_to": LISTINGS_IN_CATALOG_COLUMNS,
+    "profile_ratings": RATING_STATISTICS,
+    "merge_works": MERGED_WORKS,
+    "catalog_changes": CATALOG_CHANGES,
+})

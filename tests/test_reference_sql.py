@@ -46,6 +46,8 @@ JOBS = {
     "stream_rating_averages": delivery.stream_rating_averages,
     "confirm_authors_reverse": linkage.confirm_authors_reverse, "profile_catalog": catalog.profile_catalog,
     "catalog_with_rejected": catalog.catalog_with_rejected,
+    "project_to": catalog.project_to, "profile_ratings": catalog.profile_ratings,
+    "merge_works": catalog.merge_works, "catalog_changes": catalog.catalog_changes,
 }
 
 
