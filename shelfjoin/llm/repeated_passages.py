@@ -167,12 +167,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
         seeds = sketches.join(firsts.select("row"), "row", "left_semi").select("row", F.explode("seeds").alias("seed"))
         shared = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+        # What is looked up is written first: Spark can then split the rows of a very frequent key in the join.
+        shared = write_table(shared, f"{folder}/shared")
         wanted = seeds.join(shared, "seed").groupBy("row").agg(F.collect_list("seed").alias("seeds"))
         wanted = write_table(wanted.join(sketches.select("row", *key, "digest"), "row"), f"{folder}/seeds")
 
         stretches = write_table(_extend(docs.join(wanted.drop("digest"), key)), f"{folder}/stretches")
         earliest = stretches.groupBy("seed", "stretch").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-        repeated = (stretches.join(earliest.where("earliest < latest").drop("latest"), ["seed", "stretch"])
+        earliest = write_table(earliest.where("earliest < latest").drop("latest"), f"{folder}/earliest")
+        repeated = (stretches.join(earliest, ["seed", "stretch"])
                     .where("earliest < doc_id").groupBy("row").agg(F.collect_set("at").alias("starts")))
         starts = write_table(repeated.join(wanted.select("row", *key, "digest"), "row"), f"{folder}/starts")
         cut = write_table(_cut(docs.join(starts, key)).dropDuplicates(["doc_id", "digest"]), f"{folder}/cut")
