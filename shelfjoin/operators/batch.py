@@ -114,7 +114,7 @@ class RunLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _finished(self, name: str) -> list[str]:
+    def finished(self, name: str) -> list[str]:
         """Folders of the finished tables called ``name``."""
         jvm = self.spark.sparkContext._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/*/_SUCCESS")
@@ -123,7 +123,7 @@ class RunLog:
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table called ``name``, built and written unless an earlier run has finished it."""
-        found = self._finished(name)
+        found = self.finished(name)
         return self.spark.read.parquet(found[0]) if found else write_table(build(), f"{self.folder}/{name}/{uuid.uuid4().hex}")
 
     def commit(self, ledger: DataFrame, closed: DataFrame, status: DataFrame) -> None:
@@ -135,12 +135,12 @@ class RunLog:
 
     def status(self) -> DataFrame | None:
         """``(batch, processed, matched)`` of all committed batches, if any."""
-        found = self._finished("log")
+        found = self.finished("log")
         return self.spark.read.parquet(*found).select("batch", "processed", "matched") if found else None
 
     def table(self, name: str) -> DataFrame:
         """All committed rows of ``ledger`` or ``closed``."""
-        return self.spark.read.parquet(*[f"{self.folder}/{name}/{path.rsplit('/', 1)[1]}" for path in self._finished("log")])
+        return self.spark.read.parquet(*[f"{self.folder}/{name}/{path.rsplit('/', 1)[1]}" for path in self.finished("log")])
 
 
 @dataclass

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from ..functions.text import strip
 from ..operators import lines as ln
 from ..operators import parsers, repair
 from ..operators import records as rec
+from ..operators.batch import RunLog
 from ..session import materialize, run_dir, stable_dir, write_table
 from ..sources import files
-from ..sources.tables import l1_lines, table
+from ..sources.tables import l1_lines, table, table_files
 from ..streaming import jobs as streams
 
 L1_FIELDS = rec.FIELDS
@@ -132,17 +135,35 @@ def clean_and_load_l1(spark: SparkSession, root: str) -> DataFrame:
     return reviewed
 
 
+def stream_dir(spark: SparkSession, root: str, name: str, job: str) -> str:
+    """The progress folder of ``job`` over a table that grows by files.
+
+    It stays the same while all files seen by the last run are still there unchanged, so
+    new ones resume the stream.  If any was replaced or has gone, the stream starts anew.
+    """
+    log = RunLog(spark, stable_dir(spark, job, root, name))
+    now, seen = table_files(spark, root, name), log.finished("sources")
+    run, progress = 0, None
+    if seen:
+        past = spark.read.parquet(*seen)
+        run, progress = past.agg(F.max(F.struct("run", "progress")).alias("last")).select("last.*").first()
+        if past.where(F.col("run") == run).join(now, now.columns, "left_anti").take(1):
+            progress = None
+    progress = progress or uuid.uuid4().hex
+    now.withColumns({"run": F.lit(run + 1), "progress": F.lit(progress)}).write.parquet(f"{log.folder}/sources/{uuid.uuid4().hex}")
+    return f"{log.folder}/{progress}"
+
+
 def stream_flag_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines flagged as they arrive in a stream; a rerun resumes from its checkpoint."""
-    source = f"{root.rstrip('/')}/l1_lines.parquet"
-    out = streams.stream_flag_lines(spark, source, stable_dir(spark, "stream_flag_lines", source))
+    out = streams.stream_flag_lines(spark, f"{root.rstrip('/')}/l1_lines.parquet", stream_dir(spark, root, "l1_lines", "stream_flag_lines"))
     return out.select("file", "line_no", "correct", "line")
 
 
 def stream_rating_averages(spark: SparkSession, root: str) -> DataFrame:
     """Per-ISBN count and mean of numeric ratings kept over a stream of rating files."""
-    source = f"{root.rstrip('/')}/l2_ratings.parquet"
-    return streams.stream_rating_averages(spark, source, stable_dir(spark, "stream_rating_averages", source))
+    return streams.stream_rating_averages(spark, f"{root.rstrip('/')}/l2_ratings.parquet",
+                                          stream_dir(spark, root, "l2_ratings", "stream_rating_averages"))
 
 
 def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:

@@ -37,11 +37,16 @@ def l2_ratings(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "l2_ratings").select(*RATING_COLUMNS)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``(file_path, file_size, file_modification_time)`` of every file of a table that has rows."""
+    return table(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+
+
 def files_key(spark: SparkSession, root: str, *names: str) -> str:
     """A text that changes when the files of any of these tables do: their names, sizes or times."""
     keys = []
     for name in names:
-        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        found = table(spark, root, name).select(file.alias("f")).distinct()
-        keys.append(found.agg(F.count("f"), F.sum(F.xxhash64("f").cast("decimal(20,0)"))).first())
+        found = table_files(spark, root, name)
+        file = F.xxhash64(F.struct(*found.columns)).cast("decimal(20,0)")
+        keys.append(found.agg(F.count(F.lit(1)), F.sum(file)).first())
     return "/".join(f"{name}:{n}:{digest}" for name, (n, digest) in zip(names, keys))
