@@ -11,7 +11,7 @@ from ..operators import frames
 from ..operators import linkage as lk
 from ..operators import profile as prof
 from ..operators import ratings as rt
-from ..operators import works
+from ..operators import editions, readers, trends, updates, works
 from ..session import run_dir, stable_dir, write_table
 from ..sources import files
 from ..sources.tables import l1_books, l2_books, l2_ratings
@@ -231,6 +231,11 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     return compare_deliveries(l1_books(spark, root), l2, halves.where("half = 1").drop("half"), l2_ratings(spark, root), out)
 
 
+def parsed_books(repaired: DataFrame) -> DataFrame:
+    """The rows of ``repaired`` that some strategy parsed, with the field text NaN as NULL."""
+    return repaired.where("parsed_by != 'none'").withColumns({c: F.when(strip(c) != "NaN", F.col(c)) for c in L1_FIELDS})
+
+
 def catalog_from_files(spark: SparkSession, root: str) -> DataFrame:
     """The unified catalog with the books of both L1 deliveries, repaired from their raw lines.
 
@@ -239,7 +244,36 @@ def catalog_from_files(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "catalog_from_files")
     repaired = write_table(repair_lines(delivered_lines(spark, root)), f"{out}/repaired")
     repaired.where("parsed_by = 'none'").select("source", "file", "line_no").write.parquet(f"{out}/unparsed")
-    known = lambda c: F.when(strip(c) != "NaN", F.col(c)).alias(c)
-    books = frames.with_serial_id(repaired.where("parsed_by != 'none'").select(*map(known, L1_FIELDS)), "id")
+    books = frames.with_serial_id(parsed_books(repaired).select(*L1_FIELDS), "id")
     books = write_table(books, f"{out}/l1_books")
     return integrate(books, l2_books(spark, root), l2_ratings(spark, root), out).select(*cat.CATALOG_COLUMNS)
+
+
+def merge_late_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """L1 updated by its later delivery: gaps filled, new books added; written as the ``l1_books`` table of the run."""
+    late = delivered_lines(spark, root).where("source = 'l1_late_lines'")
+    out = run_dir(spark, "merge_late_delivery")
+    repaired = write_table(repair_lines(late), f"{out}/repaired")
+    return write_table(updates.merge_delivery(l1_books(spark, root), parsed_books(repaired)), f"{out}/l1_books")
+
+
+def ratings_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    """Listings and ratings per edition, however its ISBN is spelled.
+
+    Rows of both tables whose ISBN names no edition are set aside under ``no_edition``.
+    """
+    out = run_dir(spark, "ratings_by_edition")
+    books, ratings = l2_books(spark, root), l2_ratings(spark, root)
+    for name, rows in {"l2_books": books, "l2_ratings": ratings}.items():
+        rows.where(editions.isbn13("isbn").isNull()).write.parquet(f"{out}/no_edition/{name}")
+    return editions.ratings_by_edition(books, ratings)
+
+
+def similar_books(spark: SparkSession, root: str) -> DataFrame:
+    """For every rated book, the ten books whose readers overlap most with its own."""
+    return readers.similar_books(l2_ratings(spark, root))
+
+
+def catalog_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Books and average ratings of the unified catalog by category and decade, with subtotals and a total."""
+    return trends.catalog_trends(build(spark, root, "catalog_trends"))

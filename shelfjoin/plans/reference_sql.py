@@ -541,3 +541,53 @@ BY_QUERY.update({
     "merge_works": MERGED_WORKS,
     "catalog_changes": CATALOG_CHANGES,
 })
+
+
+def _weigh(x: str, weights: list[int]) -> str:
+    return "(" + " + ".join(f"(instr('0123456789X', substr({x}, {i}, 1)) - 1) * {w}" for i, w in enumerate(weights, 1)) + ")"
+
+
+def _editions(table: str) -> str:
+    return f"""(SELECT *, CASE
+    WHEN regexp_full_match(t, '97[89][0-9]{{10}}') AND {_weigh("t", [1, 3] * 6 + [1])} % 10 = 0 THEN t
+    WHEN regexp_full_match(u, '[0-9]{{9}}[0-9X]') AND {_weigh("u", list(range(10, 0, -1)))} % 11 = 0
+    THEN '978' || u[:9] || (10 - (38 + {_weigh("u", [3, 1] * 4 + [3])}) % 10) % 10 END AS isbn13
+  FROM (SELECT *, CASE WHEN length(t) = 9 THEN '0' || t ELSE t END AS u
+        FROM (SELECT *, replace(regexp_replace(isbn, '[-\\s]', '', 'g'), 'x', 'X') AS t FROM {table})))"""
+
+
+EDITION_RATINGS = f"""WITH
+listed AS (SELECT isbn13, arg_min(book_title, id) FILTER (WHERE book_title IS NOT NULL) AS title, count(*) AS n
+           FROM {_editions("l2_books")} WHERE isbn13 IS NOT NULL GROUP BY isbn13),
+rated AS (SELECT isbn13, count({_RATING}) AS n_ratings, avg({_RATING}) AS avg_rating
+          FROM {_editions("l2_ratings")} WHERE isbn13 IS NOT NULL GROUP BY isbn13)
+SELECT isbn13, title, coalesce(n, 0), coalesce(n_ratings, 0), avg_rating FROM listed FULL JOIN rated USING (isbn13)"""
+
+SIMILAR_BOOKS = """WITH reads AS (SELECT DISTINCT isbn, user_id FROM l2_ratings),
+sizes AS (SELECT isbn, count(*) AS n FROM reads GROUP BY isbn),
+pairs AS (SELECT a.isbn, b.isbn AS other, count(*) AS shared FROM reads a JOIN reads b USING (user_id)
+          WHERE a.isbn <> b.isbn GROUP BY ALL HAVING count(*) >= 2),
+scored AS (SELECT pairs.*, shared / (x.n + y.n - shared) AS similarity
+           FROM pairs JOIN sizes x USING (isbn) JOIN sizes y ON y.isbn = other)
+SELECT isbn, row_number() OVER (PARTITION BY isbn ORDER BY similarity DESC, other) AS rank, other, shared, similarity
+FROM scored QUALIFY rank <= 10"""
+
+_ITEM = r"""('([^'\\]|\\.)*'|"([^"\\]|\\.)*")""".replace("'", "''")
+CATALOG_TRENDS = f"""WITH {_CATALOG},
+books AS (SELECT avg_rating, CASE WHEN regexp_full_match(publisheddate, '[0-9]{{4}}(-[0-9]{{2}}){{0,2}}')
+                                  THEN publisheddate[:4]::INT // 10 * 10 END AS decade,
+                 CASE WHEN regexp_full_match(categories, '\\s*\\[\\s*{_ITEM}(\\s*,\\s*{_ITEM})*\\s*\\]\\s*', 's')
+                      THEN list_distinct(list_transform(regexp_extract_all(categories, '{_ITEM}', 0, 's'),
+                                                        lambda x: regexp_replace(x[2:-2], '\\\\(.)', '\\1', 'gs')))
+                      ELSE [NULL] END AS items FROM catalog_rated),
+each AS (SELECT unnest(items) AS category, decade, avg_rating FROM books)
+SELECT 'category_decade', category, decade, count(*), count(avg_rating), avg(avg_rating) FROM each GROUP BY category, decade
+UNION ALL SELECT 'category', category, NULL, count(*), count(avg_rating), avg(avg_rating) FROM each GROUP BY category
+UNION ALL SELECT 'decade', NULL, decade, count(*), count(avg_rating), avg(avg_rating) FROM books GROUP BY decade
+UNION ALL SELECT 'total', NULL, NULL, count(*), count(avg_rating), avg(avg_rating) FROM books"""
+
+BY_QUERY.update({
+    "ratings_by_edition": EDITION_RATINGS,
+    "similar_books": SIMILAR_BOOKS,
+    "catalog_trends": CATALOG_TRENDS,
+})

@@ -48,6 +48,8 @@ JOBS = {
     "catalog_with_rejected": catalog.catalog_with_rejected,
     "project_to": catalog.project_to, "profile_ratings": catalog.profile_ratings,
     "merge_works": catalog.merge_works, "catalog_changes": catalog.catalog_changes,
+    "ratings_by_edition": catalog.ratings_by_edition, "similar_books": catalog.similar_books,
+    "catalog_trends": catalog.catalog_trends,
 }
 
 
