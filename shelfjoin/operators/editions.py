@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,21 @@ from ..functions.text import PY_WHITESPACE, col
 from .ratings import rating_sums
 
 
-def _weighted(text: Column, weights: list[int]) -> Column:
-    """Sum of the digits of ``text`` times ``weights``; X counts as 10."""
-    digit = lambda i: F.instr(F.lit("0123456789X"), F.substr(text, F.lit(i), F.lit(1))) - 1
-    return sum((digit(i) * w for i, w in enumerate(weights, 1)), F.lit(0))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, not at each place where ``use`` has it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _weighted(digits: Column, weights: list[int]) -> Column:
+    """Sum of the digits of a text times ``weights``, one for each."""
+    digit = lambda number, place: F.call_function("div", number, F.lit(10 ** place)) % 10
+    return _once(digits.try_cast("bigint"), lambda number: sum(
+        (digit(number, place) * w for place, w in enumerate(reversed(weights))), F.lit(0)))
+
+
+def _check_digit(twelve: Column) -> Column:
+    """The last digit of the 13-digit ISBN that starts with these twelve."""
+    return ((10 - _weighted(twelve, [1, 3] * 6) % 10) % 10).cast("string")
 
 
 def isbn13(isbn: Column | str) -> Column:
@@ -23,14 +36,14 @@ def isbn13(isbn: Column | str) -> Column:
     """
     def resolve(text: Column) -> Column:
         ten = F.when(F.length(text) == 9, F.concat(F.lit("0"), text)).otherwise(text)
-        body = F.concat(F.lit("978"), F.substr(ten, F.lit(1), F.lit(9)))
-        check = (10 - _weighted(body, [1, 3] * 6) % 10) % 10
-        return (F.when(text.rlike(r"^97[89][0-9]{10}\z") & (_weighted(text, [1, 3] * 6 + [1]) % 10 == 0), text)
-                .when(ten.rlike(r"^[0-9]{9}[0-9X]\z") & (_weighted(ten, list(range(10, 0, -1))) % 11 == 0),
-                      F.concat(body, check.cast("string"))))
-
-    # An array of one element, so that the text is cleaned once and not at each use.
-    return F.get(F.transform(F.array(F.translate(col(isbn), "x-" + PY_WHITESPACE, "X")), resolve), F.lit(0))
+        first = lambda c, n: F.substr(c, F.lit(1), F.lit(n))
+        last = F.when(ten.endswith("X"), 10).otherwise(F.right(ten, F.lit(1)).try_cast("int"))
+        twelve = F.concat(F.lit("978"), first(ten, 9))
+        return (F.when(text.rlike(r"^97[89][0-9]{10}\z") & (F.right(text, F.lit(1)) == _check_digit(first(text, 12))), text)
+                .when(ten.rlike(r"^[0-9]{9}[0-9X]\z") & ((_weighted(first(ten, 9), list(range(10, 1, -1))) + last) % 11 == 0),
+                      F.concat(twelve, _check_digit(twelve))))
+
+    return _once(F.translate(col(isbn), "x-" + PY_WHITESPACE, "X"), resolve)
 
 
 def ratings_by_edition(books: DataFrame, ratings: DataFrame) -> DataFrame:

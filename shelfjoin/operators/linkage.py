@@ -84,60 +84,39 @@ def count_key_matches(l1: DataFrame, l2: DataFrame) -> DataFrame:
                               .cast("bigint").alias("pairs")))
 
 
-# Key groups whose pair count exceeds this are matched through author trigrams.
-HOT_KEY_PAIRS = 1_000_000
+# Groups that the L1 rows of one title are dealt to for authors without a trigram.
+SPREAD = 16
 
 
-def _char_grams(c) -> F.Column:
-    """Distinct three-character substrings of the lowercased text."""
-    low = F.lower(c)
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(low) - 2),
-                                        lambda i: F.substr(low, i, F.lit(3))))
+def _char_grams(text: F.Column) -> F.Column:
+    """Distinct three-character substrings of the lowercased text that hold no wildcard."""
+    runs = F.filter(F.split(F.lower(text), "[%_]"), lambda run: F.length(run) >= 3)
+    return F.array_distinct(F.flatten(F.transform(runs, lambda run: F.transform(
+        F.sequence(F.lit(1), F.length(run) - 2), lambda i: F.substr(run, i, F.lit(3))))))
 
 
-def exact_pairs(l1: DataFrame, l2: DataFrame, hot_key_pairs: int = HOT_KEY_PAIRS) -> DataFrame:
+def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
     """Stage one: equal clean title keys (empty keys too) and contained author.
 
-    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.  Most keys join
-    directly.  A key shared by many books on both sides (more than
-    ``hot_key_pairs`` row pairs) would make the author test quadratic, so
-    there an L2 author of three or more characters without wildcards joins
-    only the L1 rows whose lowercased authors text holds its rarest
-    trigram -- a contained author has all its trigrams in the haystack --
-    and every candidate is verified with the same containment test.
+    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.  A text that contains an author
+    has all of the author's trigrams, so books meet on their title key and the author's
+    rarest trigram, and the containment test follows.  Thus a title that very many books
+    share doesn't bring all of them together.  Authors too short for a trigram meet all
+    L1 rows of their title, in ``SPREAD`` groups.
     """
-    a, b = _l1_keys(l1), _l2_keys(l2)
-    contained = ilike_contains("authors", "book_author")
-    counts = (a.groupBy("k").agg(F.count(F.lit(1)).alias("na"))
-              .join(b.groupBy("k").agg(F.count(F.lit(1)).alias("nb")), "k"))
-    hot = counts.where(F.col("na") * F.col("nb") > hot_key_pairs).select("k", F.lit(True).alias("hot"))
-    if not hot.take(1):
-        # No key group is large enough to need the trigram route.
-        return a.join(b, "k").where(contained).select("l1_id", "l2_id", F.lit(1.0).alias("sim"))
-    a = a.join(hot, "k", "left")
-    b = b.join(hot, "k", "left")
-    cold = (a.where(F.col("hot").isNull()).drop("hot")
-            .join(b.where(F.col("hot").isNull()).drop("hot"), "k").where(contained))
-
-    a_hot, b_hot = a.where(F.col("hot")).drop("hot"), b.where(F.col("hot")).drop("hot")
-    plain = ~F.col("book_author").rlike("[%_\\\\]") & (F.length(F.lower("book_author")) >= 3)
-    b_other = b_hot.where(F.col("book_author").isNotNull() & ~plain)
-    b_plain = b_hot.where(F.col("book_author").isNotNull() & plain)
-    grams = a_hot.where(F.col("authors").isNotNull()).select(
-        "l1_id", "k", "authors", F.explode(_char_grams(F.col("authors"))).alias("g"))
-    freq = grams.groupBy("g").agg(F.count(F.lit(1)).alias("f"))
-    needle = b_plain.select("l2_id", "k", "book_author", F.explode(_char_grams(F.col("book_author"))).alias("g"))
-    rarest = (needle.join(freq, "g", "left").fillna(0, ["f"])
-              .groupBy("l2_id", "k", "book_author")
-              .agg(F.min(F.struct("f", "g")).alias("r"))
-              .select("l2_id", "k", "book_author", F.col("r.g").alias("g")))
-    via_grams = grams.join(rarest, ["k", "g"]).where(contained)
-    others = a_hot.join(b_other, "k").where(contained)
-    parts = [cold, via_grams, others]
-    out = parts[0].select("l1_id", "l2_id")
-    for p in parts[1:]:
-        out = out.unionByName(p.select("l1_id", "l2_id"))
-    return out.select("l1_id", "l2_id", F.lit(1.0).alias("sim"))
+    listed = _l2_keys(l2).where("k IS NOT NULL AND book_author IS NOT NULL")
+    books = _l1_keys(l1).where("authors IS NOT NULL").join(listed.select("k").distinct(), "k", "left_semi")
+    grams = books.select("l1_id", "k", "authors", F.explode(F.array_append(_char_grams(F.col("authors")), F.lit(""))).alias("g"))
+    counts = grams.where("g != ''").groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (listed.select("l2_id", "k", "book_author", F.explode_outer(_char_grams(F.col("book_author"))).alias("g"))
+              .join(counts, "g", "left").groupBy("l2_id", "k", "book_author")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)), F.coalesce("g", F.lit("")).alias("g"))).alias("r")))
+    part = lambda for_short: F.when(F.col("g") == "", for_short)
+    left = grams.withColumn("part", F.coalesce(part(F.pmod(F.xxhash64("l1_id"), F.lit(SPREAD))), F.lit(0)))
+    right = rarest.select("l2_id", "k", "book_author", F.col("r.g").alias("g")).withColumn("part", F.explode(
+        F.coalesce(part(F.sequence(F.lit(0), F.lit(SPREAD - 1))), F.array(F.lit(0)))))
+    return (left.join(right, ["k", "g", "part"]).where(ilike_contains("authors", "book_author"))
+            .select("l1_id", "l2_id", F.lit(1.0).alias("sim")))
 
 
 def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") -> DataFrame:

@@ -166,6 +166,30 @@ def fit_width_truncate(recs: DataFrame, n: int = 6) -> DataFrame:
     return body.select("file", "line_no", *[F.get(c, i).alias(FIELDS[i]) for i in range(n)])
 
 
+def columns_by_name(recs: DataFrame) -> DataFrame:
+    """The cells of all files under the names in their headers, whatever order each file has them in.
+
+    A file's header is its first record that isn't blank.  Names are matched without regard
+    to case; a column that a file lacks is NULL there, surplus cells are dropped.  A name
+    that a header repeats gets its position added, an empty one becomes ``column_<position>``.
+    """
+    recs = recs.where("record != ''")
+    found = recs.groupBy("file").agg(F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header"))
+    headers = found.select("file", "header_line", cells(F.col("header")).alias("written"))
+
+    def unique(name: Column, i: Column) -> Column:
+        again = F.exists(F.slice("written", F.lit(1), i), lambda earlier: F.lower(earlier) == F.lower(name))
+        return F.when((name == "") | again, F.concat_ws("_", F.when(name == "", "column").otherwise(name), i + 1)).otherwise(name)
+
+    headers = headers.select("file", "header_line", F.transform("written", unique).alias("names"))
+    # One row per column of the result, in the order of the first file that has it.
+    named = headers.select("file", F.posexplode("names").alias("pos", "name")).groupBy(F.lower("name").alias("key")).agg(
+        F.min(F.struct("file", "pos", "name")).alias("first")).orderBy("first").select("key", "first.name").collect()
+    keys = F.transform("names", F.lower)
+    rows = recs.join(headers, "file").where("line_no != header_line").select(keys.alias("keys"), cells_with_nulls(F.col("record")).alias("cells"))
+    return rows.select(*[F.get("cells", F.array_position("keys", c.key).cast("int") - 1).alias(c.name) for c in named])
+
+
 def _separators(text: Column) -> tuple[Column, Column]:
     """Commas of a line that end a cell, when it is entered outside and inside a quoted cell."""
     count = lambda rest: F.size(F.regexp_extract_all(rest, F.lit(_CELL_FIND), F.lit(1)))

@@ -167,17 +167,12 @@ def stream_rating_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """The delivery files, as written, read as CSV with a header and inferred column types.
+    """The delivery files, as written, read as CSV with headers and one inferred type per column.
 
-    Records of the wrong width are read permissively (missing cells NULL,
-    surplus cells dropped); ``NaN``, ``NA`` and similar tokens become NULL.
+    Columns are matched by name over the files.  Records of another width are read as far
+    as they go; ``NaN``, ``NA`` and similar tokens become NULL.
     """
-    found = _records(spark, root).where("record != ''")
-    header = found.where("line_no = 1").orderBy("file").select(rec.cells(F.col("record")).alias("names")).first()
-    names = header["names"] if header else L1_FIELDS
-    cells = found.where("line_no != 1").select(rec.cells_with_nulls(F.col("record")).alias("c"))
-    return files.infer_types(cells.select(*[
-        F.when(~F.get("c", i).isin(files.NA_TOKENS), F.get("c", i)).alias(name) for i, name in enumerate(names)]))
+    return files.infer_types(files.without_na(rec.columns_by_name(_records(spark, root))))
 
 
 def extract_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -51,17 +51,24 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     """Read CSV with inferred column types; ``NaN``, ``NA`` and similar tokens become NULL."""
     raw = (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
            .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
-    cleaned = raw.select(*[
-        F.when(F.col(c).isin(NA_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns
-    ])
-    return infer_types(cleaned)
+    return infer_types(without_na(raw))
+
+
+def _column(name: str) -> F.Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def without_na(df: DataFrame) -> DataFrame:
+    """Text columns with the tokens for missing values as NULL."""
+    return df.select(*[F.when(~_column(c).isin(NA_TOKENS), _column(c)).alias(c) for c in df.columns])
 
 
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to bigint, double or boolean when every non-null value fits."""
     checks = []
     for c in df.columns:
-        v = F.col(c)
+        v = _column(c)
         checks += [
             F.bool_and(v.isNull() | v.try_cast("bigint").isNotNull()).alias(f"{c}\x00long"),
             F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"{c}\x00double"),
@@ -72,13 +79,13 @@ def infer_types(df: DataFrame) -> DataFrame:
     out = []
     for c in df.columns:
         if flags.get(f"{c}\x00long"):
-            out.append(F.col(c).try_cast("bigint").alias(c))
+            out.append(_column(c).try_cast("bigint").alias(c))
         elif flags.get(f"{c}\x00double"):
-            out.append(F.col(c).try_cast("double").alias(c))
+            out.append(_column(c).try_cast("double").alias(c))
         elif flags.get(f"{c}\x00bool"):
-            out.append((F.lower(F.col(c)) == "true").alias(c))
+            out.append((F.lower(_column(c)) == "true").alias(c))
         else:
-            out.append(F.col(c))
+            out.append(_column(c))
     return df.select(*out)
 
 

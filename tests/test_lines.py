@@ -229,3 +229,14 @@ def test_span_parsers_on_dirty_lines(spark):
     assert bracketed[3][4] == "" and bracketed[5] == ("no lists", "here", "", "", "", "") and 9 not in bracketed
     assert bracketed[6] == ("Tin", "dark, cold, Fern, 1987", "", "", "", "['Oz Pike']")
     assert fields(parsers.extract_fields(df))[4][2] == "'Ada Stone'"
+
+
+def test_files_with_differing_headers_load_by_name(spark):
+    from shelfjoin.sources import files
+    texts = {"a": ["Title,year,,v.1,title", "Salt,1999,x,2,again", "NaN,2001"], "b": ["", "pages,YEAR,title", '7,2003,"Sea, far",surplus', "8,n/a,"]}
+    lines = spark.createDataFrame([(f, i, t) for f, ts in texts.items() for i, t in enumerate(ts, 1)], "file string, line_no long, line string")
+    got = files.infer_types(files.without_na(rec.columns_by_name(rec.records(lines))))
+    assert got.dtypes == [("Title", "string"), ("year", "bigint"), ("column_3", "string"), ("v.1", "bigint"), ("title_5", "string"), ("pages", "bigint")]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("Salt", 1999, "x", 2, "again", None), (None, 2001, None, None, None, None),
+        ("Sea, far", 2003, None, None, None, 7), (None, None, None, None, None, 8)], key=str)

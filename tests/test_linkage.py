@@ -99,13 +99,12 @@ def test_count_key_matches(spark):
     assert lk.count_key_matches(l1, l2).first().pairs == 5
 
 
-def test_hot_key_path_equals_plain_join(spark, data_root):
-    import os
-    root = os.path.join(data_root, "odd")
-    l1 = spark.read.parquet(f"{root}/l1_books.parquet")
-    l2 = spark.read.parquet(f"{root}/l2_books.parquet")
-    # Every key treated as hot exercises the trigram path on all rows.
-    hot = {(r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2, hot_key_pairs=0).collect()}
-    cold = {(r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2, hot_key_pairs=10 ** 18).collect()}
-    assert hot == cold and len(hot) > 0
-    assert lk.exact_pairs(l1, l2, hot_key_pairs=0).count() == lk.exact_pairs(l1, l2, hot_key_pairs=10 ** 18).count()
+def test_exact_pairs_equal_plain_join(spark):
+    authors = ["Ada Lovelace", "ada", "LOVELACE, Ada", "A%", "da_Lo", "_", "", None, "100% Ada", "a\\b", "Li", "ΑΣ", "Ada\nLi", "%%%", "zzz"]
+    l1 = spark.createDataFrame([(i, t, a) for i, (t, a) in enumerate((t, a) for t in ["One", "!", None] for a in authors)],
+                               "id long, title string, authors string")
+    l2 = l1.selectExpr("id + 1000 AS id", "title AS book_title", "authors AS book_author")
+    plain = lk.join_on_key(l1, l2, lk.alnum_key).join(l1.selectExpr("id AS l1_id", "authors"), "l1_id").join(
+        l2.selectExpr("id AS l2_id", "book_author"), "l2_id").where(lk.ilike_contains("authors", "book_author"))
+    expected = sorted((r.l1_id, r.l2_id) for r in plain.collect())
+    assert sorted((r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2).collect()) == expected and len(expected) > 60
