@@ -104,8 +104,10 @@ def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
     share doesn't bring all of them together.  Authors too short for a trigram meet all
     L1 rows of their title, in ``SPREAD`` groups.
     """
-    listed = _l2_keys(l2).where("k IS NOT NULL AND book_author IS NOT NULL")
-    books = _l1_keys(l1).where("authors IS NOT NULL").join(listed.select("k").distinct(), "k", "left_semi")
+    books = _l1_keys(l1).where("authors IS NOT NULL").select("l1_id", "k", "authors")
+    listed = _l2_keys(l2).where("book_author IS NOT NULL").select("l2_id", "k", "book_author")
+    books, listed = (side.join(other.select("k").distinct().hint("merge"), "k", "left_semi")
+                     for side, other in ((books, listed), (listed, books)))
     grams = books.select("l1_id", "k", "authors", F.explode(F.array_append(_char_grams(F.col("authors")), F.lit(""))).alias("g"))
     counts = grams.where("g != ''").groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     rarest = (listed.select("l2_id", "k", "book_author", F.explode_outer(_char_grams(F.col("book_author"))).alias("g"))

@@ -1,45 +1,72 @@
-"""Exact trigram-similarity join by prefix filtering.
+"""Exact trigram-similarity join by equal parts of trigram sets.
 
 A similarity predicate in a join condition plans as a nested loop over all
 pairs.  This module instead finds every pair of texts whose trigram Jaccard
 index is strictly above a threshold with equi-joins only:
 
-1. Each side is reduced to its distinct texts with a non-empty trigram set
-   of size ``n``, numbered once and checkpointed.
-2. Trigram frequencies are counted over both sides; each set is ordered by
-   ``(frequency, trigram)``, rarest first.
-3. Only the first ``n - floor(t * n) + 1`` trigrams of each set (its prefix)
-   are kept.  Two sets with Jaccard above ``t`` share two prefix trigrams,
-   or are so small that one is enough, so no match is lost.
-4. The sets are equi-joined on pairs of prefix trigrams.  A pair is far rarer
-   than a trigram, so a frequent trigram gathers no large group, and work
-   grows with the number of similar texts.  A positional filter drops
-   candidates whose remaining trigrams cannot reach the threshold.
-5. Candidate pairs are deduplicated and verified exactly.
+1. Each side is reduced to its distinct texts with a non-empty trigram set.
+2. The sizes of two sets bound how many trigrams may be in only one of them,
+   say ``d``.  Trigrams are dealt to ``d + 1`` parts by their hash, so in a
+   match at least one part is the same on both sides.  Texts meet on a hash
+   of a whole part.  A part has trigrams from all over a text, so texts that
+   merely share a word, however usual, don't meet.
+3. If that part is empty on both sides, they meet on one of their first
+   trigrams in hash order, of which a match always shares one.
+4. Parity bits of the trigrams' hashes differ in at most ``d`` places.  That
+   drops nearly all other pairs before they are moved.
+5. What is left is deduplicated and verified exactly.
 
 The result is the exact join (no sampling, no cap on partners); only the
-amount of work changes.  Frequent trigrams are never dropped.
+amount of work changes.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, trigrams
-from ..session import materialize
+from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, trigrams, word_trigrams
+
+BLOCK = 500  # rows with one text that meet the rows of a similar text in one group
+
 
 def _texts(df: DataFrame, text_col: str) -> DataFrame:
-    return (
-        df.select(F.col(text_col).alias("text"))
-        .where(F.col("text").isNotNull())
-        .distinct()
-        .withColumn("grams", trigrams("text"))
-        .withColumn("n", F.size("grams"))
-        .where(F.col("n") > 0)
-    )
+    """Distinct texts with a hash to join on; texts that share a hash are told apart when verified."""
+    texts = df.select(F.col(text_col).alias("text")).where("text IS NOT NULL AND text != ''").distinct()
+    return texts.withColumn("tid", F.xxhash64("text"))
+
+
+def _most_apart(smaller: Column, threshold: Fraction) -> Column:
+    """How many trigrams may be in only one of two matching sets, by the size of the smaller set."""
+    num, den = threshold.numerator, threshold.denominator
+    return F.floor((smaller * (den - num) - 1) / num).cast("int")
+
+
+def _signatures(texts: DataFrame, grams: Column, threshold: Fraction) -> DataFrame:
+    """``(tid, n, bits, apart, part)``: the parts of every text for each bound that a partner may set."""
+    num, den = threshold.numerator, threshold.denominator
+    xor = lambda hashes, of: F.aggregate(hashes, F.lit(0).cast("bigint"), lambda all_, h: all_.bitwiseXOR(of(h)))
+    one = F.lit(1).cast("bigint")
+    bit = lambda h: F.call_function("shiftleft", one, F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int"))
+    hashed = (texts.select("tid", F.array_sort(F.transform(grams, lambda g: F.xxhash64(g))).alias("hashes"))
+              .withColumn("n", F.size("hashes"))
+              .withColumn("sure", F.floor(F.col("n") * num / den).cast("int")))  # a match shares more than that
+    # Everything that the join tests comes out of an outer explode: tests for NULL or empty
+    # arrays then stay behind it, and trigrams are computed once.  NULL parts join nothing.
+    bounds = F.when(F.col("n") > 0, F.sequence(_most_apart(F.col("sure") + 1, threshold), _most_apart(F.col("n"), threshold)))
+    levels = hashed.select("*", xor(F.col("hashes"), bit).alias("bits"), F.explode_outer(bounds).alias("apart"))
+
+    def part(i: Column) -> Column:
+        members = F.filter("hashes", lambda h: F.pmod(h, F.col("apart") + 1) == i)
+        return F.when(F.size(members) > 0, F.xxhash64("apart", i, xor(members, lambda h: h)))
+
+    parts = levels.withColumn("parts", F.transform(F.sequence(F.lit(0), F.col("apart")), part))
+    firsts = F.transform(F.slice("hashes", F.lit(1), F.col("n") - F.col("sure")), lambda h: F.xxhash64("apart", F.lit(-1), h))
+    keys = F.when(F.exists("parts", lambda p: p.isNull()), F.concat(F.array_compact("parts"), firsts)).otherwise(F.col("parts"))
+    found = F.transform(keys, lambda key: F.struct(key.alias("part"), "apart", "n", "bits"))
+    return parts.select("tid", F.explode_outer(found).alias("found")).select("tid", "found.*")
 
 
 def similar_text_pairs(
@@ -53,51 +80,32 @@ def similar_text_pairs(
     """All distinct text pairs whose trigram similarity is strictly above ``threshold``.
 
     Returns ``(left_text, right_text, sim)``.  ``bounded_vocabulary`` says
-    both columns hold only ASCII letters and digits (clean keys): then at
-    most 37 ** 3 distinct trigrams exist (letters, digits and the padding
-    space), so the frequency table is safe to broadcast.
+    both columns hold only ASCII letters and digits (clean keys): then every
+    text is one word and needn't be split.
     """
-    lt = materialize(_texts(left, left_col).withColumn("tid", F.monotonically_increasing_id()))
-    rt = materialize(_texts(right, right_col).withColumn("tid", F.monotonically_increasing_id()))
-
-    le = lt.select("tid", "n", F.explode("grams").alias("g"))
-    re_ = rt.select("tid", "n", F.explode("grams").alias("g"))
-    freq = (
-        le.select("g").unionByName(re_.select("g"))
-        .groupBy("g").agg(F.count(F.lit(1)).alias("freq"))
-    )
-    if bounded_vocabulary:
-        freq = F.broadcast(freq)
-
+    lt, rt = _texts(left, left_col), _texts(right, right_col)
+    grams = word_trigrams(F.lower("text")) if bounded_vocabulary else trigrams("text")
     num, den = threshold.numerator, threshold.denominator
-    sure = F.floor(F.col("n") * num / den).cast("int")  # a match shares more trigrams than that
-
-    def prefix_pairs(exploded: DataFrame, side: str) -> DataFrame:
-        ordered = exploded.join(freq, "g").groupBy("tid", "n").agg(
-            F.sort_array(F.collect_list(F.struct("freq", "g"))).alias("s"))
-        prefix = ordered.select("tid", "n", F.slice("s.g", F.lit(1), F.col("n") - sure + 1).alias("p"))
-        firsts = prefix.select("tid", "n", "p", F.posexplode("p").alias("i", "g"))
-        both = firsts.select("tid", "n", "i", "g", F.posexplode("p").alias("j", "h"))
-        single = (F.col("i") == F.col("j")) & (sure == 0)
-        return both.where((F.col("i") < F.col("j")) | single).select(
-            F.col("tid").alias(f"{side}tid"), F.xxhash64("g", "h").alias("pair"), F.col("n").alias(f"{side}n"),
-            # The most trigrams that can be shared if this is the first shared pair.
-            (F.col("n") - F.col("j") + F.when(F.col("i") < F.col("j"), 1).otherwise(0)).alias(f"{side}room"))
-
-    reachable = (num + den) * F.least("lroom", "rroom") > num * (F.col("ln") + F.col("rn"))
-    candidates = (prefix_pairs(le, "l").join(prefix_pairs(re_, "r"), "pair").where(reachable)
+
+    def side(texts: DataFrame, name: str) -> DataFrame:
+        found = _signatures(texts, grams, threshold)
+        return found.select("part", "apart", *[F.col(c).alias(name + c) for c in ("tid", "n", "bits")])
+
+    both = F.col("ln") + F.col("rn")
+    least_shared = F.floor(both * num / (num + den)) + 1
+    near = ((F.col("apart") == _most_apart(F.least("ln", "rn"), threshold))
+            & (F.bit_count(F.col("lbits").bitwiseXOR(F.col("rbits"))) <= both - 2 * least_shared))
+    candidates = (side(lt, "l").join(side(rt, "r").hint("merge"), ["part", "apart"]).where(near)
                   .select("ltid", "rtid").distinct())
 
-    verified = (
+    return (
         candidates
-        .join(lt.select(F.col("tid").alias("ltid"), F.col("text").alias("left_text"),
-                        F.col("grams").alias("lg")), "ltid")
-        .join(rt.select(F.col("tid").alias("rtid"), F.col("text").alias("right_text"),
-                        F.col("grams").alias("rg")), "rtid")
+        .join(lt.select(F.col("tid").alias("ltid"), F.col("text").alias("left_text")), "ltid")
+        .join(rt.select(F.col("tid").alias("rtid"), F.col("text").alias("right_text")), "rtid")
+        .select("left_text", "right_text", trigrams("left_text").alias("lg"), trigrams("right_text").alias("rg"))
         .where(above(F.col("lg"), F.col("rg"), threshold))
         .select("left_text", "right_text", jaccard(F.col("lg"), F.col("rg")).alias("sim"))
     )
-    return verified
 
 
 def similar_row_pairs(
@@ -117,12 +125,20 @@ def similar_row_pairs(
     Distinct texts are matched once, then joined back to every row that
     carries them, so repeated titles cost one comparison.  ``*_carry``
     columns of each row come along, so the pair needs no second lookup.
+    The right rows of a text that very many have are dealt to blocks, each
+    of which meets the left rows in a group of its own.
     """
     pairs = similar_text_pairs(left, right, left_col, right_col, threshold, bounded_vocabulary)
+    frequent = right.groupBy(F.col(right_col).alias("right_text")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    frequent = F.broadcast(frequent.select("right_text", F.ceil(F.col("n") / BLOCK).cast("int").alias("_blocks")))
+    blocks = F.coalesce("_blocks", F.lit(1))
     lrows = left.select(F.col(left_id).alias("_lid"), F.col(left_col).alias("left_text"), *left_carry)
     rrows = right.select(F.col(right_id).alias("_rid"), F.col(right_col).alias("right_text"), *right_carry)
+    rrows = rrows.join(frequent, "right_text", "left").withColumn("_block", F.pmod(F.xxhash64("_rid"), blocks).cast("int"))
     return (
-        pairs.join(lrows, "left_text").join(rrows, "right_text")
+        pairs.join(lrows, "left_text").join(frequent, "right_text", "left")
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(rrows.drop("_blocks"), ["right_text", "_block"])
         .select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), "sim",
                 *left_carry, *right_carry)
     )

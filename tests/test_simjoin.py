@@ -1,4 +1,4 @@
-"""The prefix-filtered similarity join equals the brute-force join."""
+"""The similarity join equals the brute-force join."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from fractions import Fraction
 
 
 from shelfjoin.functions import text as T
-from shelfjoin.operators.simjoin import similar_row_pairs, similar_text_pairs
+from shelfjoin.operators.simjoin import BLOCK, _signatures, _texts, similar_row_pairs, similar_text_pairs
 
 
 def _brute(spark, left, right, threshold=T.DEFAULT_THRESHOLD):
@@ -64,3 +64,19 @@ def test_plan_has_no_nested_loop(spark):
     a = spark.createDataFrame([("abc",)], "t string")
     plan = similar_text_pairs(a, a, "t", "t")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_texts_that_merely_share_a_word_hardly_meet(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    texts = spark.createDataFrame([(f"{word()} Xylophonist {word()}",) for _ in range(300)], "t string")
+    parts = _signatures(_texts(texts, "t"), T.trigrams("text"), T.DEFAULT_THRESHOLD).select("tid", "apart", "part")
+    met = parts.join(parts.withColumnRenamed("tid", "other"), ["apart", "part"]).where("tid < other")
+    assert met.count() < 300
+
+
+def test_rows_of_a_very_frequent_text_all_pair(spark):
+    a = spark.range(3).selectExpr("id", "'night ferry' AS t")
+    b = spark.range(2 * BLOCK + 7).selectExpr("id AS id2", "'Night Ferry' AS t")
+    got = similar_row_pairs(a, b, "id", "id2", "t", "t")
+    assert got.count() == got.distinct().count() == 3 * (2 * BLOCK + 7)
