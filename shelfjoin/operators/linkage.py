@@ -136,9 +136,13 @@ def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") ->
 
 
 def unmatched_rows(side: DataFrame, used_ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Rows of ``side`` whose id is not among ``used_ids`` (NULL ids in it are ignored)."""
-    used = used_ids.select(F.col(used_ids.columns[0]).alias("_used")).where(F.col("_used").isNotNull())
-    return side.join(used, side[id_col] == used["_used"], "left_anti")
+    """Rows of ``side`` whose id is not among ``used_ids`` (NULL ids in it are ignored).
+
+    A table of pairs takes little room as a file and may hold very many rows, so Spark
+    would take it for small and gather it on the driver; a merge join never does.
+    """
+    used = used_ids.select(F.col(used_ids.columns[0]).alias("_used")).where(F.col("_used").isNotNull()).distinct()
+    return side.join(used.hint("merge"), side[id_col] == used["_used"], "left_anti")
 
 
 def fuzzy_pairs(l1_open: DataFrame, l2_open: DataFrame,

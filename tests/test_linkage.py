@@ -108,3 +108,11 @@ def test_exact_pairs_equal_plain_join(spark):
         l2.selectExpr("id AS l2_id", "book_author"), "l2_id").where(lk.ilike_contains("authors", "book_author"))
     expected = sorted((r.l1_id, r.l2_id) for r in plain.collect())
     assert sorted((r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2).collect()) == expected and len(expected) > 60
+
+
+def test_ids_of_pairs_are_never_gathered_on_the_driver(spark, scratch_dir):
+    # Many pairs that take hardly any room as a file.
+    spark.range(200_000).selectExpr("id % 10 AS l1_id").write.parquet(f"{scratch_dir}/pairs")
+    left = lk.unmatched_rows(spark.range(12).toDF("id"), spark.read.parquet(f"{scratch_dir}/pairs"))
+    assert sorted(r.id for r in left.collect()) == [10, 11]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
