@@ -29,7 +29,9 @@ from ..functions.text import (
     jaccard,
     like_contains_trimmed,
     lower_trim_key,
+    may_be_above,
     no_punct_key,
+    parity_bits,
     plain_contains,
     similar,
     trigrams,
@@ -124,12 +126,12 @@ def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
 def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Set ``matched`` on rows whose id occurs in ``matched_ids`` (one column of ids).
 
-    The ids are deduplicated first, so rows never multiply.
+    The ids are deduplicated first, so rows never multiply, and merged, never broadcast.
     """
     hits = matched_ids.select(F.col(matched_ids.columns[0]).alias("_hit_id")).distinct()
     return (
         side.drop("matched")
-        .join(hits, side[id_col] == hits["_hit_id"], "left")
+        .join(hits.hint("merge"), side[id_col] == hits["_hit_id"], "left")
         .withColumn("matched", F.col("_hit_id").isNotNull())
         .drop("_hit_id")
     )
@@ -149,13 +151,33 @@ def fuzzy_pairs(l1_open: DataFrame, l2_open: DataFrame,
                 threshold: Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """Stage two: pairs of open rows whose clean title keys are more than ``threshold`` similar.
 
-    Returns ``(l1_id, l2_id, sim, authors, book_author)``; authors are not
-    tested here, only carried for stage three.
+    Returns ``(l1_id, l2_id, sim, authors, book_author)`` and the author keys; authors
+    are not tested here, only carried for stage three.
     """
-    a = _l1_keys(l1_open)
-    b = _l2_keys(l2_open)
+    a = with_author_key(_l1_keys(l1_open), "l1")
+    b = with_author_key(_l2_keys(l2_open), "l2")
     return similar_row_pairs(a, b, "l1_id", "l2_id", "k", "k", threshold, bounded_vocabulary=True,
-                             left_carry=("authors",), right_carry=("book_author",))
+                             left_carry=("authors", *author_key("l1")), right_carry=("book_author", *author_key("l2")))
+
+
+def author_key(side: str) -> list[str]:
+    """Columns of :func:`with_author_key`: the clean author, and size and parity bits of its trigram set."""
+    return [f"{side}_author_clean", f"{side}_author_n", f"{side}_author_bits"]
+
+
+def with_author_key(books: DataFrame, side: str) -> DataFrame:
+    """Add what is compared of an author, so that it is worked out per book and not per pair."""
+    key, n, bits = author_key(side)
+    hashes = F.transform(trigrams(key), lambda g: F.xxhash64(g))
+    return (books.withColumn(key, alnum_key("authors" if side == "l1" else "book_author"))
+            .withColumns({n: F.size(hashes), bits: parity_bits(hashes)}))
+
+
+def authors_agree(threshold: Fraction = DEFAULT_THRESHOLD) -> F.Column:
+    """The clean L1 author contains that of L2, or they are more than ``threshold`` similar."""
+    (a, *a_set), (b, *b_set) = author_key("l1"), author_key("l2")
+    near = may_be_above(*map(F.col, a_set + b_set), threshold)
+    return plain_contains(a, b) | F.when(near, similar(a, b, threshold)).otherwise(False)
 
 
 def confirm_authors(pairs: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) -> DataFrame:
@@ -164,13 +186,11 @@ def confirm_authors(pairs: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) -
     Confirmed when the L1 key contains the L2 key (an empty one counts) or
     the keys are more than ``threshold`` similar; otherwise NULL, never false.
     """
-    out = pairs.withColumns({
-        "l1_author_clean": alnum_key("authors"),
-        "l2_author_clean": alnum_key("book_author"),
-    })
-    ok = plain_contains("l1_author_clean", "l2_author_clean") | similar(
-        "l1_author_clean", "l2_author_clean", threshold)
-    return out.withColumn("authors_match", F.when(ok, F.lit(True)))
+    for side in ("l1", "l2"):
+        if author_key(side)[0] not in pairs.columns:
+            pairs = with_author_key(pairs, side)
+    out = pairs.withColumn("authors_match", F.when(authors_agree(threshold), F.lit(True)))
+    return out.drop(*author_key("l1")[1:], *author_key("l2")[1:])
 
 
 def confirm_authors_reverse(pairs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, trigrams, word_trigrams
+from ..functions.text import DEFAULT_THRESHOLD, above, jaccard, may_be_above, parity_bits, trigrams, word_trigrams
 
 BLOCK = 500  # rows with one text that meet the rows of a similar text in one group
 
@@ -47,20 +47,18 @@ def _most_apart(smaller: Column, threshold: Fraction) -> Column:
 def _signatures(texts: DataFrame, grams: Column, threshold: Fraction) -> DataFrame:
     """``(tid, n, bits, apart, part)``: the parts of every text for each bound that a partner may set."""
     num, den = threshold.numerator, threshold.denominator
-    xor = lambda hashes, of: F.aggregate(hashes, F.lit(0).cast("bigint"), lambda all_, h: all_.bitwiseXOR(of(h)))
-    one = F.lit(1).cast("bigint")
-    bit = lambda h: F.call_function("shiftleft", one, F.pmod(F.shiftright(h, 32), F.lit(64)).cast("int"))
+    xor = lambda hashes: F.aggregate(hashes, F.lit(0).cast("bigint"), lambda all_, h: all_.bitwiseXOR(h))
     hashed = (texts.select("tid", F.array_sort(F.transform(grams, lambda g: F.xxhash64(g))).alias("hashes"))
               .withColumn("n", F.size("hashes"))
               .withColumn("sure", F.floor(F.col("n") * num / den).cast("int")))  # a match shares more than that
     # Everything that the join tests comes out of an outer explode: tests for NULL or empty
     # arrays then stay behind it, and trigrams are computed once.  NULL parts join nothing.
     bounds = F.when(F.col("n") > 0, F.sequence(_most_apart(F.col("sure") + 1, threshold), _most_apart(F.col("n"), threshold)))
-    levels = hashed.select("*", xor(F.col("hashes"), bit).alias("bits"), F.explode_outer(bounds).alias("apart"))
+    levels = hashed.select("*", parity_bits(F.col("hashes")).alias("bits"), F.explode_outer(bounds).alias("apart"))
 
     def part(i: Column) -> Column:
         members = F.filter("hashes", lambda h: F.pmod(h, F.col("apart") + 1) == i)
-        return F.when(F.size(members) > 0, F.xxhash64("apart", i, xor(members, lambda h: h)))
+        return F.when(F.size(members) > 0, F.xxhash64("apart", i, xor(members)))
 
     parts = levels.withColumn("parts", F.transform(F.sequence(F.lit(0), F.col("apart")), part))
     firsts = F.transform(F.slice("hashes", F.lit(1), F.col("n") - F.col("sure")), lambda h: F.xxhash64("apart", F.lit(-1), h))
@@ -85,16 +83,13 @@ def similar_text_pairs(
     """
     lt, rt = _texts(left, left_col), _texts(right, right_col)
     grams = word_trigrams(F.lower("text")) if bounded_vocabulary else trigrams("text")
-    num, den = threshold.numerator, threshold.denominator
 
     def side(texts: DataFrame, name: str) -> DataFrame:
         found = _signatures(texts, grams, threshold)
         return found.select("part", "apart", *[F.col(c).alias(name + c) for c in ("tid", "n", "bits")])
 
-    both = F.col("ln") + F.col("rn")
-    least_shared = F.floor(both * num / (num + den)) + 1
     near = ((F.col("apart") == _most_apart(F.least("ln", "rn"), threshold))
-            & (F.bit_count(F.col("lbits").bitwiseXOR(F.col("rbits"))) <= both - 2 * least_shared))
+            & may_be_above(*map(F.col, ("ln", "lbits", "rn", "rbits")), threshold))
     candidates = (side(lt, "l").join(side(rt, "r").hint("merge"), ["part", "apart"]).where(near)
                   .select("ltid", "rtid").distinct())
 

@@ -168,19 +168,21 @@ def sample_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_title_author_match(spark: SparkSession, root: str) -> DataFrame:
     """All pairs with similar clean titles, split by whether their clean authors agree."""
-    a = l1_books(spark, root).select(F.col("id").alias("l1_id"), T.alnum_key("title").alias("k"),
-                                     "title", "authors")
-    b = l2_books(spark, root).select(F.col("id").alias("l2_id"), T.alnum_key("book_title").alias("k"),
-                                     "book_title", "book_author")
+    # Trigrams are taken per book: a title that many books share makes very many pairs.
+    a = lk.with_author_key(l1_books(spark, root), "l1").select(
+        F.col("id").alias("l1_id"), T.alnum_key("title").alias("k"), T.trigrams("title").alias("l1_title"),
+        T.trigrams("authors").alias("l1_author"), *lk.author_key("l1"))
+    b = lk.with_author_key(l2_books(spark, root), "l2").select(
+        F.col("id").alias("l2_id"), T.alnum_key("book_title").alias("k"), T.trigrams("book_title").alias("l2_title"),
+        T.trigrams("book_author").alias("l2_author"), *lk.author_key("l2"))
     pairs = similar_row_pairs(a, b, "l1_id", "l2_id", "k", "k", bounded_vocabulary=True,
-                              left_carry=("title", "authors"), right_carry=("book_title", "book_author"))
-    ka, kb = T.alnum_key("authors"), T.alnum_key("book_author")
-    agree = T.plain_contains(ka, kb) | T.similar(ka, kb)
+                              left_carry=("l1_title", "l1_author", *lk.author_key("l1")),
+                              right_carry=("l2_title", "l2_author", *lk.author_key("l2")))
     return pairs.select(
         "l1_id", "l2_id",
-        F.when(agree, F.lit("agree")).otherwise(F.lit("disagree")).alias("form"),
-        T.similarity("title", "book_title").alias("title_sim"),
-        T.similarity("authors", "book_author").alias("author_sim"))
+        F.when(lk.authors_agree(), F.lit("agree")).otherwise(F.lit("disagree")).alias("form"),
+        T.jaccard(F.col("l1_title"), F.col("l2_title")).alias("title_sim"),
+        T.jaccard(F.col("l1_author"), F.col("l2_author")).alias("author_sim"))
 
 
 def _fuzzy_with_raw_authors(spark: SparkSession, root: str, job: str) -> DataFrame:

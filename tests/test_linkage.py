@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfjoin.functions.text import alnum_key, plain_contains, similar
 from shelfjoin.operators import catalog as cat
 from shelfjoin.operators import linkage as lk
 from shelfjoin.operators import ratings as rt
@@ -116,3 +117,21 @@ def test_ids_of_pairs_are_never_gathered_on_the_driver(spark, scratch_dir):
     left = lk.unmatched_rows(spark.range(12).toDF("id"), spark.read.parquet(f"{scratch_dir}/pairs"))
     assert sorted(r.id for r in left.collect()) == [10, 11]
     assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_author_agreement_equals_the_whole_comparison(spark):
+    texts = [None, "", "Ann Lee", "['Ann Lee']", "Mary Wollstonecraft Godwin", "Mary Wollstonecraft Godwinn",
+             "Wilhelmina Featherstonehaugh-Abernathy Carruthers", "Wilhelmina Featherstonehaugh-Abernathy Carruther"]
+    a = spark.createDataFrame([(t,) for t in texts], "authors string")
+    pairs = a.crossJoin(a.withColumnRenamed("authors", "book_author"))
+    key = lambda c: alnum_key(F.col(c))
+    whole = plain_contains(key("authors"), key("book_author")) | similar(key("authors"), key("book_author"))
+    rows = lk.confirm_authors(pairs).withColumn("whole", F.when(whole, True)).collect()
+    assert all(r.authors_match == r.whole for r in rows)
+    assert any(r.authors_match and r.book_author.endswith("Carruthers") and r.authors.endswith("Carruther") for r in rows)
+
+
+def test_author_trigrams_are_not_taken_again_per_pair(spark):
+    l1 = spark.createDataFrame([(1, "Night Ferry", "Ann Lee")], "id long, title string, authors string")
+    l2 = spark.createDataFrame([(7, "Night Ferry", "Bo Day")], "id long, book_title string, book_author string")
+    assert set(lk.author_key("l1") + lk.author_key("l2")) <= set(lk.fuzzy_pairs(l1, l2).columns)
