@@ -119,3 +119,11 @@ def test_soundex_matches_rules_on_delivered_authors(spark, data_root):
         names = l1.unionByName(l2).where(F.col("a").isNotNull()).distinct()
         for r in names.select("a", T.soundex_code("a").alias("c")).collect():
             assert r.c == _soundex_by_rules(r.a), r.a
+
+
+def test_clean_key_needs_the_pattern_only_beyond_ascii(spark):
+    texts = [chr(c) + "aB9" for c in range(0x250)] + [None, "", "\u212a\U0001f600x", "".join(map(chr, range(128)))]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(~T.alnum_key("t").eqNullSafe(F.lower(F.regexp_replace("t", "[^a-zA-Z0-9]", "")))).count() == 0
+    ascii_only = df.where("octet_length(t) = length(t)").select(F.lower(F.translate("t", T.ASCII_OTHERS, "")).alias("k"), T.alnum_key("t").alias("key"))
+    assert ascii_only.where("not k <=> key").count() == 0
