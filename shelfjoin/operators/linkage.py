@@ -86,8 +86,8 @@ def count_key_matches(l1: DataFrame, l2: DataFrame) -> DataFrame:
                               .cast("bigint").alias("pairs")))
 
 
-# Groups that the L1 rows of one title are dealt to for authors without a trigram.
-SPREAD = 16
+CROWD = 50   # L1 rows of one title that an L2 row of that title meets directly
+SPREAD = 16  # groups that the L1 rows of a crowded title are dealt to for authors without a trigram
 
 
 def _char_grams(text: F.Column) -> F.Column:
@@ -100,16 +100,29 @@ def _char_grams(text: F.Column) -> F.Column:
 def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
     """Stage one: equal clean title keys (empty keys too) and contained author.
 
-    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.  A text that contains an author
-    has all of the author's trigrams, so books meet on their title key and the author's
-    rarest trigram, and the containment test follows.  Thus a title that very many books
-    share doesn't bring all of them together.  Authors too short for a trigram meet all
-    L1 rows of their title, in ``SPREAD`` groups.
+    Returns ``(l1_id, l2_id, sim = 1.0)``; many-to-many.  Books meet on their title key and
+    the containment test follows, so most of them move once.  Only titles with more than
+    ``CROWD`` L1 rows take the way of :func:`_crowded_pairs`, which doesn't bring all of
+    their rows together.
     """
     books = _l1_keys(l1).where("authors IS NOT NULL").select("l1_id", "k", "authors")
     listed = _l2_keys(l2).where("book_author IS NOT NULL").select("l2_id", "k", "book_author")
-    books, listed = (side.join(other.select("k").distinct().hint("merge"), "k", "left_semi")
-                     for side, other in ((books, listed), (listed, books)))
+    titles = (books.groupBy("k").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
+              .join(listed.select("k").distinct().hint("merge"), "k", "left_semi"))
+    few, many = ([side.join(titles.where(which).select("k").hint("merge"), "k") for side in (books, listed)]
+                 for which in ("not crowded", "crowded"))
+    met = few[0].join(few[1].distinct().hint("merge"), "k").select("l1_id", "l2_id", "authors", "book_author")
+    return (met.unionAll(_crowded_pairs(*many)).where(ilike_contains("authors", "book_author"))
+            .select("l1_id", "l2_id", F.lit(1.0).alias("sim")))
+
+
+def _crowded_pairs(books: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of one title (``k``) whose authors may contain each other: ``(l1_id, l2_id, authors, book_author)``.
+
+    A text that contains an author has all of the author's trigrams, so books meet on
+    their title key and the author's rarest trigram.  Authors too short for a trigram meet
+    all L1 rows of their title, in ``SPREAD`` groups.
+    """
     grams = books.select("l1_id", "k", "authors", F.explode(F.array_append(_char_grams(F.col("authors")), F.lit(""))).alias("g"))
     counts = grams.where("g != ''").groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     rarest = (listed.select("l2_id", "k", "book_author", F.explode_outer(_char_grams(F.col("book_author"))).alias("g"))
@@ -119,8 +132,7 @@ def exact_pairs(l1: DataFrame, l2: DataFrame) -> DataFrame:
     left = grams.withColumn("part", F.coalesce(part(F.pmod(F.xxhash64("l1_id"), F.lit(SPREAD))), F.lit(0)))
     right = rarest.select("l2_id", "k", "book_author", F.col("r.g").alias("g")).withColumn("part", F.explode(
         F.coalesce(part(F.sequence(F.lit(0), F.lit(SPREAD - 1))), F.array(F.lit(0)))))
-    return (left.join(right, ["k", "g", "part"]).where(ilike_contains("authors", "book_author"))
-            .select("l1_id", "l2_id", F.lit(1.0).alias("sim")))
+    return left.join(right, ["k", "g", "part"]).select("l1_id", "l2_id", "authors", "book_author")
 
 
 def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") -> DataFrame:

@@ -111,6 +111,25 @@ def test_exact_pairs_equal_plain_join(spark):
     assert sorted((r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2).collect()) == expected and len(expected) > 60
 
 
+def test_only_crowded_titles_meet_on_trigrams(spark, monkeypatch):
+    # Made-up books: one title that very many share, one that a few do, one without letters.
+    names = ["Ada Stone", "Li Wen", "Li", "A%e", "Bo Day", ""]
+    books = [(t, a) for t, copies in (("Crowded", 20), ("Quiet", 2), ("!", 1)) for _ in range(copies) for a in names]
+    l1 = spark.createDataFrame([(i, t, a) for i, (t, a) in enumerate(books)], "id long, title string, authors string")
+    l2 = spark.createDataFrame([(i, t, a) for i, (t, a) in enumerate(books[::3])], "id long, book_title string, book_author string")
+    crowded, seen = lk._crowded_pairs, []
+
+    def watch(*sides):
+        seen.extend(sides)
+        return crowded(*sides)
+
+    monkeypatch.setattr(lk, "_crowded_pairs", watch)
+    got = sorted((r.l1_id, r.l2_id) for r in lk.exact_pairs(l1, l2).collect())
+    plain = l1.join(l2, alnum_key("title") == alnum_key("book_title")).where(lk.ilike_contains("authors", "book_author"))
+    assert got == sorted((r[0], r[1]) for r in plain.select(l1["id"], l2["id"]).collect())
+    assert [{r.k for r in side.select("k").collect()} for side in seen] == [{"crowded"}, {"crowded"}]
+
+
 def test_ids_of_pairs_are_never_gathered_on_the_driver(spark, scratch_dir):
     # Many pairs that take hardly any room as a file.
     spark.range(200_000).selectExpr("id % 10 AS l1_id").write.parquet(f"{scratch_dir}/pairs")
