@@ -52,19 +52,27 @@ def _ids(df: DataFrame, side: str, column: str) -> DataFrame:
 
 
 def _match_by_id(spark: SparkSession, root: str, until: int | None = None) -> bt.RunLog:
-    """Run the batches over books without an exact match; each match closes its two books."""
+    """Run the batches over books without an exact match; each match closes its two books.
+
+    Candidates are only looked for in the batches ``until`` which the run goes.
+    """
     log = _log(spark, root, "run_matching", BATCH_SIZE)
+    l1, l2 = l1_books(spark, root), l2_books(spark, root)
 
     def prepare() -> bt.Matcher:
-        def visit() -> DataFrame:
-            return bt.number_batches(_open_sides(spark, root)[1], BATCH_SIZE)
+        exact = log.once("exact_pairs", lambda: lk.exact_pairs(l1, l2))
+        l1_open, l2_open = lk.unmatched_rows(l1, exact.select("l1_id")), lk.unmatched_rows(l2, exact.select("l2_id"))
+        visited = log.once("visited", lambda: bt.number_batches(l2_open, BATCH_SIZE))
 
         def find() -> DataFrame:
-            found = lk.best_candidates(*_open_sides(spark, root))
-            return found.join(visited, "l2_id").withColumn("closes", F.col("l1_id"))
-
-        visited = log.once("visited", visit)
-        return bt.Matcher(visited, log.once("candidates", find), ledger=lambda picks, _: picks,
+            now, rows = visited, l2_open
+            if until is not None:
+                now = visited.where(F.col("batch") <= until)
+                rows = l2_open.join(now.select(F.col("l2_id").alias("id")), "id", "left_semi")
+            return lk.best_candidates(l1_open, rows).join(now, "l2_id").withColumn("closes", F.col("l1_id"))
+
+        name = "candidates" if until is None else f"candidates_until_{until}"
+        return bt.Matcher(visited, log.once(name, find), ledger=lambda picks, _: picks,
                           closed=lambda picks, _: _ids(picks, "l1", "l1_id").unionAll(_ids(picks, "l2", "l2_id")))
 
     bt.run_batches(log, prepare, until)

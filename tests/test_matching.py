@@ -137,3 +137,14 @@ def test_stopped_run_resumes_without_loss_or_repetition(spark, data_root, monkey
     assert [p.batch for p in progress] == list(range(1, max(batch_of.values()) + 1))
     assert (progress[-1].total_processed, progress[-1].total_matched, progress[-1].completed) == (len(batch_of), len(expected), True)
     assert len(settled) == 5  # four commits, one of them tried twice; the progress report reads the log alone
+
+
+def test_one_increment_looks_for_candidates_of_its_batch_alone(spark, data_root, monkeypatch, scratch_dir):
+    monkeypatch.setattr(matching, "BATCH_SIZE", 60)
+    monkeypatch.setattr(matching, "stable_dir", lambda *_: scratch_dir)
+    root = os.path.join(data_root, "sf0.001")
+    first = in_order(matching.match_batch(spark, root).collect())
+    log = bt.RunLog(spark, scratch_dir)
+    found = [spark.read.parquet(path) for path in log.finished("candidates*")]
+    assert [{r.batch for r in df.collect()} for df in found] == [{1}]
+    assert first == in_order(matching.run_matching(spark, root).where("batch = 1").select("l2_id", "l1_id", "sim").collect())
