@@ -132,7 +132,7 @@ def _crowded_pairs(books: DataFrame, listed: DataFrame) -> DataFrame:
     left = grams.withColumn("part", F.coalesce(part(F.pmod(F.xxhash64("l1_id"), F.lit(SPREAD))), F.lit(0)))
     right = rarest.select("l2_id", "k", "book_author", F.col("r.g").alias("g")).withColumn("part", F.explode(
         F.coalesce(part(F.sequence(F.lit(0), F.lit(SPREAD - 1))), F.array(F.lit(0)))))
-    return left.join(right, ["k", "g", "part"]).select("l1_id", "l2_id", "authors", "book_author")
+    return left.join(right.hint("merge"), ["k", "g", "part"]).select("l1_id", "l2_id", "authors", "book_author")
 
 
 def flag_matched(side: DataFrame, matched_ids: DataFrame, id_col: str = "id") -> DataFrame:

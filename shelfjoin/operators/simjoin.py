@@ -17,7 +17,8 @@ index is strictly above a threshold with equi-joins only:
 5. What is left is deduplicated and verified exactly.
 
 The result is the exact join (no sampling, no cap on partners); only the
-amount of work changes.
+amount of work changes.  Texts and rows are looked up by merge joins: what grows
+with the tables is never gathered on the driver, however small it is when compressed.
 """
 
 from __future__ import annotations
@@ -95,8 +96,8 @@ def similar_text_pairs(
 
     return (
         candidates
-        .join(lt.select(F.col("tid").alias("ltid"), F.col("text").alias("left_text")), "ltid")
-        .join(rt.select(F.col("tid").alias("rtid"), F.col("text").alias("right_text")), "rtid")
+        .join(lt.select(F.col("tid").alias("ltid"), F.col("text").alias("left_text")).hint("merge"), "ltid")
+        .join(rt.select(F.col("tid").alias("rtid"), F.col("text").alias("right_text")).hint("merge"), "rtid")
         .select("left_text", "right_text", trigrams("left_text").alias("lg"), trigrams("right_text").alias("rg"))
         .where(above(F.col("lg"), F.col("rg"), threshold))
         .select("left_text", "right_text", jaccard(F.col("lg"), F.col("rg")).alias("sim"))
@@ -131,9 +132,9 @@ def similar_row_pairs(
     rrows = right.select(F.col(right_id).alias("_rid"), F.col(right_col).alias("right_text"), *right_carry)
     rrows = rrows.join(frequent, "right_text", "left").withColumn("_block", F.pmod(F.xxhash64("_rid"), blocks).cast("int"))
     return (
-        pairs.join(lrows, "left_text").join(frequent, "right_text", "left")
+        pairs.join(lrows.hint("merge"), "left_text").join(frequent, "right_text", "left")
         .withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(rrows.drop("_blocks"), ["right_text", "_block"])
+        .join(rrows.drop("_blocks").hint("merge"), ["right_text", "_block"])
         .select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), "sim",
                 *left_carry, *right_carry)
     )

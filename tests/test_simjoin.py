@@ -80,3 +80,10 @@ def test_rows_of_a_very_frequent_text_all_pair(spark):
     b = spark.range(2 * BLOCK + 7).selectExpr("id AS id2", "'Night Ferry' AS t")
     got = similar_row_pairs(a, b, "id", "id2", "t", "t")
     assert got.count() == got.distinct().count() == 3 * (2 * BLOCK + 7)
+
+
+def test_texts_and_rows_are_never_gathered_on_the_driver(spark):
+    a = spark.createDataFrame([(i, f"Night Ferry {i % 9}") for i in range(40)], "id long, t string")
+    got = similar_row_pairs(a, a.withColumnRenamed("id", "id2"), "id", "id2", "t", "t")
+    assert len(got.collect()) >= 40
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
