@@ -140,12 +140,33 @@ def _enough(shared: Column, a: Column, b: Column, similarity: int) -> Column:
     return 100 * shared >= similarity * (a + b - shared)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles they share and both set sizes."""
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"),
-        F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"))
+def _shared(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``a`` has in common with the set of ``b`` in its place, both from :func:`shingle_sets`."""
+    row = np.concatenate([np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) for _, offsets in (a, b)])
+    hashes = np.concatenate([a[0], b[0]])
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    twice = (row[1:] == row[:-1]) & (hashes[1:] == hashes[:-1])
+    return np.bincount(row[1:][twice], minlength=len(a[1]) - 1)
+
+
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the number of shingles they share and both set sizes.
+
+    The texts are brought together and their full sets made there: a set of hashes takes
+    several times the room of its text and can't be compressed.
+    """
+
+    def run(batches):
+        for batch in slices(slices(batches, "text_a", 1 << 20), "text_b", 1 << 20):
+            a, b = (shingle_sets(*byte_view(batch[f"text_{c}"])) for c in "ab")
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], *map(pa.array, (_shared(a, b), np.diff(a[1]), np.diff(b[1])))],
+                ["a", "b", "shared", "size_a", "size_b"])
+
+    left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        run, "a long, b long, shared long, size_a long, size_b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -179,9 +200,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     stars = members.select(F.col("center").alias("a"), F.col("rep").alias("b")).distinct()
     wanted = members.select(F.col("rep").alias("doc_id")).union(members.select("center")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    sets = write_table(_sets(texts), f"{folder}/sets")
-    compared = write_table(_compare(stars, sets), f"{folder}/stars")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = write_table(texts.join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
+    compared = write_table(_compare(stars, texts), f"{folder}/stars")
     linked = _enough(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
 
     groups = write_table(component_ids(compared.where(linked).select("a", "b"))
@@ -196,7 +217,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         F.coalesce(F.col("group") == F.col("center_group"), F.lit(False)).alias("linked"))
     checked = write_table(checked, f"{folder}/checked")
     unsettled = checked.join(checked.where("not linked").select("band").distinct(), "band", "left_semi")
-    candidates = sets.join(unsettled.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    candidates = _sets(texts.join(unsettled.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"))
     own = (candidates.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("rep")).where("n = 1")
            .groupBy("rep").agg(F.count(F.lit(1)).alias("own")))
@@ -213,7 +234,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                    # A pair that shares several bands is taken in the smallest one only.
                    & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")))
             .select("a", "b"))
-    links = (_compare(rest, sets).where(linked).select("a", "b")
+    links = (_compare(rest, texts).where(linked).select("a", "b")
              .union(groups.select(F.col("rep").alias("a"), F.col("group").alias("b"))))
 
     found = component_ids(links).select(F.col("node").alias("rep"), F.col("component"))

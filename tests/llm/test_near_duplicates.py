@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 
 from shelfjoin.llm.components import component_ids
-from shelfjoin.llm.minhash import near_duplicates, shingle_sets
+from shelfjoin.llm.minhash import _compare, near_duplicates, shingle_sets
 from shelfjoin.llm.texts import byte_view
 
 
@@ -84,3 +84,12 @@ def test_long_chains_reach_their_smallest_node(spark):
     expected = components({n for pair in links[:-1] for n in pair}, links[:-1])
     assert {r.node: r.component for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_pairs_are_compared_from_their_whole_texts(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    texts = {1: " ".join(words), 2: " ".join(words[2:]), 3: "one two", 4: "", 5: " ".join(words * 3)}
+    pairs = [(a, b) for a in texts for b in texts]
+    got = _compare(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    sets = {i: shingles(t) for i, t in texts.items()}
+    assert sorted(map(tuple, got.collect())) == sorted((a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in pairs)
