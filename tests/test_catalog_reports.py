@@ -43,6 +43,16 @@ def test_shared_readers_equal_all_pairs(spark, monkeypatch, block):
     assert {(r.a, r.b): r.shared for r in readers.shared_readers(reads).collect()} == expected
 
 
+
+def test_readers_of_many_books_do_not_bring_all_pairs_together(spark, monkeypatch):
+    monkeypatch.setattr(readers, "GROUPS", 2)
+    monkeypatch.setattr(readers, "BLOCK", 1000)
+    reads = spark.range(400).selectExpr("format_string('b%03d', id) isbn", "explode(array('u', 'v')) user_id")
+    pairs, _ = readers._overlaps(reads, best=3)
+    assert pairs.count() <= 400 * 3 * 2  # all pairs would be 79,800
+    found = {(r.isbn, r["rank"]): r.similar_isbn for r in readers.similar_books(reads, best=3).collect()}
+    assert len(found) == 1200 and [found["b001", n] for n in (1, 2, 3)] == ["b000", "b002", "b003"]
+
 def test_a_later_delivery_fills_gaps_and_adds_books(spark):
     fields = "title string, description string, authors string, publisher string, publisheddate string, categories string"
     books = spark.createDataFrame([
