@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfjoin.llm import minhash, packing, quality_classifier, quality_rules
+from shelfjoin.llm.bitmaps import where_listed
 from shelfjoin.llm.queries import tokenizer_file
 from shelfjoin.session import run_dir, write_table
 from shelfjoin.sources.tables import table
@@ -43,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = found.select(F.col("doc_id").alias(row), "component_id").join(keyed.select(row, "doc_id"), row)
     best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))).alias("best")
     kept = groups.groupBy("component_id").agg(best).select(F.col("best.row").alias(row))
-    return keyed.join(kept, row, "left_semi").select(docs.columns)
+    return where_listed(keyed, F.col(row), kept).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

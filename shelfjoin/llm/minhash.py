@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
+from .bitmaps import where_listed
 from .components import component_ids
 from .texts import byte_view, mix, slices
 
@@ -201,7 +202,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     stars = members.select(F.col("center").alias("a"), F.col("rep").alias("b")).distinct()
     wanted = members.select(F.col("rep").alias("doc_id")).union(members.select("center")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = write_table(texts.join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
+    # Told by a hash of the id, so a few others come along; only the wanted ones are looked up.
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(4 * sketches.count() + 1).cast("long"))
+    texts = write_table(where_listed(texts, hashed, wanted.select(hashed.alias("hashed"))), f"{folder}/texts")
     compared = write_table(_compare(stars, texts), f"{folder}/stars")
     linked = _enough(F.col("shared"), F.col("size_a"), F.col("size_b"), similarity)
 

@@ -6,7 +6,10 @@ import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+import corpus_pipeline
+from shelfjoin.llm import bitmaps
 from shelfjoin.llm.components import component_ids
 from shelfjoin.llm.minhash import _compare, near_duplicates, shingle_sets
 from shelfjoin.llm.texts import byte_view
@@ -93,3 +96,25 @@ def test_pairs_are_compared_from_their_whole_texts(spark):
     got = _compare(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     sets = {i: shingles(t) for i, t in texts.items()}
     assert sorted(map(tuple, got.collect())) == sorted((a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in pairs)
+
+
+def test_rows_are_chosen_by_number(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 70000, 1 << 33, (1 << 33) + 5]
+    rows = spark.createDataFrame([(n, f"span {n}") for n in numbers for _ in range(2)] + [(None, "none")], "n long, span string")
+    listed = spark.createDataFrame([(n,) for n in [*numbers[::2], 9, None]], "m long")
+    found = bitmaps.where_listed(rows, F.col("n"), listed)
+    assert found.columns == ["n", "span"] and sorted(r.n for r in found.collect()) == sorted(numbers[::2] * 2)
+    assert bitmaps.where_listed(rows, F.col("n"), listed.where("false")).count() == 0
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, "seven")], "doc_id long, text string")
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+        last_join = next(line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+        assert "rightHint=(strategy=broadcast)" in last_join
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
