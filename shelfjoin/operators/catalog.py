@@ -43,11 +43,28 @@ def catalog_rows(ledger: DataFrame, isbns: DataFrame, averages: DataFrame, keep_
     return out
 
 
-def attach_books(rows: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFrame) -> DataFrame:
+def book_digests(l1: DataFrame, l2: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both lists of books with 16 bytes in place of their texts, for :func:`attach_books`.
+
+    Catalog rows made of them are equal just when those with the texts are.  L1's ``authors``
+    stands for its further fields too, as every row takes these together; they are NULL.
+    """
+    def digest(*columns: str) -> Column:
+        each = [F.coalesce(F.sha2(F.col(c), 256), F.lit("-")) for c in columns]  # NULL differs from ''
+        return F.unhex(F.substring(F.sha2(F.concat(*each), 256), 1, 32))
+
+    return (l1.select("id", digest("title").alias("title"), digest("authors", *_L1_FIELDS).alias("authors"),
+                      *[F.lit(None).cast("string").alias(c) for c in _L1_FIELDS]),
+            l2.select("id", "isbn", *[digest(c).alias(c) for c in L2_NAMES.values()]))
+
+
+def attach_books(rows: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFrame | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """``rows`` of :func:`catalog_rows`, which may have more columns, with the catalog's columns.
 
     Rows lacking a part would all meet on its NULL key, so a hash of the whole row spreads
-    them.  The long texts of L1 come last and move once.
+    them.  The long texts of L1 come last and move once.  Without ``averages`` there is no
+    ``avg_rating``; ``keep`` names book ids that stay in the result.
     """
     more = [c for c in rows.columns if c not in _ROW]
 
@@ -57,12 +74,14 @@ def attach_books(rows: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFr
             part.withColumn("_spread", F.xxhash64(key)), ["_spread", key], "left").drop("_spread")
 
     listed = l2.select(F.col("id").alias("l2_id"), F.col("isbn").alias("l2_isbn"), "book_title", "book_author")
-    rated = attach(attach(rows, listed, "l2_id").withColumn("isbn", F.coalesce("l2_isbn", "isbn")), averages, "isbn")
+    rated = attach(rows, listed, "l2_id").withColumn("isbn", F.coalesce("l2_isbn", "isbn")).drop("l2_isbn")
+    if averages is not None:
+        rated = attach(rated, averages, "isbn")
     books = l1.select(F.col("id").alias("l1_id"), "title", "authors", *_L1_FIELDS)
     full = attach(rated, books, "l1_id")
-    return full.select(*more, "origin", "isbn", F.when(F.col("l2_id").isNotNull(), F.col("book_title")).otherwise(F.col("title")).alias("title"),
+    return full.select(*more, *keep, "origin", "isbn", F.when(F.col("l2_id").isNotNull(), F.col("book_title")).otherwise(F.col("title")).alias("title"),
                        F.when(F.col("l1_id").isNotNull(), F.col("authors")).otherwise(F.col("book_author")).alias("authors"),
-                       *_L1_FIELDS, "avg_rating")
+                       *_L1_FIELDS, *(["avg_rating"] if averages is not None else []))
 
 
 def build_catalog(ledger: DataFrame, l1: DataFrame, l2: DataFrame, averages: DataFrame,

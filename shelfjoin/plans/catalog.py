@@ -202,8 +202,8 @@ def profile_ratings(spark: SparkSession, root: str) -> DataFrame:
 def compare_deliveries(l1: DataFrame, l2: DataFrame, l2_before: DataFrame, ratings: DataFrame, out: str) -> DataFrame:
     """Catalog rows whose number of copies changes when L2 grows from ``l2_before`` to ``l2``.
 
-    Both catalogs are compared as book ids and short forms of the texts; whole texts are
-    fetched for the changed rows alone.
+    Both catalogs are compared as book ids and digests of the texts; the texts are fetched for
+    the changed rows alone.  Averages only tell which ISBNs were rated.
     """
     found = lk.match_catalogs(l1, l2, out)
     averages = write_table(rt.rating_averages(ratings), f"{out}/averages")
@@ -211,16 +211,14 @@ def compare_deliveries(l1: DataFrame, l2: DataFrame, l2_before: DataFrame, ratin
     before = lk.relink_without(found, l1, l2_before)
     rows = cat.catalog_rows(after, l2.select("isbn"), averages).withColumns({"before": F.lit(0), "after": F.lit(1)}).unionByName(
         cat.catalog_rows(before, l2_before.select("isbn"), averages).withColumns({"before": F.lit(1), "after": F.lit(0)}))
-    rows = write_table(rows.withColumn("made_of", F.struct("l1_id", "l2_id", "isbn")), f"{out}/rows")
+    rows = write_table(rows, f"{out}/rows")
 
-    short = lambda books: books.select("id", *[prof.digest(c).alias(c) for c in books.columns if c not in ("id", "isbn", "correct")],
-                                       *[c for c in ("isbn",) if c in books.columns])
-    texts = [c for c in cat.CATALOG_COLUMNS if c != "avg_rating"]
-    copies = cat.attach_books(rows, short(l1), short(l2), averages).groupBy(*texts).agg(
-        F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after"), F.min("made_of").alias("made_of"))
-    changed = write_table(copies.where("copies_before != copies_after").select("origin", "made_of.*", "copies_before", "copies_after"),
+    copies = cat.attach_books(rows, *cat.book_digests(l1, l2), keep=("l1_id", "l2_id")).groupBy("origin", "isbn", "title", "authors").agg(
+        F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after"), F.min(F.struct("l1_id", "l2_id")).alias("made_of"))
+    changed = write_table(copies.where("copies_before != copies_after").select("origin", "made_of.*", "isbn", "copies_before", "copies_after"),
                           f"{out}/changed")
-    return cat.attach_books(changed, l1, l2, averages).select(*texts, "copies_before", "copies_after")
+    texts = [c for c in cat.CATALOG_COLUMNS if c != "avg_rating"]
+    return cat.attach_books(changed, l1, l2).select(*texts, "copies_before", "copies_after")
 
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
 import pytest
 
+from shelfjoin.operators import catalog as cat
 from shelfjoin.operators import editions, readers, trends, updates
 
 
@@ -70,3 +72,23 @@ def test_a_later_delivery_fills_gaps_and_adds_books(spark):
         (None, "a", 5, "new", "No author", None, None, None, None, None), (None, "a", 6, "new", "No author", None, None, None, None, None)]
     nothing = updates.merge_delivery(books, late.where("false"))
     assert {r.status for r in nothing.collect()} == {"kept"} and nothing.count() == 5
+
+
+def test_digests_tell_catalog_rows_apart_as_their_texts_do(spark):
+    texts = list(itertools.product([None, "", "a", "long " * 50], repeat=3))
+    l1 = spark.createDataFrame([(i, t, a, d, None, None, None) for i, (t, a, d) in enumerate(texts + texts[:9])],
+                               "id long, title string, authors string, description string, publisher string, publisheddate string, categories string")
+    l2 = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id long, isbn string, book_title string, book_author string")
+    rows = spark.createDataFrame([("matched", i, i % 7, None) for i in range(len(texts) + 9)] + [("l1_only", i, None, None) for i in range(len(texts) + 9)]
+                                 + [("l2_only", None, i, None) for i in range(len(texts))] + [("rating_only", None, None, "x")],
+                                 "origin string, l1_id long, l2_id long, isbn string")
+
+    def groups(*books):
+        found = defaultdict(set)
+        for r in cat.attach_books(rows, *books, keep=("l1_id", "l2_id")).collect():
+            found[tuple(r)[2:]].add((r.l1_id, r.l2_id))
+        return found
+
+    short = groups(*cat.book_digests(l1, l2))
+    assert sorted(map(sorted, short.values()), key=str) == sorted(map(sorted, groups(l1, l2).values()), key=str)
+    assert max(len(text or b"") for row in short for text in row[2:]) == 16
