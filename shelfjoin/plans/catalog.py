@@ -12,7 +12,7 @@ from ..operators import linkage as lk
 from ..operators import profile as prof
 from ..operators import ratings as rt
 from ..operators import editions, readers, trends, updates, works
-from ..session import run_dir, stable_dir, write_table
+from ..session import LONG_TEXTS, run_dir, stable_dir, write_table
 from ..sources import files
 from ..sources.tables import l1_books, l2_books, l2_ratings
 from .delivery import L1_FIELDS, delivered_lines, repair_lines
@@ -112,7 +112,7 @@ def integrate(l1: DataFrame, l2: DataFrame, ratings: DataFrame, out: str, keep_r
     averages = write_table(rt.rating_averages(ratings), f"{out}/averages")
     rows = cat.catalog_rows(ledger, l2.select("isbn"), averages, keep_rejected)
     numbered = frames.with_grouped_serial_id(rows, cat.origin_rank(), "id")
-    return write_table(cat.attach_books(numbered, l1, l2, averages), f"{out}/catalog")
+    return write_table(cat.attach_books(numbered, l1, l2, averages), f"{out}/catalog", **LONG_TEXTS)
 
 
 def build(spark: SparkSession, root: str, job: str, keep_rejected: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "shelfjoin"
+LONG_TEXTS = {"compression": "zstd"}  # options of write_table for descriptions and the like, which Snappy hardly shrinks
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,7 +64,7 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, with the writer's ``options``, and return the table read back."""
+    df.write.mode(mode).options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)

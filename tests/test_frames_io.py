@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from shelfjoin import session
 from shelfjoin.operators import frames
 from shelfjoin.operators import profile as prof
 from shelfjoin.sources import files
@@ -141,3 +143,13 @@ def test_stage_table_is_replaced_on_rerun(spark, scratch_dir):
     assert sorted(again.collect(), key=lambda r: r.isbn) == sorted(df.collect(), key=lambda r: r.isbn)
     extended = files.save_stage(df, path, "append")
     assert extended.count() == 4
+
+
+def test_long_texts_take_less_room_in_tables(spark, scratch_dir):
+    dice = random.Random(3)
+    words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)]
+    df = spark.createDataFrame([(i, " ".join(dice.choices(words, k=60))) for i in range(3000)], "id long, description string").coalesce(1)
+    tables = [session.write_table(df, f"{scratch_dir}/plain"), session.write_table(df, f"{scratch_dir}/long", **session.LONG_TEXTS)]
+    assert sorted(tables[0].collect()) == sorted(tables[1].collect()) == sorted(df.collect())
+    plain, long = (t.select("_metadata.file_size").first()[0] for t in tables)
+    assert long < 0.8 * plain
