@@ -240,10 +240,10 @@ def catalog_from_files(spark: SparkSession, root: str) -> DataFrame:
     Lines that no strategy can parse are set aside in ``unparsed`` beside the catalog.
     """
     out = run_dir(spark, "catalog_from_files")
-    repaired = write_table(repair_lines(delivered_lines(spark, root)), f"{out}/repaired")
+    repaired = write_table(repair_lines(delivered_lines(spark, root)), f"{out}/repaired", **LONG_TEXTS)
     repaired.where("parsed_by = 'none'").select("source", "file", "line_no").write.parquet(f"{out}/unparsed")
     books = frames.with_serial_id(parsed_books(repaired).select(*L1_FIELDS), "id")
-    books = write_table(books, f"{out}/l1_books")
+    books = write_table(books, f"{out}/l1_books", **LONG_TEXTS)
     return integrate(books, l2_books(spark, root), l2_ratings(spark, root), out).select(*cat.CATALOG_COLUMNS)
 
 
